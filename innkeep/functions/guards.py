@@ -1,0 +1,20 @@
+"""Size-checked broadcast.
+
+A side is broadcast only after a bounded count confirms it is small; otherwise the
+join stays a shuffle join and adaptive execution chooses the strategy at run time.
+The count reads at most ``max_rows + 1`` rows, so the check itself stays cheap even
+when the side turns out to be large.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from innkeep.sources.schema import SMALL_TABLE_ROWS
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
