@@ -8,11 +8,15 @@ return what they wrote, read back from storage.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from innkeep.operators import billing, quality, reports, services
-from innkeep.plans import snapshot
-from innkeep.sources.store import warehouse_root
+from innkeep.operators import approx, billing, booking, identity, quality, reports, rooms, services
+from innkeep.plans import bookings, deletes, ingest, inserts, layout, snapshot
+from innkeep.sources.conform import conform
+from innkeep.sources.schema import PAYMENTS
+from innkeep.sources.store import ensure_checkpoint_dir, new_run_folder, run_label, warehouse_root
 from innkeep.sources.tables import HotelTables
 
 
@@ -180,3 +184,133 @@ def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def blocked_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.blocked_deletes(_t(spark, tables_dir))
+
+
+# Booking -----------------------------------------------------------------------
+
+def quote_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return booking.quote_stays(_t(spark, tables_dir))
+
+
+def capacity_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return booking.capacity_violations(_t(spark, tables_dir))
+
+
+def booking_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return booking.booking_conflicts(_t(spark, tables_dir))
+
+
+def booking_conflicts_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return booking.booking_conflicts_interval(_t(spark, tables_dir))
+
+
+def decide_reservations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return booking.decide_reservations(_t(spark, tables_dir))
+
+
+def assign_reservation_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return booking.assign_reservation_ids(_t(spark, tables_dir))
+
+
+# Rooms -------------------------------------------------------------------------
+
+def available_rooms_on_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rooms.available_rooms_on_date(_t(spark, tables_dir))
+
+
+def occupied_room_nights_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rooms.occupied_room_nights_by_day(_t(spark, tables_dir))
+
+
+def room_nights_by_type_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rooms.room_nights_by_type_month(_t(spark, tables_dir))
+
+
+def overlapping_stored_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rooms.overlapping_stored_stays(_t(spark, tables_dir))
+
+
+def flag_reserved_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the rooms table with reserved flags set as a new version; returns it."""
+    t = _t(spark, tables_dir)
+    flagged = rooms.flag_reserved_rooms(t.distinct("rooms"), t.distinct("reservation_rooms"))
+    return snapshot.refresh(flagged, f"{new_run_folder(spark, 'flag_reserved_rooms')}/rooms")
+
+
+def book_reservations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Books all requests in order and appends the new stays, links and room flags
+    under a fresh run folder; returns the persisted decisions."""
+    return bookings.run_bookings(_t(spark, tables_dir), new_run_folder(spark, "book_reservations"))
+
+
+# Loading, inserts and deletes --------------------------------------------------
+
+def ingest_hotel_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads all tables into typed tables and a quarantine; returns the counts."""
+    return ingest.ingest(spark, tables_dir, new_run_folder(spark, "ingest_hotel_tables"))
+
+
+def conform_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conform(_t(spark, tables_dir).distinct("payments"), PAYMENTS)
+
+
+def append_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Treats the payments file as one batch for an empty stored table; returns the
+    appended rows."""
+    ensure_checkpoint_dir(spark)
+    t = _t(spark, tables_dir)
+    run = new_run_folder(spark, "append_payments")
+    return inserts.append_payments(t.raw("payments"), t.raw("guests"), f"{run}/payments",
+                                   f"{run}/payments_rejected", run_label())
+
+
+def accept_service_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the admitted orders as the stored guest-service table; returns it."""
+    ensure_checkpoint_dir(spark)
+    t = _t(spark, tables_dir)
+    run = new_run_folder(spark, "accept_service_orders")
+    return inserts.admit_service_orders(t.raw("service_orders"), t.distinct("guests"),
+                                        t.distinct("services"), f"{run}/service_orders",
+                                        f"{run}/service_orders_refused")
+
+
+def cascade_delete_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deletes guests without citizenship and everything cascading from them."""
+    t = _t(spark, tables_dir)
+    return deletes.cascade_delete_customers(t, deletes.guests_without_citizenship(t),
+                                            new_run_folder(spark, "cascade_delete_customers"))
+
+
+def set_null_room_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deletes.set_null_room_types(_t(spark, tables_dir))
+
+
+def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes today's report as a dated table and returns it."""
+    report = quality.data_quality_report(_t(spark, tables_dir))
+    day = datetime.date.today().isoformat()
+    return snapshot.refresh(report, f"{warehouse_root(spark)}/data_quality_report/report_date={day}")
+
+
+def cluster_reservations_by_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = new_run_folder(spark, "cluster_reservations_by_arrival") + "/reservations"
+    return layout.cluster_reservations_by_arrival(_t(spark, tables_dir), path)
+
+
+def cluster_persons_by_phone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = new_run_folder(spark, "cluster_persons_by_phone") + "/persons"
+    return layout.cluster_persons_by_phone(_t(spark, tables_dir), path)
+
+
+# Identity and approximate aggregates -------------------------------------------
+
+def person_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.person_identity_clusters(_t(spark, tables_dir))
+
+
+def approx_distinct_payers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_payers_by_month(_t(spark, tables_dir))
+
+
+def approx_stay_total_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_stay_total_quantiles(_t(spark, tables_dir))

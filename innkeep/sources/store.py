@@ -92,3 +92,23 @@ def persist_and_read(df: DataFrame, path: str) -> DataFrame:
     cuts the lineage and survives executor loss."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    try:
+        return spark.read.format("binaryFile").load(f"{path.rstrip('/')}/_SUCCESS") \
+            .limit(1).count() > 0
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return False
+        raise
+
+
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` unless an earlier run already committed it there;
+    either way continue from the stored copy.  Makes a rerun after a stop idempotent."""
+    spark = df.sparkSession
+    if not committed(spark, path):
+        df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
