@@ -18,6 +18,7 @@ from innkeep.sources.conform import conform
 from innkeep.sources.schema import PAYMENTS
 from innkeep.sources.store import ensure_checkpoint_dir, new_run_folder, run_label, warehouse_root
 from innkeep.sources.tables import HotelTables
+from innkeep.streaming import streams
 
 
 def _t(spark: SparkSession, tables_dir: str) -> HotelTables:
@@ -314,3 +315,41 @@ def approx_distinct_payers_by_month(spark: SparkSession, tables_dir: str) -> Dat
 
 def approx_stay_total_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_stay_total_quantiles(_t(spark, tables_dir))
+
+
+# Streams -----------------------------------------------------------------------
+
+def stream_service_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    orders = streams.stream_table(spark, tables_dir, "service_orders")
+    return streams.run_service_orders(spark, orders, _t(spark, tables_dir),
+                                      new_run_folder(spark, "stream_service_orders"))
+
+
+def stream_room_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    links = streams.stream_table(spark, tables_dir, "reservation_rooms")
+    return streams.run_room_flags(spark, links, _t(spark, tables_dir).distinct("rooms"),
+                                  new_run_folder(spark, "stream_room_flags"))
+
+
+def stream_payments_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    pays = streams.stream_table(spark, tables_dir, "payments")
+    return streams.run_payments_ingest(spark, pays, _t(spark, tables_dir).raw("guests"),
+                                       new_run_folder(spark, "stream_payments_ingest"))
+
+
+def stream_customer_paid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pays = streams.stream_table(spark, tables_dir, "payments")
+    return streams.run_customer_paid(spark, pays, new_run_folder(spark, "stream_customer_paid"))
+
+
+def stream_payment_totals_windowed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pays = streams.stream_table(spark, tables_dir, "payments")
+    return streams.run_payment_totals_windowed(
+        spark, pays, new_run_folder(spark, "stream_payment_totals_windowed"))
+
+
+def stream_booking_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    reqs = streams.stream_table(spark, tables_dir, "booking_requests")
+    return streams.run_booking_decisions(spark, reqs, _t(spark, tables_dir),
+                                         new_run_folder(spark, "stream_booking_decisions"))

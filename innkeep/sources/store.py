@@ -18,7 +18,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 WAREHOUSE_CONF = "spark.innkeep.warehouse"
 
@@ -62,19 +61,21 @@ def write_version(df: DataFrame, table_root: str, label: str | None = None,
     return path
 
 
+def _fs_glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob pattern, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(path)
+    return [str(st.getPath().toString()) for st in found] if found is not None else []
+
+
 def latest_version(spark: SparkSession, table_root: str) -> str | None:
     """Path of the newest committed version, or None when the table has none."""
-    try:
-        versions = spark.read.format("binaryFile").option("pathGlobFilter", "_SUCCESS") \
-            .load(f"{table_root.rstrip('/')}/version=*/_SUCCESS").select("path")
-        rows = versions.select(F.max("path").alias("p")).collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-    if not rows or rows[0]["p"] is None:
+    markers = _fs_glob(spark, f"{table_root.rstrip('/')}/version=*/_SUCCESS")
+    if not markers:
         return None
-    return rows[0]["p"].rsplit("/", 1)[0]
+    return max(markers).rsplit("/", 1)[0]
 
 
 def read_latest(spark: SparkSession, table_root: str, schema=None) -> DataFrame | None:
@@ -96,13 +97,7 @@ def persist_and_read(df: DataFrame, path: str) -> DataFrame:
 
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    try:
-        return spark.read.format("binaryFile").load(f"{path.rstrip('/')}/_SUCCESS") \
-            .limit(1).count() > 0
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return False
-        raise
+    return bool(_fs_glob(spark, f"{path.rstrip('/')}/_SUCCESS"))
 
 
 def write_once(df: DataFrame, path: str) -> DataFrame:
