@@ -34,7 +34,10 @@ def dense_ids(df: DataFrame, order_col: str, start: Column | int = 0,
         buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     keyed = df.withColumn("_k", F.col(order_col).cast("double"))
     splits = _splits(keyed, "_k", buckets)
-    bucketed = Bucketizer(splits=splits, inputCol="_k", outputCol="_b").transform(keyed)
+    if len(splits) < 3:
+        bucketed = keyed.withColumn("_b", F.lit(0.0))
+    else:
+        bucketed = Bucketizer(splits=splits, inputCol="_k", outputCol="_b").transform(keyed)
     sizes = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_b", (F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)))

@@ -1,5 +1,7 @@
 """Every query that has reference SQL returns the same rows as that SQL in DuckDB."""
 
+import os
+
 import pytest
 
 from innkeep import jobs
@@ -11,8 +13,10 @@ ORDERED = {"service_order_counts": 0}
 
 
 @pytest.mark.parametrize("name", names())
-def test_matches_reference_sql(spark, sf001, name):
-    df = getattr(jobs, name)(spark, sf001)
-    cols, expected = rows_of_duck(duck(sf001), reference_sql(name))
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, name, tables):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], tables)
+    df = getattr(jobs, name)(spark, folder)
+    cols, expected = rows_of_duck(duck(folder), reference_sql(name))
     assert df.columns == cols
     assert_same_rows(rows_of_spark(df), expected, ORDERED.get(name))
