@@ -23,7 +23,7 @@ from innkeep.sources.tables import HotelTables
 def linked_stays(t: HotelTables) -> DataFrame:
     """room, reservation_id, arrival, departure for each distinct stay linked to a
     room by reservation_rooms and having both dates."""
-    stays = t.distinct("reservations").select("reservation_id", "arrival", "departure") \
+    stays = t.keyed("reservations", "reservation_id", "arrival", "departure") \
         .where(F.col("arrival").isNotNull() & F.col("departure").isNotNull())
     links = t.distinct("reservation_rooms").select("reservation_id", F.col("room_id").alias("room"))
     return links.join(stays, "reservation_id")

@@ -22,7 +22,8 @@ D38 = "decimal(38,0)"
 
 def stay_totals(t: HotelTables) -> DataFrame:
     """customer_id, n_stays, stay_total, nights per guest from distinct stays."""
-    return t.rows("reservations").groupBy("customer_id").agg(
+    return t.rows("reservations", "customer_id", "total", "arrival", "departure") \
+        .groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n_stays"),
         sum38(F.col("total")).alias("stay_total"),
         F.sum(F.greatest(F.datediff("departure", "arrival"), F.lit(0))).alias("nights"))
@@ -63,7 +64,7 @@ def customer_charges(t: HotelTables, fan_out: bool = True) -> DataFrame:
 def customer_paid(t: HotelTables, completed_only: bool = False) -> DataFrame:
     """Amount paid per guest: every payment of any status and currency, added
     unconverted; with ``completed_only`` only status exactly 'Completed'."""
-    pays = t.rows("payments")
+    pays = t.rows("payments", "customer_id", "amount", "status")
     if completed_only:
         pays = pays.where(F.col("status") == "Completed")
     per_guest = pays.groupBy("customer_id").agg(sum38(F.col("amount")).alias("paid"))
@@ -72,7 +73,7 @@ def customer_paid(t: HotelTables, completed_only: bool = False) -> DataFrame:
 
 
 def _payment_stats(t: HotelTables) -> DataFrame:
-    return t.rows("payments").groupBy("customer_id").agg(
+    return t.rows("payments", "customer_id", "amount", "currency").groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n_payments"),
         sum38(F.col("amount")).alias("paid"),
         F.sum(F.col("amount") * usd_rate("currency")).cast("decimal(38,1)").alias("usd_paid"))
@@ -80,8 +81,8 @@ def _payment_stats(t: HotelTables) -> DataFrame:
 
 def customer_balances(t: HotelTables) -> DataFrame:
     """Due, paid and balance for every guest that has a persons row."""
-    persons = t.distinct("persons").select(F.col("person_id").alias("customer_id"),
-                                           "name", "surname")
+    persons = t.keyed("persons", "person_id", "name", "surname") \
+        .withColumnRenamed("person_id", "customer_id")
     due = customer_charges(t)
     paid = customer_paid(t)
     return due.join(paid, "customer_id").join(persons, "customer_id").select(
@@ -107,9 +108,9 @@ def balance_statements(balances: DataFrame) -> DataFrame:
 
 def customer_360(t: HotelTables) -> DataFrame:
     """One wide profile row per guest with a persons row."""
-    people = t.distinct("guests").select("customer_id", "status").join(
-        t.distinct("persons").select(F.col("person_id").alias("customer_id"), "name",
-                                     "surname", "contact_number"), "customer_id")
+    people = t.keyed("guests", "customer_id", "status").join(
+        t.keyed("persons", "person_id", "name", "surname", "contact_number")
+        .withColumnRenamed("person_id", "customer_id"), "customer_id")
     charges = _charges(t, True)
     pays = _payment_stats(t)
     df = people.join(charges, "customer_id", "left").join(pays, "customer_id", "left")

@@ -113,7 +113,7 @@ def _judged(t: HotelTables, overlap: str = "endpoints", book_unflagged: bool = F
     rooms = found_rooms(t)
     conflicts = _conflicts(t, overlap).select("request_id", F.lit(True).alias("stored_conflict"))
     guests = t.ids("guests", "customer_id").withColumn("_guest", F.lit(True))
-    stored = t.distinct("reservations").select("customer_id", "arrival", "departure") \
+    stored = t.keyed("reservations", "customer_id", "arrival", "departure") \
         .where(F.col("customer_id").isNotNull() & F.col("arrival").isNotNull()
                & F.col("departure").isNotNull()).distinct().withColumn("duplicate", F.lit(True))
     df = req.join(rooms, "room_number", "left") \

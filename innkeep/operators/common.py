@@ -15,9 +15,9 @@ def guest_people(t: HotelTables) -> DataFrame:
     Columns: customer_id, name, surname, contact_number, status, citizenship,
     pas_number.  A guest with no persons row is left out.
     """
-    persons = t.distinct("persons").select(
-        F.col("person_id").alias("customer_id"), "name", "surname", "contact_number")
-    guests = t.distinct("guests").select("customer_id", "status", "citizenship", "pas_number")
+    persons = t.keyed("persons", "person_id", "name", "surname", "contact_number") \
+        .withColumnRenamed("person_id", "customer_id")
+    guests = t.keyed("guests", "customer_id", "status", "citizenship", "pas_number")
     return guests.join(persons, "customer_id")
 
 

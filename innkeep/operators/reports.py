@@ -27,9 +27,9 @@ def room_type_of_rooms(t: HotelTables) -> DataFrame:
 
 def staff_positions(t: HotelTables) -> DataFrame:
     """Each staff member's name and job title."""
-    staff = t.distinct("staff").select(F.col("personnel_id"), "job_title")
-    persons = t.distinct("persons").select(F.col("person_id").alias("personnel_id"),
-                                           "name", "surname")
+    staff = t.keyed("staff", "personnel_id", "job_title")
+    persons = t.keyed("persons", "person_id", "name", "surname") \
+        .withColumnRenamed("person_id", "personnel_id")
     return staff.join(persons, "personnel_id") \
         .select("personnel_id", "name", "surname", "job_title").distinct()
 
@@ -45,14 +45,16 @@ def customer_reservations(t: HotelTables) -> DataFrame:
 def payments_per_person(t: HotelTables) -> DataFrame:
     """Raw payment total per full name; namesakes merge, statuses and currencies
     are added unconverted."""
-    per_guest = t.rows("payments").groupBy("customer_id").agg(F.sum("amount").alias("s"))
+    per_guest = t.rows("payments", "customer_id", "amount").groupBy("customer_id").agg(
+        F.sum("amount").alias("s"))
     return guest_people(t).join(per_guest, "customer_id") \
         .groupBy("name", "surname").agg(sum38(F.col("s")).alias("sum_of_pays"))
 
 
 def reservation_stats(t: HotelTables) -> DataFrame:
     """Average stored total, number of stays and largest party per full name."""
-    per_guest = t.rows("reservations").groupBy("customer_id").agg(
+    per_guest = t.rows("reservations", "customer_id", "total", "people_amount") \
+        .groupBy("customer_id").agg(
         F.sum("total").alias("sum_total"),
         F.count("total").alias("n_total"),
         F.count(F.lit(1)).alias("n_rows"),
@@ -105,12 +107,13 @@ def payments_of_currency_users(t: HotelTables, currency: str = "usd") -> DataFra
 
 def payments_in_usd(t: HotelTables) -> DataFrame:
     """Per paying guest, the payment sum converted to US dollars at fixed rates."""
-    per_guest = t.rows("payments").groupBy("customer_id").agg(
+    per_guest = t.rows("payments", "customer_id", "amount", "currency").groupBy("customer_id").agg(
         F.sum(F.col("amount") * usd_rate("currency")).cast("decimal(38,1)")
         .alias("total_payment_in_usd"))
-    persons = t.distinct("persons").select(F.col("person_id").alias("customer_id"),
-                                           F.col("name").alias("customer_name"))
-    guests = t.distinct("guests").select("customer_id", F.col("status").alias("customer_status"))
+    persons = t.keyed("persons", "person_id", "name").select(
+        F.col("person_id").alias("customer_id"), F.col("name").alias("customer_name"))
+    guests = t.keyed("guests", "customer_id", "status").select(
+        "customer_id", F.col("status").alias("customer_status"))
     return per_guest.join(guests, "customer_id").join(persons, "customer_id").select(
         "customer_id", "customer_name", "customer_status", "total_payment_in_usd")
 
@@ -154,16 +157,16 @@ def _stay_service_pairs(t: HotelTables, after: dt.date | None,
     The pairs are never built: per guest the count is ``stays x orders``, so each
     side is aggregated per guest first and only one row per guest is joined.
     """
-    stays = t.distinct("reservations")
+    stays = t.keyed("reservations", "customer_id", "arrival")
     if after is not None:
         stays = stays.where(F.col("arrival") > F.lit(after))
     n_stays = stays.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_stays"))
     n_orders = t.distinct("service_orders").groupBy("customer_id").agg(
         F.count("service_id").alias("n_orders"))
-    persons = t.distinct("persons")
+    persons = t.keyed("persons", "person_id", "name", "contact_number")
     if phone_prefix is not None:
         persons = persons.where(F.col("contact_number").startswith(phone_prefix))
-    people = t.distinct("guests").select("customer_id", "status").join(
+    people = t.keyed("guests", "customer_id", "status").join(
         persons.select(F.col("person_id").alias("customer_id"), "name"), "customer_id")
     return people.join(n_stays, "customer_id").join(n_orders, "customer_id") \
         .groupBy(F.col("name").alias("customer_name"), F.col("status").alias("customer_status")) \
@@ -187,9 +190,9 @@ def service_order_counts(t: HotelTables, after: dt.date = dt.date(2023, 7, 1),
 def staff_service_assignments(t: HotelTables) -> DataFrame:
     """Which staff member delivers which service, with names and job titles."""
     links = t.distinct("staff_services")
-    staff = t.distinct("staff").select("personnel_id", "job_title")
-    persons = t.distinct("persons").select(F.col("person_id").alias("personnel_id"),
-                                           "name", "surname")
+    staff = t.keyed("staff", "personnel_id", "job_title")
+    persons = t.keyed("persons", "person_id", "name", "surname") \
+        .withColumnRenamed("person_id", "personnel_id")
     svc = services_small(t).select("service_id", F.col("name").alias("service_name"))
     return links.join(staff, "personnel_id").join(persons, "personnel_id") \
         .join(svc, "service_id") \
@@ -217,7 +220,7 @@ def rooms_never_booked(t: HotelTables) -> DataFrame:
 def payers_without_stays(t: HotelTables) -> DataFrame:
     """Guests who have payments but no stay."""
     guests = t.ids("guests", "customer_id")
-    pays = t.distinct("payments").groupBy("customer_id").agg(
+    pays = t.keyed("payments", "customer_id").groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("payments"))
     stays = t.ids("reservations", "customer_id")
     orders = t.distinct("service_orders").groupBy("customer_id").agg(
@@ -231,7 +234,7 @@ def payers_without_stays(t: HotelTables) -> DataFrame:
 def room_revenue_by_type(t: HotelTables) -> DataFrame:
     """Stored stay revenue per room type, each stay counted once per room."""
     links = t.distinct("reservation_rooms").join(
-        t.rows("reservations").select("reservation_id", "total"), "reservation_id")
+        t.rows("reservations", "reservation_id", "total"), "reservation_id")
     per_room = links.groupBy("room_id").agg(F.count(F.lit(1)).alias("stays"),
                                             F.sum("total").alias("revenue"))
     room_types = t.distinct("rooms", "room_number", "room_type_id").join(
@@ -245,7 +248,8 @@ def room_revenue_by_type(t: HotelTables) -> DataFrame:
 def monthly_payment_totals(t: HotelTables) -> DataFrame:
     """Payment volume per calendar month and currency as delivered, overall and
     completed only."""
-    pays = t.rows("payments").where(F.col("pay_time").isNotNull())
+    pays = t.rows("payments", "pay_time", "currency", "amount", "status") \
+        .where(F.col("pay_time").isNotNull())
     return pays.groupBy(F.trunc(F.col("pay_time").cast("date"), "month").alias("month"),
                         "currency").agg(
         F.count(F.lit(1)).alias("payments"),

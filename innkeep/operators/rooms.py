@@ -45,7 +45,7 @@ def available_rooms_on_date(t: HotelTables, day: dt.date = dt.date(2024, 8, 15))
 
 def occupied_room_nights_by_day(t: HotelTables) -> DataFrame:
     """Per night: distinct stays covering it and distinct rooms linked to them."""
-    stays = t.distinct("reservations").select("reservation_id", "arrival", "departure")
+    stays = t.keyed("reservations", "reservation_id", "arrival", "departure")
     nights = stay_nights(stays).select("reservation_id", "night").distinct()
     per_night = nights.groupBy("night").agg(F.count(F.lit(1)).alias("stays"))
     links = t.distinct("reservation_rooms")

@@ -42,6 +42,9 @@ class TableSpec:
     defaults: dict[str, object] = field(default_factory=dict)
     money: tuple[str, ...] = ()
     stored: bool = True
+    # Delivered rows that agree on the key are identical copies, so a distinct
+    # projection that keeps the key has one row per distinct delivered row.
+    key_determines_row: bool = False
 
     @property
     def names(self) -> list[str]:
@@ -91,6 +94,7 @@ USD_RATES = {"usd": "1", "eur": "1.2", "gbp": "1.4"}
 
 PERSONS = TableSpec(
     name="persons",
+    key_determines_row=True,
     columns=(
         ("person_id", LONG),
         ("name", STR),
@@ -108,6 +112,7 @@ PERSONS = TableSpec(
 
 GUESTS = TableSpec(
     name="guests",
+    key_determines_row=True,
     columns=(
         ("customer_id", LONG),
         ("pas_number", LONG),
@@ -125,6 +130,7 @@ GUESTS = TableSpec(
 
 STAFF = TableSpec(
     name="staff",
+    key_determines_row=True,
     columns=(("personnel_id", LONG), ("job_title", STR), ("access_level", STR)),
     key=("personnel_id",),
     optional=("access_level",),
@@ -136,6 +142,7 @@ STAFF = TableSpec(
 
 ROOM_TYPES = TableSpec(
     name="room_types",
+    key_determines_row=True,
     columns=(
         ("type_id", LONG),
         ("name", STR),
@@ -172,6 +179,7 @@ ROOMS = TableSpec(
 
 PAYMENTS = TableSpec(
     name="payments",
+    key_determines_row=True,
     columns=(
         ("payment_id", LONG),
         ("amount", MONEY_RAW),
@@ -192,6 +200,7 @@ PAYMENTS = TableSpec(
 
 SERVICES = TableSpec(
     name="services",
+    key_determines_row=True,
     columns=(
         ("service_id", LONG),
         ("name", STR),
@@ -228,6 +237,7 @@ STAFF_SERVICES = TableSpec(
 
 RESERVATIONS = TableSpec(
     name="reservations",
+    key_determines_row=True,
     columns=(
         ("reservation_id", LONG),
         ("customer_id", LONG),
@@ -253,6 +263,7 @@ RESERVATION_ROOMS = TableSpec(
 
 BOOKING_REQUESTS = TableSpec(
     name="booking_requests",
+    key_determines_row=True,
     columns=(
         ("request_id", LONG),
         ("customer_id", LONG),

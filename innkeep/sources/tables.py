@@ -64,9 +64,22 @@ class HotelTables:
             df = df.select(*cols)
         return df.distinct()
 
+    def keyed(self, name: str, *cols: str) -> DataFrame:
+        """The listed columns of the distinct delivered rows, one output row per
+        distinct row.  When the table's key determines its rows, only the key and
+        the listed columns are read and shuffled."""
+        spec = SPECS[name]
+        if not cols:
+            return self.distinct(name)
+        if spec.key_determines_row:
+            keep = list(dict.fromkeys([*spec.key, *cols]))
+            return self.raw(name).select(*keep).distinct().select(*cols)
+        return self.distinct(name).select(*cols)
+
     def rows(self, name: str, *cols: str) -> DataFrame:
-        """Distinct delivered rows with money in whole units, text as stored."""
-        return round_money(self.distinct(name, *cols), SPECS[name])
+        """Distinct delivered rows (or the listed columns of them, one row per
+        distinct row) with money in whole units, text as stored."""
+        return round_money(self.keyed(name, *cols), SPECS[name])
 
     def ids(self, name: str, column: str) -> DataFrame:
         """Distinct non-null values of one column, named as the column."""
