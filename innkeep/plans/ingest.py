@@ -14,13 +14,15 @@ ones and never appends twice.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from innkeep.operators.quality import rule_conditions
 from innkeep.sources.conform import conform
 from innkeep.sources.schema import SPECS
-from innkeep.sources.store import ensure_checkpoint_dir
 from innkeep.sources.tables import HotelTables
 
 RULES = "broken_rules"
@@ -54,23 +56,46 @@ def judge_table(name: str, raw: DataFrame, loaded: dict[str, DataFrame]) -> Data
     return df.select(*spec.names, reasons.alias(RULES))
 
 
-def ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+def load_levels() -> list[list[str]]:
+    """Tables grouped so that every table's parents sit in an earlier group."""
+    depth: dict[str, int] = {}
+    for name, spec in SPECS.items():
+        depth[name] = 1 + max((depth[fk.parent] for fk in spec.foreign_keys), default=-1)
+    levels: dict[int, list[str]] = {}
+    for name, d in depth.items():
+        levels.setdefault(d, []).append(name)
+    return [levels[d] for d in sorted(levels)]
+
+
+def ingest(spark: SparkSession, tables_dir: str, out_dir: str, parallel: int = 4) -> DataFrame:
     """Loads every table of ``tables_dir`` into ``out_dir``/tables and
-    ``out_dir``/quarantine; returns one row of counts per table."""
-    ensure_checkpoint_dir(spark)
+    ``out_dir``/quarantine; returns one row of counts per table.
+
+    Tables whose parents are all loaded are processed concurrently, as separate
+    Spark jobs submitted from a small thread pool.
+    """
     t = HotelTables(spark, tables_dir)
     loaded: dict[str, DataFrame] = {}
-    report = []
-    for name, spec in SPECS.items():
+    counts: dict[str, tuple] = {}
+
+    def load_one(name: str) -> None:
+        spec = SPECS[name]
         raw = t.raw(name)
-        judged = judge_table(name, raw, loaded).checkpoint()
-        good = judged.where(F.size(RULES) == 0).select(
-            *[F.col(f.name).cast(f.dataType) for f in spec.stored_schema.fields])
+        judged = judge_table(name, raw, loaded).persist(StorageLevel.MEMORY_AND_DISK)
         table_path = f"{out_dir}/tables/{name}"
-        good.write.mode("errorifexists").parquet(table_path)
-        judged.where(F.size(RULES) > 0).write.mode("errorifexists").parquet(f"{out_dir}/quarantine/{name}")
-        loaded[name] = spark.read.schema(spec.stored_schema).parquet(table_path)
-        counts = judged.agg(F.count(F.lit(1)).alias("d"),
-                            F.count(F.when(F.size(RULES) == 0, 1)).alias("ok")).first()
-        report.append((name, raw.count(), counts["d"], counts["ok"], counts["d"] - counts["ok"]))
-    return spark.createDataFrame(report, REPORT_SCHEMA)
+        quarantine_path = f"{out_dir}/quarantine/{name}"
+        judged.where(F.size(RULES) == 0).select(
+            *[F.col(f.name).cast(f.dataType) for f in spec.stored_schema.fields]) \
+            .write.mode("errorifexists").parquet(table_path)
+        judged.where(F.size(RULES) > 0).write.mode("errorifexists").parquet(quarantine_path)
+        judged.unpersist()
+        stored = spark.read.schema(spec.stored_schema).parquet(table_path)
+        ok = stored.count()
+        bad = spark.read.parquet(quarantine_path).count()
+        counts[name] = (name, raw.count(), ok + bad, ok, bad)
+        loaded[name] = stored
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        for level in load_levels():
+            list(pool.map(load_one, level))
+    return spark.createDataFrame([counts[n] for n in SPECS], REPORT_SCHEMA)
