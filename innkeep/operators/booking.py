@@ -102,18 +102,22 @@ def booking_conflicts_interval(t: HotelTables) -> DataFrame:
     return _conflicts(t, "interval")
 
 
-def _judged(t: HotelTables, overlap: str = "endpoints", book_unflagged: bool = False) -> DataFrame:
+def _judged(t: HotelTables, overlap: str = "endpoints", book_unflagged: bool = False,
+            stored_stays: DataFrame | None = None) -> DataFrame:
     """Every request with the facts each step needs and its stand-alone outcome.
 
     Columns: request_id, customer_id, arrival, departure, people_amount, room_number,
     cost, room_step (the first failing room step or null), stored_conflict, invalid,
-    duplicate, outcome, total.
+    duplicate, outcome, total.  ``stored_stays`` (customer_id, arrival, departure)
+    are the stays a duplicate is compared with; by default the stored reservations.
     """
     req = requests_of(t)
     rooms = found_rooms(t)
     conflicts = _conflicts(t, overlap).select("request_id", F.lit(True).alias("stored_conflict"))
     guests = t.ids("guests", "customer_id").withColumn("_guest", F.lit(True))
-    stored = t.keyed("reservations", "customer_id", "arrival", "departure") \
+    if stored_stays is None:
+        stored_stays = t.keyed("reservations", "customer_id", "arrival", "departure")
+    stored = stored_stays.select("customer_id", "arrival", "departure") \
         .where(F.col("customer_id").isNotNull() & F.col("arrival").isNotNull()
                & F.col("departure").isNotNull()).distinct().withColumn("duplicate", F.lit(True))
     df = req.join(rooms, "room_number", "left") \
@@ -213,10 +217,11 @@ def sequential_outcomes(judged: DataFrame) -> DataFrame:
 
 
 def decide_in_order(t: HotelTables, overlap: str = "endpoints",
-                    book_unflagged: bool = False) -> DataFrame:
+                    book_unflagged: bool = False,
+                    stored_stays: DataFrame | None = None) -> DataFrame:
     """Every request's outcome with requests taken in request_id order, plus the
     facts needed to store a booking.  No ids are assigned yet."""
-    judged = _judged(t, overlap, book_unflagged)
+    judged = _judged(t, overlap, book_unflagged, stored_stays)
     outcomes = sequential_outcomes(judged)
     facts = judged.select("request_id", "customer_id", "arrival", "departure",
                           "people_amount", "room_number", "cost")

@@ -156,9 +156,14 @@ def run_payment_totals_windowed(spark: SparkSession, payments: DataFrame, out_di
 
 def run_booking_decisions(spark: SparkSession, requests: DataFrame, t: HotelTables,
                           out_dir: str) -> DataFrame:
-    """Decides arriving booking requests in request_id order.  Each batch is judged
-    against the stored stays plus the stays booked by earlier batches, which the
-    stream appends to its own stays table; ids continue after the largest id seen."""
+    """Decides arriving booking requests in request_id order.  Each batch's date
+    conflicts are judged against the stored stays plus the stays booked by earlier
+    batches, which the stream appends to its own stays table; a duplicate stay is
+    judged against the stored reservations only, as in the batch procedure.  Ids
+    continue after the largest id seen.  Batches that arrive in request_id order
+    give exactly the batch result."""
+    originally_stored = t.keyed("reservations", "customer_id", "arrival", "departure")
+
     def sink(df: DataFrame, batch_id: int) -> None:
         path = _batch_path(f"{out_dir}/decisions", batch_id)
         booked_stays = _read_or_none(spark, f"{out_dir}/stays")
@@ -171,7 +176,8 @@ def run_booking_decisions(spark: SparkSession, requests: DataFrame, t: HotelTabl
             links = links.unionByName(booked_links)
         view = t.with_table("booking_requests", df).with_table("reservations", res) \
             .with_table("reservation_rooms", links)
-        decided = write_once(booking.decide_in_order(view), f"{path}/outcomes")
+        decided = write_once(booking.decide_in_order(view, stored_stays=originally_stored),
+                             f"{path}/outcomes")
         numbered = write_once(booking.number_bookings(decided, booking.largest_reservation_id(view)),
                               f"{path}/final")
         stays, new_links = booking.new_stays(numbered)

@@ -141,3 +141,20 @@ def test_all_queries_run_on_odd_tables(spark):
     for name in ["customer_360", "decide_reservations", "person_identity_clusters",
                  "overlapping_stored_stays", "ingest_hotel_tables", "data_quality_report"]:
         assert getattr(jobs, name)(spark, odd).count() >= 0
+
+
+def test_booking_stream_over_two_batches_equals_batch(spark, sf0001, tmp_path):
+    # requests split by request_id into two files that arrive one per micro-batch
+    table = pq.read_table(os.path.join(sf0001, "booking_requests.parquet")).sort_by("request_id")
+    half = table.num_rows // 2
+    src = tmp_path / "requests"
+    for i, part in enumerate((table.slice(0, half), table.slice(half))):
+        (src / f"part{i}").mkdir(parents=True)
+        pq.write_table(part, src / f"part{i}" / "booking_requests.parquet")
+    reqs = spark.readStream.schema(streams.SPECS["booking_requests"].raw_schema) \
+        .option("pathGlobFilter", "booking_requests.parquet") \
+        .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(str(src))
+    got = streams.run_booking_decisions(spark, reqs, HotelTables(spark, sf0001),
+                                        new_run_folder(spark, "two-batches"))
+    expected = jobs.book_reservations(spark, sf0001)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
