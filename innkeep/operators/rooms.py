@@ -72,18 +72,20 @@ def room_nights_by_type_month(t: HotelTables) -> DataFrame:
 
 
 def overlapping_stored_stays(t: HotelTables) -> DataFrame:
-    """Pairs of stays on the same room whose closed date ranges overlap.
+    """Pairs of stays on the same room whose closed date ranges overlap
+    (arrival_1 <= departure_2 and arrival_2 <= departure_1).
 
     Two proper ranges overlap exactly when the later arrival falls inside the other
     stay, so each pair is found once by joining every stay's arrival day with the
-    stays covering that day: no pair is formed that is not an answer.  Stays whose
-    departure precedes their arrival are compared by the range formula directly;
-    they are rare and only meet stays of their own room.
+    stays covering that day: no pair is formed that is not an answer.  A stay whose
+    departure precedes its arrival overlaps exactly the proper stays that contain
+    its whole reversed span, which are found the same way from its departure day;
+    two such stays never overlap each other.
     """
     st = linked_stays(t).select("room", "reservation_id", "arrival", "departure")
     proper = st.where(F.col("arrival") <= F.col("departure"))
     covering = proper.select("room", F.col("reservation_id").alias("c_id"),
-                             F.col("arrival").alias("c_arr"),
+                             F.col("arrival").alias("c_arr"), F.col("departure").alias("c_dep"),
                              F.explode(F.sequence("arrival", "departure")).alias("day"))
     arriving = proper.select("room", F.col("reservation_id").alias("a_id"),
                              F.col("arrival").alias("day"))
@@ -91,16 +93,11 @@ def overlapping_stored_stays(t: HotelTables) -> DataFrame:
         (F.col("c_id") != F.col("a_id"))
         & ((F.col("c_arr") < F.col("day"))
            | ((F.col("c_arr") == F.col("day")) & (F.col("c_id") < F.col("a_id")))))
-    pairs = later.select(F.col("room").alias("room_id"),
-                         F.least("a_id", "c_id").alias("reservation_id_1"),
-                         F.greatest("a_id", "c_id").alias("reservation_id_2"))
     reversed_ = st.where(F.col("arrival") > F.col("departure")).select(
-        "room", F.col("reservation_id").alias("r_id"), F.col("arrival").alias("r_arr"),
-        F.col("departure").alias("r_dep"))
-    odd = reversed_.join(st, "room").where(
-        (F.col("r_id") != F.col("reservation_id"))
-        & (F.col("r_arr") <= F.col("departure")) & (F.col("arrival") <= F.col("r_dep")))
-    odd_pairs = odd.select(F.col("room").alias("room_id"),
-                           F.least("r_id", "reservation_id").alias("reservation_id_1"),
-                           F.greatest("r_id", "reservation_id").alias("reservation_id_2"))
-    return pairs.unionByName(odd_pairs).distinct()
+        "room", F.col("reservation_id").alias("a_id"), F.col("departure").alias("day"),
+        F.col("arrival").alias("r_arr"))
+    enclosing = reversed_.join(covering, ["room", "day"]).where(
+        (F.col("c_dep") >= F.col("r_arr")) & (F.col("c_id") != F.col("a_id")))
+    cols = [F.col("room").alias("room_id"), F.least("a_id", "c_id").alias("reservation_id_1"),
+            F.greatest("a_id", "c_id").alias("reservation_id_2")]
+    return later.select(*cols).unionByName(enclosing.select(*cols)).distinct()
