@@ -353,3 +353,11 @@ def stream_booking_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     reqs = streams.stream_table(spark, tables_dir, "booking_requests")
     return streams.run_booking_decisions(spark, reqs, _t(spark, tables_dir),
                                          new_run_folder(spark, "stream_booking_decisions"))
+
+
+def occupancy_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rooms.occupancy_rate_by_month(_t(spark, tables_dir))
+
+
+def payment_status_mix_by_method(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.payment_status_mix_by_method(_t(spark, tables_dir))

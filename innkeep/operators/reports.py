@@ -256,3 +256,14 @@ def monthly_payment_totals(t: HotelTables) -> DataFrame:
         sum38(F.col("amount")).alias("amount"),
         F.coalesce(sum38(F.when(F.col("status") == "Completed", F.col("amount"))),
                    F.lit(0).cast("decimal(38,0)")).alias("completed_amount"))
+
+
+def payment_status_mix_by_method(t: HotelTables) -> DataFrame:
+    """Payments per month, method and status exactly as delivered (nulls form their
+    own groups), with their count and amount in whole units; shows how much of the
+    volume the balance procedure counts as paid without being completed."""
+    pays = t.rows("payments", "pay_time", "method", "status", "amount") \
+        .where(F.col("pay_time").isNotNull())
+    return pays.groupBy(F.trunc(F.col("pay_time").cast("date"), "month").alias("month"),
+                        "method", "status").agg(
+        F.count(F.lit(1)).alias("payments"), sum38(F.col("amount")).alias("amount"))

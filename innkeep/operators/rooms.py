@@ -101,3 +101,20 @@ def overlapping_stored_stays(t: HotelTables) -> DataFrame:
     cols = [F.col("room").alias("room_id"), F.least("a_id", "c_id").alias("reservation_id_1"),
             F.greatest("a_id", "c_id").alias("reservation_id_2")]
     return later.select(*cols).unionByName(enclosing.select(*cols)).distinct()
+
+
+def occupancy_rate_by_month(t: HotelTables) -> DataFrame:
+    """Share of room nights sold per calendar month: distinct occupied (room, night)
+    pairs of rooms in the rooms table, over the number of distinct rooms times the
+    days of the month.  Months with no occupied night give no row."""
+    known = t.ids("rooms", "room_number").withColumnRenamed("room_number", "room")
+    occupied = stay_nights(linked_stays(t)).select("room", "night").distinct() \
+        .join(known, "room", "left_semi") \
+        .groupBy(F.trunc("night", "month").alias("month")) \
+        .agg(F.count(F.lit(1)).alias("occupied_room_nights"))
+    n_rooms = known.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    days = F.dayofmonth(F.last_day("month"))
+    return occupied.select(
+        "month", F.col("occupied_room_nights").cast("long"),
+        (F.lit(n_rooms).cast("long") * days).alias("available_room_nights"),
+        (F.col("occupied_room_nights") / (F.lit(n_rooms) * days)).alias("occupancy_rate"))
