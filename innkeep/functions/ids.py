@@ -26,7 +26,7 @@ def dense_ids(df: DataFrame, order_col: str, start: Column | int = 0,
               id_col: str = "new_id", buckets: int | None = None) -> DataFrame:
     """Adds ``id_col`` = start + rank of ``order_col`` (1-based, ascending).
 
-    ``order_col`` must be unique and non-null; ``start`` may be a literal or a
+    ``order_col`` must be numeric, unique and non-null; ``start`` may be a literal or a
     one-row scalar column expression such as a broadcast maximum.
     """
     spark = df.sparkSession
@@ -39,6 +39,7 @@ def dense_ids(df: DataFrame, order_col: str, start: Column | int = 0,
     else:
         bucketed = Bucketizer(splits=splits, inputCol="_k", outputCol="_b").transform(keyed)
     sizes = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per bucket: the running total over all buckets is a tiny window.
     offsets = sizes.select(
         "_b", (F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_off"))

@@ -8,10 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from innkeep.functions.ids import dense_ids
 from innkeep.operators import services
-from innkeep.sources.conform import conform
-from innkeep.sources.schema import PAYMENTS, SERVICE_ORDERS
+from innkeep.operators.quality import rule_conditions
+from innkeep.sources.conform import apply_defaults, conform
+from innkeep.sources.schema import PAYMENTS, SERVICE_ORDERS, SPECS
 from innkeep.sources.store import write_once
+from innkeep.sources.tables import HotelTables
 
 RULES = "broken_rules"
 
@@ -76,3 +79,71 @@ def admit_service_orders(orders: DataFrame, guests: DataFrame, svc: DataFrame,
         .select(*SERVICE_ORDERS.names, "outcome").checkpoint()
     write_once(judged.where(F.col("outcome") != services.ACCEPTED), refused_path)
     return write_once(services.accepted_orders(judged), stored_path)
+
+
+# Generic guarded insert and keyed update ----------------------------------------
+
+# Tables whose key the source system numbers itself when an insert omits it.
+IDENTITY_KEYS = {"persons": "person_id", "room_types": "type_id", "payments": "payment_id",
+                 "services": "service_id", "reservations": "reservation_id"}
+
+
+def insert_rows(t: HotelTables, table: str, batch: DataFrame, order_by: str | None = None,
+                now=None) -> tuple[DataFrame, DataFrame]:
+    """Guarded insert of ``batch`` into ``table`` of ``t``.
+
+    The batch is conformed and omitted columns take their declared defaults.  For a
+    table with an identity key, rows without a key are numbered after the largest
+    stored key in the order of the numeric column ``order_by``.  A row is refused when it breaks a single-row
+    rule, shares its key with another batch row or a stored row, references a parent
+    row that is not stored, or (service orders) fails the status rule.  Returns
+    (accepted rows in the stored types, refused rows with ``broken_rules``); the
+    caller appends the accepted rows.
+    """
+    spec = SPECS[table]
+    rows = apply_defaults(conform(batch, spec), spec, now)
+    ident = IDENTITY_KEYS.get(table)
+    if ident is not None and order_by is not None:
+        largest = t.raw(table).agg(F.max(ident)).first()[0] or 0
+        fresh = dense_ids(rows.where(F.col(ident).isNull()), order_by, int(largest), id_col="_new")
+        rows = rows.where(F.col(ident).isNotNull()).unionByName(
+            fresh.withColumn(ident, F.col("_new")).drop("_new"))
+    pairs = [(f"{k}:{c}", b) for k, c, b in rule_conditions(spec)]
+    df = rows.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(*spec.key)))
+    pairs.append((f"duplicate_key:{'|'.join(spec.key)}", F.col("_versions") > 1))
+    stored_keys = t.raw(table).select(*spec.key).distinct().withColumn("_stored", F.lit(True))
+    df = df.join(stored_keys, list(spec.key), "left")
+    pairs.append((f"exists:{'|'.join(spec.key)}", F.col("_stored").isNotNull()))
+    for fk in spec.foreign_keys:
+        flag = f"_has_{fk.column}"
+        parents = t.ids(fk.parent, fk.parent_column).withColumnRenamed(fk.parent_column, fk.column) \
+            .withColumn(flag, F.lit(True))
+        df = df.join(parents, fk.column, "left")
+        pairs.append((f"orphan:{fk.column}", F.col(fk.column).isNotNull() & F.col(flag).isNull()))
+    if table == "service_orders":
+        reqs = services.service_requirements(t.distinct("services"))
+        df = services.judge_orders(df, services.guest_status_summary(t.distinct("guests")), reqs)
+        pairs.append(("status_rule", F.col("outcome") == services.INELIGIBLE))
+    judged = df.select(*spec.names, _reasons(*pairs).alias(RULES))
+    accepted = judged.where(F.size(RULES) == 0).select(
+        *[F.col(f.name).cast(f.dataType) for f in spec.stored_schema.fields])
+    return accepted, judged.where(F.size(RULES) > 0)
+
+
+def update_rows(df: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+    """Keyed update: rows of ``df`` matching a row of ``changes`` on ``key`` take the
+    other columns present in ``changes`` (nulls included); all else is unchanged."""
+    cols = [c for c in changes.columns if c not in key]
+    renamed = changes.select(*key, *[F.col(c).alias(f"_new_{c}") for c in cols]) \
+        .withColumn("_matched", F.lit(True))
+    joined = df.join(renamed, key, "left")
+    return joined.select(*[F.when(F.col("_matched"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
+                           if c in cols else F.col(c) for c in df.columns])
+
+
+def set_null_on_delete(child: DataFrame, fk: str, doomed: DataFrame, parent_key: str) -> DataFrame:
+    """Clears ``fk`` in child rows that reference a deleted parent key."""
+    gone = doomed.select(F.col(parent_key).alias(fk)).distinct().withColumn("_gone", F.lit(True))
+    return child.join(gone, fk, "left").select(
+        *[F.when(F.col("_gone"), F.lit(None)).otherwise(F.col(c)).alias(c)
+          if c == fk else F.col(c) for c in child.columns])
