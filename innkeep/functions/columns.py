@@ -36,11 +36,12 @@ def key_text(*cols: str) -> Column:
     return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
 
 
-def usd_rate(currency: Column | str) -> Column:
-    """Conversion rate to US dollars by exact currency code; anything else is 1."""
+def usd_rate(currency: Column | str, rates: dict[str, str] | None = None) -> Column:
+    """Conversion rate to US dollars by exact currency code; anything else is 1.
+    Rates are decimal text with at most one decimal place."""
     currency = F.col(currency) if isinstance(currency, str) else currency
     expr = None
-    for code, rate in USD_RATES.items():
+    for code, rate in (rates or USD_RATES).items():
         value = F.lit(Decimal(rate)).cast("decimal(2,1)")
         expr = (F.when(currency == code, value) if expr is None
                 else expr.when(currency == code, value))

@@ -40,7 +40,17 @@ def service_totals(t: HotelTables) -> DataFrame:
 
 
 def _charges(t: HotelTables, fan_out: bool) -> DataFrame:
-    guests = t.ids("guests", "customer_id")
+    return _charges_for(t, t.ids("guests", "customer_id"), fan_out)
+
+
+def _paid_for(t: HotelTables, wanted: DataFrame) -> DataFrame:
+    per_guest = t.rows("payments", "customer_id", "amount").groupBy("customer_id") \
+        .agg(sum38(F.col("amount")).alias("paid"))
+    return wanted.join(per_guest, "customer_id", "left") \
+        .select("customer_id", zero_if_null(F.col("paid")).alias("paid"))
+
+
+def _charges_for(t: HotelTables, guests: DataFrame, fan_out: bool) -> DataFrame:
     df = guests.join(stay_totals(t), "customer_id", "left") \
         .join(service_totals(t), "customer_id", "left")
     r = zero_if_null(F.col("stay_total"))
@@ -79,12 +89,22 @@ def _payment_stats(t: HotelTables) -> DataFrame:
         F.sum(F.col("amount") * usd_rate("currency")).cast("decimal(38,1)").alias("usd_paid"))
 
 
-def customer_balances(t: HotelTables) -> DataFrame:
-    """Due, paid and balance for every guest that has a persons row."""
+def customer_balances(t: HotelTables, ids: DataFrame | None = None) -> DataFrame:
+    """Due, paid and balance for every guest that has a persons row.
+
+    With ``ids`` (a customer_id column) the balance is computed for those ids as
+    the balance procedure would be called for each: any id with a persons row gets
+    a row (a staff member owes and paid 0), and unknown ids are left out.
+    """
     persons = t.keyed("persons", "person_id", "name", "surname") \
         .withColumnRenamed("person_id", "customer_id")
-    due = customer_charges(t)
-    paid = customer_paid(t)
+    if ids is None:
+        due = customer_charges(t)
+        paid = customer_paid(t)
+    else:
+        wanted = ids.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+        due = _charges_for(t, wanted, True).select("customer_id", "due")
+        paid = _paid_for(t, wanted)
     return due.join(paid, "customer_id").join(persons, "customer_id").select(
         "customer_id", "name", "surname", "due", "paid",
         (F.col("due") - F.col("paid")).cast(D38).alias("balance"))

@@ -79,8 +79,11 @@ def _is_completed_card() -> F.Column:
     return (F.col("method") == "card") & (F.col("status") == "Completed")
 
 
-def completed_card_payments(t: HotelTables) -> DataFrame:
-    """Payments made by card and completed, with the payer's name."""
+def completed_card_payments(t: HotelTables, scope: str = "payment") -> DataFrame:
+    """Payments made by card and completed, with the payer's name.  With
+    ``scope='customer'``, all payments of guests having such a payment."""
+    if scope == "customer":
+        return completed_card_payers_all_payments(t)
     pays = t.rows("payments").where(_is_completed_card())
     return pays.join(guest_people(t).select("customer_id", "name", "surname"), "customer_id") \
         .select(*PAYMENT_COLUMNS).distinct()
@@ -105,10 +108,11 @@ def payments_of_currency_users(t: HotelTables, currency: str = "usd") -> DataFra
         .select("payment_id", "name", "surname", "amount", "pay_time").distinct()
 
 
-def payments_in_usd(t: HotelTables) -> DataFrame:
-    """Per paying guest, the payment sum converted to US dollars at fixed rates."""
+def payments_in_usd(t: HotelTables, rates: dict[str, str] | None = None) -> DataFrame:
+    """Per paying guest, the payment sum converted to US dollars at fixed rates
+    (exact currency code to a decimal rate given as text; other codes count at 1)."""
     per_guest = t.rows("payments", "customer_id", "amount", "currency").groupBy("customer_id").agg(
-        F.sum(F.col("amount") * usd_rate("currency")).cast("decimal(38,1)")
+        F.sum(F.col("amount") * usd_rate("currency", rates)).cast("decimal(38,1)")
         .alias("total_payment_in_usd"))
     persons = t.keyed("persons", "person_id", "name").select(
         F.col("person_id").alias("customer_id"), F.col("name").alias("customer_name"))

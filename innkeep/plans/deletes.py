@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innkeep.sources.schema import SPECS
 from innkeep.sources.store import ensure_checkpoint_dir
 from innkeep.sources.tables import HotelTables
 
@@ -26,26 +27,56 @@ def guests_without_citizenship(t: HotelTables) -> DataFrame:
         .select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
 
 
-def cascade_delete_customers(t: HotelTables, doomed: DataFrame, out_dir: str) -> DataFrame:
-    """Removes the guests in ``doomed`` (customer_id) and everything that cascades
-    from them; writes each changed table under ``out_dir`` and returns removed and
-    kept distinct row counts per table."""
+def cascade(t: HotelTables, table: str, doomed: DataFrame) -> dict[str, DataFrame]:
+    """Distinct rows of every table the delete reaches, flagged ``_gone``.
+
+    ``doomed`` holds the key values of ``table`` to delete (one column named as its
+    key).  Deletion follows the cascading foreign keys breadth-first, parents before
+    children; a child reached along several keys is removed when any of them says
+    so.  Keys that refuse or set null are not followed (see ``blocked_deletes`` and
+    ``set_null_room_types``).
+    """
+    spec = SPECS[table]
+    key = spec.key[0]
+    gone_keys: dict[str, DataFrame] = {table: doomed.select(key).where(F.col(key).isNotNull())}
+    conditions: dict[str, list] = {table: [(key, table, key)]}
+    order, frontier = [table], [table]
+    while frontier:
+        parent = frontier.pop(0)
+        for child, child_spec in SPECS.items():
+            for fk in child_spec.foreign_keys:
+                if fk.parent == parent and fk.on_delete == "cascade":
+                    conditions.setdefault(child, []).append((fk.column, parent, fk.parent_column))
+                    if child not in order:
+                        order.append(child)
+                        frontier.append(child)
+    order.sort(key=list(SPECS).index)
+    flagged: dict[str, DataFrame] = {}
+    for name in order:
+        rows = t.distinct(name)
+        gone = F.lit(False)
+        for i, (col, parent, parent_col) in enumerate(conditions[name]):
+            mark = f"_g{i}"
+            keys = gone_keys[parent].select(F.col(parent_col).alias(col)).distinct() \
+                .withColumn(mark, F.lit(True))
+            rows = rows.join(keys, col, "left")
+            gone = gone | F.coalesce(F.col(mark), F.lit(False))
+        rows = rows.select(*t.raw(name).columns, gone.alias("_gone")).checkpoint()
+        flagged[name] = rows
+        own_key = SPECS[name].key
+        if len(own_key) == 1:
+            gone_keys[name] = rows.where("_gone").select(own_key[0]).distinct()
+    return flagged
+
+
+def cascade_delete(t: HotelTables, table: str, doomed: DataFrame, out_dir: str) -> DataFrame:
+    """Removes the rows of ``table`` whose keys are in ``doomed`` and everything that
+    cascades from them; writes each changed table under ``out_dir`` and returns
+    removed and kept distinct row counts per table."""
     spark: SparkSession = t.spark
     ensure_checkpoint_dir(spark)
-    doomed = doomed.select("customer_id").distinct().withColumn("_gone", F.lit(True))
-    by_customer = {}
-    for name in ("guests", "payments", "service_orders", "reservations"):
-        by_customer[name] = t.distinct(name).join(doomed, "customer_id", "left") \
-            .withColumn("_gone", F.coalesce("_gone", F.lit(False))) \
-            .select(*t.raw(name).columns, "_gone").checkpoint()
-    gone_stays = by_customer["reservations"].where("_gone").select("reservation_id").distinct() \
-        .withColumn("_gone", F.lit(True))
-    links = t.distinct("reservation_rooms").join(gone_stays, "reservation_id", "left") \
-        .withColumn("_gone", F.coalesce("_gone", F.lit(False))) \
-        .select(*t.raw("reservation_rooms").columns, "_gone").checkpoint()
-    flagged = {**by_customer, "reservation_rooms": links}
     report = []
-    for name, df in flagged.items():
+    for name, df in cascade(t, table, doomed).items():
         df.where(~F.col("_gone")).drop("_gone").write.mode("errorifexists") \
             .parquet(f"{out_dir}/{name}")
         c = df.agg(F.count(F.when(F.col("_gone"), 1)).alias("r"),
@@ -54,6 +85,12 @@ def cascade_delete_customers(t: HotelTables, doomed: DataFrame, out_dir: str) ->
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
+def cascade_delete_customers(t: HotelTables, doomed: DataFrame, out_dir: str) -> DataFrame:
+    """Removes the guests in ``doomed`` (customer_id) with their payments, service
+    orders, stays and the stays' room links."""
+    return cascade_delete(t, "guests", doomed, out_dir)
+
+
 def set_null_room_types(t: HotelTables, doomed_types: Column | None = None) -> DataFrame:
     """Rooms whose type would be set to null by deleting the chosen room types
     (default: names longer than 20 characters); each one breaks the mandatory

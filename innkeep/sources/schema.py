@@ -27,6 +27,9 @@ class ForeignKey:
     column: str
     parent: str
     parent_column: str
+    # What deleting the parent does: "cascade" removes the child rows, "refuse"
+    # blocks the delete, "set_null" clears the reference.
+    on_delete: str = "cascade"
 
 
 @dataclass(frozen=True)
@@ -124,7 +127,7 @@ GUESTS = TableSpec(
     widths={"status": 10, "citizenship": 2},
     domains={"status": STATUSES},
     patterns={"pas_number": PASSPORT_PATTERN, "citizenship": CITIZENSHIP_PATTERN},
-    foreign_keys=(ForeignKey("customer_id", "persons", "person_id"),),
+    foreign_keys=(ForeignKey("customer_id", "persons", "person_id", "refuse"),),
     defaults={"status": "Basic"},
 )
 
@@ -136,7 +139,7 @@ STAFF = TableSpec(
     optional=("access_level",),
     widths={"job_title": 20, "access_level": 20},
     domains={"job_title": JOB_TITLES, "access_level": ACCESS_LEVELS},
-    foreign_keys=(ForeignKey("personnel_id", "persons", "person_id"),),
+    foreign_keys=(ForeignKey("personnel_id", "persons", "person_id", "refuse"),),
     defaults={"access_level": "LOW"},
 )
 
@@ -172,7 +175,7 @@ ROOMS = TableSpec(
     widths={"description": 100},
     domains={"is_reserved": RESERVED_FLAGS},
     patterns={"room_number": ROOM_NUMBER_PATTERN},
-    foreign_keys=(ForeignKey("room_type_id", "room_types", "type_id"),),
+    foreign_keys=(ForeignKey("room_type_id", "room_types", "type_id", "set_null"),),
     defaults={"is_reserved": 0},
     money=("cost",),
 )

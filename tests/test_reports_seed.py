@@ -63,3 +63,28 @@ def test_eligibility_is_equality_not_rank(spark):
     assert got[(1, 99)] == "not_found"
     assert got[(1, 8)] == "accepted"
     assert got[(1, 1)] == "accepted"
+
+
+def test_balances_for_chosen_ids(spark):
+    # a staff member gets zeros, an unknown id is left out
+    t = seed(spark)
+    got = {r.customer_id: (r.due, r.paid, r.balance) for r in billing.customer_balances(
+        t, spark.createDataFrame([(1,), (4,), (99,)], "customer_id long")).collect()}
+    assert got == {1: (Decimal(2202 + 25 * 3), Decimal(1000), Decimal(2277 - 1000)),
+                   4: (Decimal(0), Decimal(0), Decimal(0))}
+
+
+def test_custom_rates(spark):
+    got = {r.customer_id: r.total_payment_in_usd for r in
+           reports.payments_in_usd(seed(spark), {"eur": "2", "gbp": "1"}).collect()}
+    assert got == {1: Decimal("1000.0"), 2: Decimal("900.0"), 3: Decimal("500.0")}
+
+
+def test_cascade_from_services(spark, tmp_path):
+    from innkeep.plans.deletes import cascade
+    t = seed(spark)
+    flagged = cascade(t, "services", spark.createDataFrame([(1,)], "service_id long"))
+    assert set(flagged) == {"services", "service_orders", "staff_services"}
+    gone = {n: sorted(tuple(r)[:-1] for r in df.where("_gone").collect()) for n, df in flagged.items()}
+    assert gone == {"services": [(1, "Room Cleaning", Decimal("25.00"), "VIP")],
+                    "service_orders": [(1, 1)], "staff_services": [(1, 4)]}
