@@ -26,15 +26,20 @@ def star_edges(values: DataFrame) -> DataFrame:
     return values.join(hubs, "value").where(F.col("node") != F.col("hub")).select("node", "hub")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """nodes: (node); edges: (node, hub), undirected.  Returns (node, label) with
-    label = smallest node of the component."""
+    label = smallest node of the component.
+
+    Runs until no label changes.  Labels only ever decrease and are bounded by the
+    smallest node, so the loop ends; pointer jumping keeps the number of rounds
+    near the logarithm of the component diameter.
+    """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     both = edges.select(F.col("node").alias("a"), F.col("hub").alias("b")).unionByName(
         edges.select(F.col("hub").alias("a"), F.col("node").alias("b"))).distinct().checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels.withColumnRenamed("node", "b"), "b") \
             .select(F.col("a").alias("node"), "label")
         best = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
