@@ -23,11 +23,6 @@ def empty_as_null(c: Column | str) -> Column:
     return F.nullif(c, F.lit(""))
 
 
-def is_blank(c: Column) -> Column:
-    """Null, or text that is exactly ''."""
-    return c.isNull() | (c.cast("string") == F.lit(""))
-
-
 def key_text(*cols: str) -> Column:
     """A row key as text: one column's decimal value, or two parts joined by '|'
     with a null part printed as ''."""
@@ -48,11 +43,6 @@ def usd_rate(currency: Column | str, rates: dict[str, str] | None = None) -> Col
     return expr.otherwise(F.lit(Decimal("1")).cast("decimal(2,1)"))
 
 
-def month_start(c: Column | str) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return F.trunc(c.cast("date"), "month")
-
-
 def sum38(c: Column) -> Column:
     """Exact decimal sum widened to the reporting type."""
     return F.sum(c).cast("decimal(38,0)")

@@ -37,8 +37,6 @@ INVALID_REQUEST = "invalid_request"
 DUPLICATE_STAY = "duplicate_stay"
 BOOKED = "booked"
 
-ROOM_STEPS = (ROOM_NOT_FOUND, OVER_CAPACITY, SKIPPED_UNFLAGGED)
-
 ship_by_value(__name__)
 
 

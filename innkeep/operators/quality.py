@@ -78,15 +78,6 @@ def rule_conditions(spec: TableSpec, checks: Iterable[str] = ROW_CHECKS) -> list
     return out
 
 
-def broken_rules(spec: TableSpec, checks: Iterable[str] = ROW_CHECKS) -> Column:
-    """Array of ``check:column`` names a row breaks (empty when it breaks none)."""
-    conds = rule_conditions(spec, checks)
-    if not conds:
-        return F.array().cast("array<string>")
-    return F.filter(F.array(*[F.when(b, F.lit(f"{k}:{c}")) for k, c, b in conds]),
-                    lambda x: x.isNotNull())
-
-
 def row_violations(t: HotelTables, checks: Iterable[str] = ROW_CHECKS,
                    tables: Iterable[str] | None = None) -> DataFrame:
     """table_name, row_key, check_name, column_name for every single-row rule broken,

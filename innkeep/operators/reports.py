@@ -66,7 +66,8 @@ def reservation_stats(t: HotelTables) -> DataFrame:
         F.max("max_people").alias("max_people"))
     return grouped.select(
         "name", "surname",
-        (F.col("sum_total").cast("double") / F.col("n_total")).alias("average_reservation_cost"),
+        F.try_divide(F.col("sum_total").cast("double"), F.col("n_total").cast("double"))
+        .alias("average_reservation_cost"),
         F.col("reservations_amount").cast("long"),
         F.col("max_people").cast("int"))
 

@@ -117,4 +117,5 @@ def occupancy_rate_by_month(t: HotelTables) -> DataFrame:
     return occupied.select(
         "month", F.col("occupied_room_nights").cast("long"),
         (F.lit(n_rooms).cast("long") * days).alias("available_room_nights"),
-        (F.col("occupied_room_nights") / (F.lit(n_rooms) * days)).alias("occupancy_rate"))
+        F.try_divide(F.col("occupied_room_nights").cast("double"),
+                     (F.lit(n_rooms) * days).cast("double")).alias("occupancy_rate"))

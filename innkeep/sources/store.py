@@ -88,13 +88,6 @@ def read_latest(spark: SparkSession, table_root: str, schema=None) -> DataFrame
     return reader.parquet(path)
 
 
-def persist_and_read(df: DataFrame, path: str) -> DataFrame:
-    """Materialise ``df`` at a new path and continue from the written copy, which
-    cuts the lineage and survives executor loss."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     return bool(_fs_glob(spark, f"{path.rstrip('/')}/_SUCCESS"))
