@@ -136,7 +136,9 @@ def run_payment_totals_windowed(spark: SparkSession, payments: DataFrame, out_di
                                 lateness: str = "2 days") -> DataFrame:
     """Daily payment totals by pay_time.  A day is closed once the watermark passes
     its end plus ``lateness``; rows arriving later than that are dropped, and
-    redelivered payment ids within the watermark count once."""
+    redelivered payment ids within the watermark count once.  Spark judges lateness
+    against the watermark of the previous micro-batch, so a row is dropped once its
+    day was closed at least one batch before it arrives."""
     pays = conform(payments, PAYMENTS).where(F.col("pay_time").isNotNull()) \
         .withColumn("event_time", F.col("pay_time").cast("timestamp")) \
         .withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["payment_id"])
