@@ -82,13 +82,16 @@ def test_clustered_layout_prunes_and_round_trips(spark, sf001):
     t = HotelTables(spark, sf001)
     path = new_run_folder(spark, "layout-test") + "/reservations"
     out = layout.cluster_reservations_by_arrival(t, path)
-    assert out.count() == t.distinct("reservations").count()
+    expected = t.rows("reservations")
+    assert sorted(map(tuple, out.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
     plan = spark.read.parquet(path).where("arrival_year = 2024 AND arrival > DATE'2024-07-01'") \
         ._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "arrival_year" in plan
     assert "PushedFilters" in plan and "GreaterThan(arrival" in plan
     ppath = new_run_folder(spark, "layout-test") + "/persons"
-    layout.cluster_persons_by_phone(t, ppath)
+    persons = layout.cluster_persons_by_phone(t, ppath)
+    assert sorted(map(tuple, persons.collect()), key=str) == \
+        sorted(map(tuple, t.distinct("persons").collect()), key=str)
     pplan = spark.read.parquet(ppath).where(F.col("contact_number").startswith("+420")) \
         ._jdf.queryExecution().executedPlan().toString()
     assert "StringStartsWith(contact_number,+420)" in pplan
