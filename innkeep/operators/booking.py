@@ -26,6 +26,7 @@ from innkeep.functions.columns import whole_units
 from innkeep.functions.guards import broadcast_if_small
 from innkeep.functions.ids import dense_ids
 from innkeep.functions.shipping import ship_by_value
+from innkeep.functions.skew import hot_keys, skew_safe_join
 from innkeep.functions.stays import endpoint_conflicts, linked_stays, night_overlaps
 from innkeep.sources.tables import HotelTables
 
@@ -118,7 +119,8 @@ def _judged(t: HotelTables, overlap: str = "endpoints", book_unflagged: bool = F
     stored = stored_stays.select("customer_id", "arrival", "departure") \
         .where(F.col("customer_id").isNotNull() & F.col("arrival").isNotNull()
                & F.col("departure").isNotNull()).distinct().withColumn("duplicate", F.lit(True))
-    df = req.join(rooms, "room_number", "left") \
+    hot = hot_keys(t.raw("booking_requests"), "room_number")
+    df = skew_safe_join(req, rooms, "room_number", "left", hot=hot) \
         .join(conflicts, "request_id", "left") \
         .join(guests, "customer_id", "left") \
         .join(stored, ["customer_id", "arrival", "departure"], "left")

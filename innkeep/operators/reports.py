@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.functions.columns import sum38, usd_rate
+from innkeep.functions.skew import hot_keys, skew_safe_join
 from innkeep.operators.common import guest_people, room_types_small, services_small
 from innkeep.sources.tables import HotelTables
 
@@ -37,7 +38,8 @@ def staff_positions(t: HotelTables) -> DataFrame:
 def customer_reservations(t: HotelTables) -> DataFrame:
     """Guests with each of their stays."""
     stays = t.rows("reservations")
-    return stays.join(guest_people(t), "customer_id").select(
+    hot = hot_keys(t.raw("reservations"), "customer_id")
+    return skew_safe_join(stays, guest_people(t), "customer_id", hot=hot).select(
         "reservation_id", "name", "surname", "status", "citizenship",
         "arrival", "departure", "total", "people_amount").distinct()
 
@@ -72,6 +74,13 @@ def reservation_stats(t: HotelTables) -> DataFrame:
         F.col("max_people").cast("int"))
 
 
+def _with_names(pays: DataFrame, t: HotelTables) -> DataFrame:
+    """Payment rows with the payer's name; a guest holding a large share of the
+    payments is joined through a broadcast of its own name row."""
+    return skew_safe_join(pays, guest_people(t).select("customer_id", "name", "surname"),
+                          "customer_id", hot=hot_keys(t.raw("payments"), "customer_id"))
+
+
 PAYMENT_COLUMNS = ["payment_id", "name", "surname", "amount", "currency", "pay_time",
                    "method", "status"]
 
@@ -86,8 +95,7 @@ def completed_card_payments(t: HotelTables, scope: str = "payment") -> DataFrame
     if scope == "customer":
         return completed_card_payers_all_payments(t)
     pays = t.rows("payments").where(_is_completed_card())
-    return pays.join(guest_people(t).select("customer_id", "name", "surname"), "customer_id") \
-        .select(*PAYMENT_COLUMNS).distinct()
+    return _with_names(pays, t).select(*PAYMENT_COLUMNS).distinct()
 
 
 def completed_card_payers_all_payments(t: HotelTables) -> DataFrame:
@@ -95,8 +103,7 @@ def completed_card_payers_all_payments(t: HotelTables) -> DataFrame:
     raw = t.raw("payments")
     payers = raw.where(_is_completed_card()).select("customer_id").distinct()
     pays = t.rows("payments").join(payers, "customer_id", "left_semi")
-    return pays.join(guest_people(t).select("customer_id", "name", "surname"), "customer_id") \
-        .select(*PAYMENT_COLUMNS).distinct()
+    return _with_names(pays, t).select(*PAYMENT_COLUMNS).distinct()
 
 
 def payments_of_currency_users(t: HotelTables, currency: str = "usd") -> DataFrame:
@@ -105,8 +112,8 @@ def payments_of_currency_users(t: HotelTables, currency: str = "usd") -> DataFra
     raw = t.raw("payments")
     users = raw.where(F.col("currency") == currency).select("customer_id").distinct()
     pays = t.rows("payments").join(users, "customer_id", "left_semi")
-    return pays.join(guest_people(t).select("customer_id", "name", "surname"), "customer_id") \
-        .select("payment_id", "name", "surname", "amount", "pay_time").distinct()
+    return _with_names(pays, t).select("payment_id", "name", "surname", "amount", "pay_time") \
+        .distinct()
 
 
 def payments_in_usd(t: HotelTables, rates: dict[str, str] | None = None) -> DataFrame:
