@@ -56,15 +56,16 @@ def sequential_model(folder):
             outcome = "duplicate_stay"
         else:
             outcome = "booked"
-            cost = room["cost"].quantize(Decimal(1), rounding=ROUND_HALF_UP)
-            total = (d - a).days * cost
+            cost = room["cost"]
+            total = None if cost is None else \
+                (d - a).days * cost.quantize(Decimal(1), rounding=ROUND_HALF_UP)
             next_id += 1
             by_room.setdefault(q["room_number"], set()).add((a, d))
         out[q["request_id"]] = (outcome, next_id if outcome == "booked" else None, total)
     return out
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_book_reservations_matches_sequential_model(spark, scale):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     got = {r.request_id: (r.outcome, r.reservation_id, r.total)

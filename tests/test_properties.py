@@ -4,6 +4,7 @@ import os
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from innkeep import jobs
@@ -24,7 +25,9 @@ def _find(parent, x):
     return x
 
 
-def test_identity_clusters_match_union_find(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_identity_clusters_match_union_find(spark, scale):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     persons = pq.read_table(os.path.join(sf001, "persons.parquet")).to_pylist()
     guests = pq.read_table(os.path.join(sf001, "guests.parquet")).to_pylist()
     ids = {p["person_id"] for p in persons}
