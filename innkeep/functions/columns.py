@@ -18,7 +18,7 @@ def whole_units(c: Column | str) -> Column:
 
 
 def empty_as_null(c: Column | str) -> Column:
-    """Empty text is a missing value in the source system."""
+    """Empty text is a missing value in the reception database."""
     c = F.col(c) if isinstance(c, str) else c
     return F.nullif(c, F.lit(""))
 

@@ -1,6 +1,6 @@
 """Amount due, amount paid and balances for every guest at once.
 
-The balance procedure of the source system sums stay totals and service prices over
+The reception's balance procedure sums stay totals and service prices over
 a double left join, so each stay is counted once per service the guest holds and
 each price once per stay.  With ``nR`` stays summing to ``R`` and ``nS`` orders
 summing to ``S`` that is ``R x max(nS, 1) + S x nR``: the formula is applied to

@@ -1,6 +1,6 @@
 """Integrity rules of the declared schema as data-quality scans.
 
-The source system refuses a bad row at the moment it is inserted.  Delivered files
+The reception database refuses a bad row at the moment it is inserted.  Delivered files
 have been checked by nobody, so each rule here scans a whole table and returns the
 keys of the rows that break it, named by table, rule and column.  Every rule is
 driven by the table specs in ``innkeep.sources.schema``.

@@ -83,7 +83,7 @@ def admit_service_orders(orders: DataFrame, guests: DataFrame, svc: DataFrame,
 
 # Generic guarded insert and keyed update ----------------------------------------
 
-# Tables whose key the source system numbers itself when an insert omits it.
+# Tables whose key the reception database numbers itself when an insert omits it.
 IDENTITY_KEYS = {"persons": "person_id", "room_types": "type_id", "payments": "payment_id",
                  "services": "service_id", "reservations": "reservation_id"}
 

@@ -1,7 +1,7 @@
 """Coercing delivered values to the stored types.
 
 Money is stored in whole units (halves away from zero) and empty text is a missing
-value in the source system.  Nothing else is repaired: no trimming, no case folding.
+value in the reception database.  Nothing else is repaired: no trimming, no case folding.
 """
 
 from __future__ import annotations

@@ -301,6 +301,6 @@ SPECS: dict[str, TableSpec] = {
 
 STORED_TABLES = [n for n, s in SPECS.items() if s.stored]
 
-# Reference tables that the data contract fixes at a handful of rows; joins may
-# broadcast them once a row count confirms the bound.
+# Lookup tables (room types, services) are fixed lists of a handful of rows; joins
+# may broadcast them once a row count confirms the bound.
 SMALL_TABLE_ROWS = 10_000
