@@ -1,13 +1,8 @@
--- Per paying guest, payments converted to US dollars at fixed rates.
-WITH payment_sum AS (
-  SELECT customer_id,
-         sum(round(amount, 0)::DECIMAL(18,0) * CASE WHEN currency = 'usd' THEN 1.0
-                                                    WHEN currency = 'eur' THEN 1.2
-                                                    WHEN currency = 'gbp' THEN 1.4
-                                                    ELSE 1.0 END)::DECIMAL(38,1) AS total
-  FROM (SELECT DISTINCT * FROM payments) GROUP BY customer_id)
+-- Per paying guest, payments converted to US dollars through a rate table.
 SELECT g.customer_id, p.name AS customer_name, g.status AS customer_status,
-       ps.total AS total_payment_in_usd
-FROM (SELECT DISTINCT * FROM persons) p
-JOIN (SELECT DISTINCT * FROM guests) g ON p.person_id = g.customer_id
-JOIN payment_sum ps ON g.customer_id = ps.customer_id
+       sum(round(pm.amount, 0)::DECIMAL(18,0) * coalesce(fx.rate, 1.0))::DECIMAL(38,1) AS total_payment_in_usd
+FROM (SELECT DISTINCT * FROM payments) pm
+LEFT JOIN (VALUES ('usd', 1.0), ('eur', 1.2), ('gbp', 1.4)) fx(code, rate) ON fx.code = pm.currency
+JOIN (SELECT DISTINCT * FROM guests) g ON g.customer_id = pm.customer_id
+JOIN (SELECT DISTINCT * FROM persons) p ON p.person_id = g.customer_id
+GROUP BY g.customer_id, p.name, g.status
