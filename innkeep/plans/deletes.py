@@ -36,6 +36,7 @@ def cascade(t: HotelTables, table: str, doomed: DataFrame) -> dict[str, DataFram
     so.  Keys that refuse or set null are not followed (see ``blocked_deletes`` and
     ``set_null_room_types``).
     """
+    ensure_checkpoint_dir(t.spark)
     spec = SPECS[table]
     key = spec.key[0]
     gone_keys: dict[str, DataFrame] = {table: doomed.select(key).where(F.col(key).isNotNull())}

@@ -13,7 +13,7 @@ from innkeep.operators import services
 from innkeep.operators.quality import rule_conditions
 from innkeep.sources.conform import apply_defaults, conform
 from innkeep.sources.schema import PAYMENTS, SERVICE_ORDERS, SPECS
-from innkeep.sources.store import write_once
+from innkeep.sources.store import ensure_checkpoint_dir, write_once
 from innkeep.sources.tables import HotelTables
 
 RULES = "broken_rules"
@@ -63,6 +63,7 @@ def append_payments(batch: DataFrame, guests: DataFrame, stored_root: str,
     """Appends the accepted rows of ``batch`` to the stored payments table at
     ``stored_root`` (one folder per batch) and quarantines the rest; returns the
     rows appended by this batch, read back from storage."""
+    ensure_checkpoint_dir(batch.sparkSession)
     judged = judge_payments(batch, guests, stored).checkpoint()
     accepted = judged.where(F.size(RULES) == 0).drop(RULES)
     write_once(judged.where(F.size(RULES) > 0), f"{quarantine_root}/batch={batch_label}")
@@ -74,6 +75,7 @@ def admit_service_orders(orders: DataFrame, guests: DataFrame, svc: DataFrame,
     """Writes the distinct orders that pass the status rule as the stored
     guest-service table and the refused ones with their outcome; returns the
     stored table."""
+    ensure_checkpoint_dir(orders.sparkSession)
     reqs = services.service_requirements(svc)
     judged = services.judge_orders(orders.distinct(), services.guest_status_summary(guests), reqs) \
         .select(*SERVICE_ORDERS.names, "outcome").checkpoint()
