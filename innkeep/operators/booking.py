@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from innkeep.functions.columns import whole_units
-from innkeep.functions.guards import broadcast_if_small
 from innkeep.functions.ids import dense_ids
 from innkeep.functions.shipping import ship_by_value
 from innkeep.functions.skew import hot_keys, skew_safe_join
@@ -58,7 +57,7 @@ def single_rooms(t: HotelTables) -> DataFrame:
 def found_rooms(t: HotelTables) -> DataFrame:
     """Rooms that the procedure can find: a single row whose type exists.
     Columns: room_number, cost, is_reserved, capacity."""
-    types = broadcast_if_small(t.distinct("room_types").select(
+    types = t.small("room_types", t.distinct("room_types").select(
         F.col("type_id").alias("room_type_id"), "capacity"))
     return single_rooms(t).join(types, "room_type_id").drop("room_type_id")
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from innkeep.functions.guards import broadcast_if_small
 from innkeep.sources.tables import HotelTables
 
 
@@ -23,8 +22,8 @@ def guest_people(t: HotelTables) -> DataFrame:
 def services_small(t: HotelTables) -> DataFrame:
     """Distinct services rows (money in whole units), broadcast once its size is
     confirmed small."""
-    return broadcast_if_small(t.rows("services"))
+    return t.small("services", t.rows("services"))
 
 
 def room_types_small(t: HotelTables) -> DataFrame:
-    return broadcast_if_small(t.distinct("room_types"))
+    return t.small("room_types", t.distinct("room_types"))

@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innkeep.functions.guards import broadcast_if_small
 from innkeep.functions.stays import linked_stays
 from innkeep.sources.tables import HotelTables
 
@@ -63,7 +62,7 @@ def room_nights_by_type_month(t: HotelTables) -> DataFrame:
     per_room_month = stay_nights(linked_stays(t)).select("room", "night").distinct() \
         .groupBy("room", F.trunc("night", "month").alias("month")) \
         .agg(F.count(F.lit(1)).alias("n"))
-    types = broadcast_if_small(t.distinct("room_types").select(
+    types = t.small("room_types", t.distinct("room_types").select(
         F.col("type_id").alias("room_type_id")))
     room_type = t.distinct("rooms", "room_number", "room_type_id").join(types, "room_type_id") \
         .select(F.col("room_number").alias("room"), F.col("room_type_id").alias("type_id"))

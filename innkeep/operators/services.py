@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.functions.columns import empty_as_null
-from innkeep.functions.guards import broadcast_if_small
 from innkeep.sources.tables import HotelTables
 
 ACCEPTED = "accepted"
@@ -67,7 +66,7 @@ def judge_orders(orders: DataFrame, guest_summary: DataFrame, requirements: Data
 def service_order_eligibility(t: HotelTables) -> DataFrame:
     """Outcome of the status rule for every distinct (service_id, customer_id)."""
     orders = t.distinct("service_orders")
-    reqs = broadcast_if_small(service_requirements(t.distinct("services")))
+    reqs = t.small("services", service_requirements(t.distinct("services")))
     return judge_orders(orders, guest_status_summary(t.distinct("guests")), reqs) \
         .select("service_id", "customer_id", "outcome")
 
@@ -82,7 +81,7 @@ def service_popularity(t: HotelTables) -> DataFrame:
     counts = pairs.groupBy("service_id").agg(
         F.count(F.lit(1)).alias("holders"),
         F.count(F.when(F.col("outcome") == ACCEPTED, 1)).alias("eligible_holders"))
-    svc = broadcast_if_small(t.distinct("services", "service_id", "name"))
+    svc = t.small("services", t.distinct("services", "service_id", "name"))
     return svc.join(counts, "service_id", "left").select(
         "service_id", F.col("name").alias("service_name"),
         F.coalesce("holders", F.lit(0)).cast("long").alias("holders"),

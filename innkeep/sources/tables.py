@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.functions.columns import whole_units
-from innkeep.sources.schema import SPECS, TableSpec
+from innkeep.sources.schema import SMALL_TABLE_ROWS, SPECS, TableSpec
 
 
 def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
@@ -37,6 +37,7 @@ class HotelTables:
         self.spark = spark
         self.folder = folder
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._small: dict[str, bool] = {}
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> HotelTables:
@@ -81,6 +82,18 @@ class HotelTables:
         distinct row) with money in whole units, text as stored."""
         return round_money(self.keyed(name, *cols), SPECS[name])
 
+    def is_small(self, name: str) -> bool:
+        """Whether the delivered table has at most ``SMALL_TABLE_ROWS`` rows, counted
+        once per bundle and never past that bound."""
+        if name not in self._small:
+            self._small[name] = self.raw(name).limit(SMALL_TABLE_ROWS + 1).count() <= SMALL_TABLE_ROWS
+        return self._small[name]
+
+    def small(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` (derived from table ``name``) marked for broadcast when the table is
+        confirmed small; otherwise left to the planner."""
+        return F.broadcast(df) if self.is_small(name) else df
+
     def ids(self, name: str, column: str) -> DataFrame:
         """Distinct non-null values of one column, named as the column."""
         return self.raw(name).select(column).where(F.col(column).isNotNull()).distinct()
\ No newline at end of file

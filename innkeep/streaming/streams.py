@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innkeep.functions.guards import broadcast_if_small
 from innkeep.operators import booking, rooms, services
 from innkeep.plans.inserts import RULES, judge_payments
 from innkeep.sources.conform import conform
@@ -51,7 +50,7 @@ def run_service_orders(spark: SparkSession, orders: DataFrame, t: HotelTables, o
     services; appends every outcome and the accepted orders.  Stateless, so a
     repeated arrival yields a repeated row."""
     guests = services.guest_status_summary(t.distinct("guests"))
-    reqs = broadcast_if_small(services.service_requirements(t.distinct("services")))
+    reqs = t.small("services", services.service_requirements(t.distinct("services")))
     judged = services.judge_orders(orders, guests, reqs).select("service_id", "customer_id", "outcome")
 
     def sink(df: DataFrame, batch_id: int) -> None:
