@@ -25,10 +25,13 @@ from innkeep.sources.tables import HotelTables
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame over the ``<name>.parquet`` files arriving in ``folder``."""
+                 max_files_per_trigger: int | None = None,
+                 pattern: str | None = None) -> DataFrame:
+    """A streaming DataFrame over the files of table ``name`` arriving in ``folder``:
+    by default those named ``<name>.parquet``; pass ``pattern='*.parquet'`` for a
+    landing folder that holds only that table's files."""
     reader = spark.readStream.schema(SPECS[name].raw_schema) \
-        .option("pathGlobFilter", f"{name}.parquet")
+        .option("pathGlobFilter", pattern or f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
