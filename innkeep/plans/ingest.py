@@ -72,7 +72,8 @@ def ingest(spark: SparkSession, tables_dir: str, out_dir: str, parallel: int = 4
     ``out_dir``/quarantine; returns one row of counts per table.
 
     Tables whose parents are all loaded are processed concurrently, as separate
-    Spark jobs submitted from a small thread pool.
+    Spark jobs submitted from a small thread pool.  Loaded and rejected rows are
+    counted from the persisted judgement, not from the written files.
     """
     t = HotelTables(spark, tables_dir)
     loaded: dict[str, DataFrame] = {}
@@ -83,17 +84,16 @@ def ingest(spark: SparkSession, tables_dir: str, out_dir: str, parallel: int = 4
         raw = t.raw(name)
         judged = judge_table(name, raw, loaded).persist(StorageLevel.MEMORY_AND_DISK)
         table_path = f"{out_dir}/tables/{name}"
-        quarantine_path = f"{out_dir}/quarantine/{name}"
         judged.where(F.size(RULES) == 0).select(
             *[F.col(f.name).cast(f.dataType) for f in spec.stored_schema.fields]) \
             .write.mode("errorifexists").parquet(table_path)
-        judged.where(F.size(RULES) > 0).write.mode("errorifexists").parquet(quarantine_path)
+        judged.where(F.size(RULES) > 0).write.mode("errorifexists") \
+            .parquet(f"{out_dir}/quarantine/{name}")
+        c = judged.agg(F.count(F.lit(1)).alias("d"),
+                       F.count(F.when(F.size(RULES) == 0, 1)).alias("ok")).first()
         judged.unpersist()
-        stored = spark.read.schema(spec.stored_schema).parquet(table_path)
-        ok = stored.count()
-        bad = spark.read.parquet(quarantine_path).count()
-        counts[name] = (name, raw.count(), ok + bad, ok, bad)
-        loaded[name] = stored
+        counts[name] = (name, raw.count(), c["d"], c["ok"], c["d"] - c["ok"])
+        loaded[name] = spark.read.schema(spec.stored_schema).parquet(table_path)
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         for level in load_levels():
