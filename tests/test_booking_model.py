@@ -5,7 +5,9 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from innkeep.functions.skew import HOT_KEY_ROWS_CONF, hot_keys
 from innkeep.operators import booking
 from innkeep.plans.bookings import run_bookings
 from innkeep.sources.store import new_run_folder
@@ -116,3 +118,28 @@ def test_booking_run_is_idempotent(spark, sf0001):
     flagged = spark.read.parquet(f"{out}/rooms")
     booked_rooms = {r.room_id for r in spark.read.parquet(f"{out}/reservation_rooms_appended").collect()}
     assert all(r.is_reserved == 1 for r in flagged.collect() if r.room_number in booked_rooms)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_busy_rooms_decided_in_rounds_match_sequential_model(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    spark.conf.set(HOT_KEY_ROWS_CONF, "20")
+    try:
+        t = HotelTables(spark, folder)
+        assert hot_keys(t.raw("booking_requests"), "room_number")
+        got = {r.request_id: (r.outcome, r.reservation_id, r.total)
+               for r in booking.book_reservations(t).collect()}
+    finally:
+        spark.conf.unset(HOT_KEY_ROWS_CONF)
+    assert got == sequential_model(folder)
+
+
+def test_rounds_and_fold_agree_for_any_number_of_rounds(spark, sf0001):
+    judged = booking._judged(HotelTables(spark, sf0001))
+    epoch = F.lit("1970-01-01").cast("date")
+    cands = judged.where(F.col("room_step").isNull()).select(
+        "request_id", "room_number", F.datediff("arrival", epoch).alias("a"),
+        F.datediff("departure", epoch).alias("d"), "stored_conflict", "invalid", "duplicate")
+    expected = sorted(map(tuple, booking._fold(cands).collect()))
+    for rounds in (0, 1, 20):
+        assert sorted(map(tuple, booking._round_outcomes(cands, rounds).collect())) == expected
