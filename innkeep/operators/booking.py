@@ -102,7 +102,7 @@ def booking_conflicts_interval(t: HotelTables) -> DataFrame:
 
 
 def _judged(t: HotelTables, overlap: str = "endpoints", book_unflagged: bool = False,
-            stored_stays: DataFrame | None = None) -> DataFrame:
+            stored_stays: DataFrame | None = None, hot: list | None = None) -> DataFrame:
     """Every request with the facts each step needs and its stand-alone outcome.
 
     Columns: request_id, customer_id, arrival, departure, people_amount, room_number,
@@ -119,7 +119,8 @@ def _judged(t: HotelTables, overlap: str = "endpoints", book_unflagged: bool = F
     stored = stored_stays.select("customer_id", "arrival", "departure") \
         .where(F.col("customer_id").isNotNull() & F.col("arrival").isNotNull()
                & F.col("departure").isNotNull()).distinct().withColumn("duplicate", F.lit(True))
-    hot = hot_keys(t.raw("booking_requests"), "room_number")
+    if hot is None:
+        hot = hot_keys(t.raw("booking_requests"), "room_number")
     df = skew_safe_join(req, rooms, "room_number", "left", hot=hot) \
         .join(conflicts, "request_id", "left") \
         .join(guests, "customer_id", "left") \
@@ -315,8 +316,9 @@ def decide_in_order(t: HotelTables, overlap: str = "endpoints",
                     stored_stays: DataFrame | None = None) -> DataFrame:
     """Every request's outcome with requests taken in request_id order, plus the
     facts needed to store a booking.  No ids are assigned yet."""
-    judged = _judged(t, overlap, book_unflagged, stored_stays)
-    outcomes = sequential_outcomes(judged, hot_keys(t.raw("booking_requests"), "room_number"))
+    hot = hot_keys(t.raw("booking_requests"), "room_number")
+    judged = _judged(t, overlap, book_unflagged, stored_stays, hot)
+    outcomes = sequential_outcomes(judged, hot)
     facts = judged.select("request_id", "customer_id", "arrival", "departure",
                           "people_amount", "room_number", "cost")
     return facts.join(outcomes, "request_id").withColumn("total", _price()).drop("cost")
