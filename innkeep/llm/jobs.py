@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innkeep.llm import convnet, line_rules, mixing, private_data, secrets, tokens
+from innkeep.llm import convnet, jaccard_join, line_rules, mixing, private_data, secrets, tokens
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -24,6 +24,11 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mix_report(_table(spark, tables_dir, "documents"))
 
 
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by similar sets of five-word shingles."""
+    return jaccard_join.similar_groups(_table(spark, tables_dir, "documents"))
+
+
 def private_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document."""
     return private_data.private_data_report(_table(spark, tables_dir, "documents"))
