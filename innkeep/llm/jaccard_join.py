@@ -3,19 +3,20 @@
 Two documents link when their sets' intersection is at least ``SHARE`` percent of the union.
 No pair that links is missed, and no list of all pairs is ever written:
 
-1. Every document boils down to its set's size, hash and a bit sketch.  Documents with equal
-   sets are one from here on.
+1. Every document boils down to its set's size and hash.  Documents with equal sets are one
+   from here on.
 2. Shingles are divided into rare and frequent ones by counts over the whole corpus, kept in
    a table of fixed size.  Counts can only come out too high, so rare ones are truly rare.
 3. Sets are put in one order, rare shingles first.  Two sets that link share a shingle in a
-   prefix of about a quarter of either.  Rare shingles of the prefix are indexed singly.
+   prefix of about a quarter of either; a longer prefix makes them share as many more.  Rare
+   shingles of the prefix are indexed singly.
 4. A set with too few rare shingles to fill its prefix extends it to about half of its
    frequent ones, and indexes combinations of two neighbours in that order.  Sets that link
    without a common rare shingle differ in so few that some pair of neighbours survives in
    both prefixes.
 5. Documents found under one key are candidates.  Those under a rare key, few by definition,
-   are paired and tested by size and sketch, which rule out pairs but never a true link.
-   Those under a combination are strung to its first document.
+   are paired and kept if their sizes and the number of keys they share allow a link.  Those
+   under a combination are strung to its first document.
 6. Candidates that hang together form a group, and each group is verified exactly: it is cut
    into blocks, every two blocks meet in one task, and only links that join parts not yet
    joined are returned.  A huge group is many tasks, each of bounded size.
@@ -48,24 +49,24 @@ WORDS, SHARE = 5, 75
 COUNTERS, PARTS = 1 << 22, 16
 #: Documents that a shingle may have beyond what other shingles add to its counter.
 RARE = 32
+#: Percent of a set by which its prefix is extended.
+EXTENDED = 5
 SKETCH_BITS = 1024
 #: Index entries sent at once by a task, and shingles in one block of a group.
 ENTRIES, BLOCK = 1 << 20, 1 << 20
 
+#: ``size`` is negative for a set with too few rare shingles to fill its prefix.
 ENTRY = np.dtype([("key", "<u8"), ("set", "<i8"), ("size", "<i4")])
 
 
 def describe(docs: DataFrame, words: int = WORDS) -> DataFrame:
-    """doc_id, size of the set, its hash, and its sketch as an array of 64-bit numbers."""
+    """doc_id, size of the set, and its hash."""
     def work(part: pa.RecordBatch) -> list[pa.Array]:
         tokens, bounds = shingle_sets(part.column("text"), words)
-        bits = parities(tokens, bounds, SKETCH_BITS).view(np.int64).ravel()
-        at = np.arange(len(part) + 1, dtype=np.int32) * (SKETCH_BITS // 64)
-        return [part.column("doc_id"), pa.array(np.diff(bounds)), pa.array(set_hash(tokens, bounds).view(np.int64)),
-                pa.ListArray.from_arrays(at, bits)]
+        return [part.column("doc_id"), pa.array(np.diff(bounds)), pa.array(set_hash(tokens, bounds).view(np.int64))]
 
     return map_slices(docs.select("doc_id", "text"), lambda: work, "text", [
-        f"doc_id {dict(docs.dtypes)['doc_id']}", "n_shingles bigint", "set bigint", "sketch array<bigint>"])
+        f"doc_id {dict(docs.dtypes)['doc_id']}", "n_shingles bigint", "set bigint"])
 
 
 def counter(tokens: np.ndarray) -> np.ndarray:
@@ -103,103 +104,111 @@ def frequent_counters(docs: DataFrame, words: int = WORDS) -> np.ndarray:
     return frequent.ravel()
 
 
-def index_keys(tokens: np.ndarray, frequent: np.ndarray, share: int = SHARE) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of one sorted set: single rare shingles, and combinations of frequent ones."""
+def index_keys(tokens: np.ndarray, frequent: np.ndarray, share: int = SHARE) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Keys of one sorted set: single rare shingles, combinations of frequent ones, and whether
+    rare shingles fill the prefix."""
     n = len(tokens)
-    prefix = n - -(-share * n // 100) + 1
+    prefix = n - -(-share * n // 100) + 1 + EXTENDED * n // 100
     rare, common = tokens[~frequent], tokens[frequent]
     if len(rare) >= prefix or n < 2:
-        return rare[:prefix] if n > 1 else tokens[:0], tokens[:0]
+        return rare[:prefix] if n > 1 else tokens[:0], tokens[:0], True
     # Sets with union u that share i members keep 2i - u - 1 pairs of neighbours or more.
     kept = max(1, -(-(2 * share - 100) * n // 100) - 1)
     pairs = mixed(common[:-1] ^ mixed(common[1:] + np.uint64(1)))
-    return rare, pairs[:max(0, len(common) - kept)]
+    return rare, pairs[:max(0, len(common) - kept)], False
 
 
-def index_entries(docs: DataFrame, frequent: np.ndarray, buckets: int, words: int, share: int) -> DataFrame:
-    """Index entries packed by bucket (-1: combinations)."""
+def rare_entries(docs: DataFrame, frequent: np.ndarray, buckets: int, words: int, share: int) -> DataFrame:
+    """Index entries of single shingles, packed by bucket."""
     packed = np.packbits(frequent)
 
-    def flush(held: list[np.ndarray], combined: bool) -> Iterator[pa.RecordBatch]:
+    def flush(held: list[np.ndarray]) -> pa.RecordBatch:
         entries = np.concatenate(held)
-        bucket = np.full(len(entries), -1) if combined else (entries["key"] % np.uint64(buckets)).astype(np.int64)
+        bucket = (entries["key"] % np.uint64(buckets)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
         which, at = np.unique(bucket[order], return_index=True)
-        yield pa.RecordBatch.from_arrays([
-            pa.array(which.astype(np.int32)),
-            pa.array([p.tobytes() for p in np.split(entries[order], at[1:])], pa.binary())], ["bucket", "entries"])
+        return pa.RecordBatch.from_arrays([
+            pa.array(which), pa.array([p.tobytes() for p in np.split(entries[order], at[1:])], pa.binary())],
+            ["bucket", "entries"])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flags = np.unpackbits(packed).astype(bool)
-        held: tuple[list, list] = [], []
+        flags, held = np.unpackbits(packed).astype(bool), []
         for batch in batches:
             for part in slices(batch, "text"):
                 tokens, bounds = shingle_sets(part.column("text"), words)
                 often, names = flags[counter(tokens)], set_hash(tokens, bounds).view(np.int64)
                 for name, a, b in zip(names, bounds[:-1], bounds[1:]):
-                    for keys, kind in zip(index_keys(tokens[a:b], often[a:b], share), held):
-                        if len(keys):
-                            rows = np.empty(len(keys), ENTRY)
-                            rows["key"], rows["set"], rows["size"] = keys, name, b - a
-                            kind.append(rows)
-                for combined, kind in enumerate(held):
-                    if sum(map(len, kind)) >= (ENTRIES >> 4 * combined):
-                        yield from flush(kind, bool(combined))
-                        kind.clear()
-        for combined, kind in enumerate(held):
-            if kind:
-                yield from flush(kind, bool(combined))
+                    keys, _, full = index_keys(tokens[a:b], often[a:b], share)
+                    rows = np.empty(len(keys), ENTRY)
+                    rows["key"], rows["set"], rows["size"] = keys, name, (b - a) * (1 if full else -1)
+                    held.append(rows)
+                if sum(map(len, held)) >= ENTRIES:
+                    yield flush(held)
+                    held = []
+        if sum(map(len, held)):
+            yield flush(held)
 
     return docs.select("text").mapInArrow(index, "bucket int, entries binary")
 
 
-def pairs_of(entries: np.ndarray, share: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs of sets under one key whose sizes allow a link."""
-    entries = np.unique(entries)  # by key, then set: copies fall together
-    starts = np.flatnonzero(np.append(True, entries["key"][1:] != entries["key"][:-1]))
-    most = np.repeat(np.diff(np.append(starts, len(entries))), np.diff(np.append(starts, len(entries))))
-    entries = entries[most > 1]
-    found = [np.zeros((0, 2), np.int64)]
-    step = 1
+def combined_entries(docs: DataFrame, frequent: np.ndarray, words: int, share: int) -> DataFrame:
+    """Index entries (key, node) of combinations."""
+    packed = np.packbits(frequent)
+
+    def combiner():
+        flags = np.unpackbits(packed).astype(bool)
+
+        def work(part: pa.RecordBatch) -> list[pa.Array]:
+            tokens, bounds = shingle_sets(part.column("text"), words)
+            often, names = flags[counter(tokens)], set_hash(tokens, bounds).view(np.int64)
+            keys = [index_keys(tokens[a:b], often[a:b], share)[1] for a, b in zip(bounds[:-1], bounds[1:])]
+            return [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(names, [len(k) for k in keys]))]
+        return work
+
+    return map_slices(docs.select("text"), combiner, "text", ["key bigint", "node bigint"])
+
+
+def pairs_of(entries: np.ndarray, share: int) -> tuple[np.ndarray, ...]:
+    """Pairs of sets under common keys whose sizes allow a link: either set, the number of keys,
+    and the number that sets which link have in common at least."""
+    entries = entries[np.lexsort((entries["set"], entries["key"]))]
+    same = entries["key"][1:] == entries["key"][:-1]
+    copy = np.append(False, same & (entries["set"][1:] == entries["set"][:-1]))
+    entries = entries[~copy]
+    same = entries["key"][1:] == entries["key"][:-1]
+    entries = entries[np.append(same, False) | np.append(False, same)]
+    size = np.abs(entries["size"]).astype(np.int64)
+    least = np.where(entries["size"] > 0, size * EXTENDED // 100, 0) + 1
+    found, step = [np.zeros((0, 3), np.int64)], 1
     while step < len(entries):  # every entry with the one that stands ``step`` places on
-        a, b = entries[:-step], entries[step:]
-        near = a["key"] == b["key"]
-        if not near.any():
+        near = np.flatnonzero(entries["key"][step:] == entries["key"][:-step])
+        if not len(near):
             break
-        small, large = np.minimum(a["size"], b["size"]), np.maximum(a["size"], b["size"])
-        fits = near & (100 * small.astype(np.int64) >= share * large.astype(np.int64))
-        found.append(np.unique(np.stack([a["set"][fits], b["set"][fits]], 1), axis=0))
+        a, b = near, near + step
+        fits = 100 * np.minimum(size[a], size[b]) >= share * np.maximum(size[a], size[b])
+        a, b = a[fits], b[fits]
+        found.append(np.stack([entries["set"][a], entries["set"][b], np.minimum(least[a], least[b])], 1))
         step += 1
-    pairs = np.unique(np.concatenate(found), axis=0)
-    return pairs[:, 0], pairs[:, 1]
+    pairs = np.concatenate(found)
+    pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
+    first = np.flatnonzero(np.append(True, (pairs[1:, :2] != pairs[:-1, :2]).any(1))[:len(pairs)])
+    return *pairs[first].T, np.diff(np.append(first, len(pairs)))
 
 
-def candidates(docs: DataFrame, described: DataFrame, words: int, share: int) -> DataFrame:
+def candidates(docs: DataFrame, words: int, share: int) -> DataFrame:
     """Pairs (node, hub) of sets that might link, directly or through others."""
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    entries = stored(index_entries(docs, frequent_counters(docs, words), buckets, words, share))
+    frequent = frequent_counters(docs, words)
 
     def pair(table: pa.Table) -> pa.Table:
         packed = b"".join(e.as_py() for e in table.column("entries"))
-        a, b = pairs_of(np.frombuffer(packed, ENTRY), share)
-        return pa.table({"node": a, "hub": b})
-
-    rare = entries.where("bucket >= 0").groupBy("bucket").applyInArrow(pair, "node bigint, hub bigint").distinct()
-    sketches = described.groupBy("set").agg(F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
-    sides = [sketches.select(F.col("set").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"s_{c}"))
-             for c in ("node", "hub")]
-    differ = F.aggregate(F.zip_with("s_node", "s_hub", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, x: n + x)
-    # Sets of m and n members that link differ in at most (100 - share) / (100 + share) of m + n.
-    rare = rare.join(sides[0], "node").join(sides[1], "hub") \
-        .where(differ * (100 + share) <= (100 - share) * (F.col("n_node") + F.col("n_hub"))).select("node", "hub")
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed in batch.column(0):
-                rows = np.frombuffer(packed.as_py(), ENTRY)
-                yield pa.RecordBatch.from_arrays([pa.array(rows["key"].view(np.int64)), pa.array(rows["set"])], ["key", "node"])
+        return pa.table(dict(zip(("node", "hub", "least", "keys"), pairs_of(np.frombuffer(packed, ENTRY), share))))
 
-    combined = entries.where("bucket < 0").select("entries").mapInArrow(unpack, "key bigint, node bigint")
+    rare = rare_entries(docs, frequent, buckets, words, share).groupBy("bucket") \
+        .applyInArrow(pair, "node bigint, hub bigint, least bigint, keys bigint") \
+        .groupBy("node", "hub").agg(F.sum("keys").alias("keys"), F.min("least").alias("least")) \
+        .where("keys >= least").select("node", "hub")
+    combined = stored(combined_entries(docs, frequent, words, share).distinct())
     hubs = combined.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
     strung = combined.join(hubs.select("key", "hub"), "key").where("node > hub").select("node", "hub").distinct()
     return rare.unionByName(strung)
@@ -274,7 +283,7 @@ def similar_groups(docs: DataFrame, words: int = WORDS, share: int = SHARE) -> D
     """doc_id, n_shingles and component_id, the smallest doc_id reachable by links."""
     described = stored(describe(docs, words))
     filled = described.where("n_shingles > 0")
-    links = stored(verified_links(docs, filled, candidates(docs, filled, words, share), words, share))
+    links = stored(verified_links(docs, filled, candidates(docs, words, share), words, share))
     nodes = links.select("node").union(links.select("hub")).distinct()
     parts = connected_components(nodes, links).select(F.col("node").alias("set"), "label")
     firsts = filled.groupBy("set").agg(F.min("doc_id").alias("first")).join(parts, "set", "left")
