@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innkeep.llm import convnet, jaccard_join, line_rules, mixing, private_data, secrets, tokens
+from innkeep.llm import convnet, jaccard_join, line_rules, mixing, passages, private_data, secrets, tokens
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -52,3 +52,8 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document."""
     return secrets.secret_report(_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document loses when passages that stand elsewhere too are removed."""
+    return passages.repeat_report(_table(spark, tables_dir, "documents"))
