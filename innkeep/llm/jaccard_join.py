@@ -48,7 +48,7 @@ WORDS, SHARE = 5, 75
 #: Counters for shingle frequencies, and parts in which they are added up.
 COUNTERS, PARTS = 1 << 22, 16
 #: Documents that a shingle may have beyond what other shingles add to its counter.
-RARE = 32
+RARE = 4
 #: Percent of a set by which its prefix is extended.
 EXTENDED = 5
 SKETCH_BITS = 1024
@@ -93,7 +93,7 @@ def frequent_counters(docs: DataFrame, words: int = WORDS) -> np.ndarray:
         for batch in batches:
             for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
                 sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_buffer(), np.uint8).astype(np.uint32)
-        flags = [np.packbits(s > s.mean() + RARE + 6 * np.sqrt(s.mean())).tobytes() for s in sums.values()]
+        flags = [np.packbits(s > s.mean() + RARE + 3 * np.sqrt(s.mean())).tobytes() for s in sums.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(flags, pa.binary())], ["part", "flags"])
 
     parts = docs.select("text").mapInArrow(count, "part int, counts binary").repartition(PARTS, "part") \
