@@ -16,7 +16,7 @@ from innkeep.operators import approx, billing, booking, identity, quality, repor
 from innkeep.plans import bookings, deletes, ingest, inserts, layout, snapshot
 from innkeep.sources.conform import conform
 from innkeep.sources.schema import PAYMENTS
-from innkeep.sources.store import ensure_checkpoint_dir, new_run_folder, run_label, warehouse_root
+from innkeep.sources.store import ensure_checkpoint_dir, new_run_folder, run_name, warehouse_root
 from innkeep.sources.tables import HotelTables
 from innkeep.streaming import streams
 
@@ -311,7 +311,7 @@ def append_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     run = new_run_folder(spark, "append_payments")
     return inserts.append_payments(t.raw("payments"), t.raw("guests"), f"{run}/payments",
-                                   f"{run}/payments_rejected", run_label())
+                                   f"{run}/payments_rejected", run_name(spark))
 
 
 def accept_service_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

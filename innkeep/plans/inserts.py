@@ -134,7 +134,10 @@ def insert_rows(t: HotelTables, table: str, batch: DataFrame, order_by: str | No
 
 def update_rows(df: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
     """Keyed update: rows of ``df`` matching a row of ``changes`` on ``key`` take the
-    other columns present in ``changes`` (nulls included); all else is unchanged."""
+    other columns present in ``changes`` (nulls included); all else is unchanged.
+    Changes that name a key twice are refused, as either could win."""
+    if changes.groupBy(*key).count().where("count > 1").limit(1).count():
+        raise ValueError(f"changes hold a value of {', '.join(key)} more than once")
     cols = [c for c in changes.columns if c not in key]
     renamed = changes.select(*key, *[F.col(c).alias(f"_new_{c}") for c in cols]) \
         .withColumn("_matched", F.lit(True))

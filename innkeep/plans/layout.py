@@ -9,7 +9,9 @@ into one folder per arrival year, which a year filter prunes before any file ope
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.sources.schema import PERSONS, RESERVATIONS
@@ -21,7 +23,8 @@ def write_clustered(df: DataFrame, path: str, by: str, partition_by: str | None
     """Writes ``df`` range-partitioned and sorted by ``by`` (optionally split into
     folders by ``partition_by``)."""
     n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid = df.repartitionByRange(n, F.col(by).asc_nulls_last()).sortWithinPartitions(by)
+    laid = df.repartitionByRange(n, F.col(by).asc_nulls_last()).sortWithinPartitions(
+        *([partition_by] if partition_by else []), by)  # the writer keeps this order in every folder
     writer = laid.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -36,6 +39,14 @@ def cluster_reservations_by_arrival(t: HotelTables, path: str) -> DataFrame:
     return t.spark.read.parquet(path).select(*RESERVATIONS.names)
 
 
+def stays_arriving(spark: SparkSession, path: str, first: date, last: date) -> DataFrame:
+    """Stays of the layout at ``path`` that arrive from ``first`` to ``last``; opens only the
+    folders of those years."""
+    return spark.read.parquet(path).where(
+        F.col("arrival_year").between(first.year, last.year) & F.col("arrival").between(first, last)) \
+        .select(*RESERVATIONS.names)
+
+
 def cluster_persons_by_phone(t: HotelTables, path: str) -> DataFrame:
     """Distinct persons laid out by contact number."""
     write_clustered(t.distinct("persons"), path, "contact_number")

@@ -10,6 +10,10 @@ Roots come from the session: ``spark.innkeep.warehouse`` if set, otherwise the S
 warehouse directory.  Lineage is cut with ``DataFrame.checkpoint`` into the folder
 the cluster names in ``spark.checkpoint.dir``; only when that is unset is a folder
 under the warehouse used.
+
+A job that may have to go on after a stop is given a name in ``spark.innkeep.run``.  Runs of
+one name share their folders: what was written completely is kept, what was cut off is
+written again beside it and never read.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "spark.innkeep.warehouse"
+RUN_CONF = "spark.innkeep.run"
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -45,9 +50,14 @@ def run_label() -> str:
     return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time_ns() % 1_000_000_000:09d}-{uuid.uuid4().hex[:8]}"
 
 
+def run_name(spark: SparkSession) -> str:
+    """The run's name from the session, or a label of its own."""
+    return spark.conf.get(RUN_CONF, None) or run_label()
+
+
 def new_run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh output folder for one run of a job."""
-    return f"{warehouse_root(spark)}/{job}/run={run_label()}"
+    """The output folder of a job's run: a fresh one unless the session names the run."""
+    return f"{warehouse_root(spark)}/{job}/run={run_name(spark)}"
 
 
 def write_version(df: DataFrame, table_root: str, label: str | None = None,
@@ -88,15 +98,26 @@ def read_latest(spark: SparkSession, table_root: str, schema=None) -> DataFrame
     return reader.parquet(path)
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """True when a write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    return bool(_fs_glob(spark, f"{path.rstrip('/')}/_SUCCESS"))
+def committed(spark: SparkSession, path: str) -> str | None:
+    """Where a complete write to ``path`` is: there, or beside it if a first try was cut off."""
+    path = path.rstrip("/")
+    markers = _fs_glob(spark, f"{path}/_SUCCESS") or _fs_glob(spark, f"{path}~*/_SUCCESS")
+    return min(markers).rsplit("/", 1)[0] if markers else None
 
 
 def write_once(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` unless an earlier run already committed it there;
-    either way continue from the stored copy.  Makes a rerun after a stop idempotent."""
+    either way continue from the stored copy.  Makes a rerun after a stop idempotent.
+    Files left by a write that was cut off stay where they are; the new ones go beside them."""
     spark = df.sparkSession
-    if not committed(spark, path):
-        df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    done = committed(spark, path)
+    if done is None:
+        done = path.rstrip("/") + (f"~{run_label()}" if _fs_glob(spark, path) else "")
+        df.write.mode("errorifexists").parquet(done)
+    return spark.read.schema(df.schema).parquet(done)
+
+
+def read_batches(spark: SparkSession, root: str, within: str = "") -> DataFrame | None:
+    """All complete batches under ``root`` (of each, the folder ``within``), None if there are none."""
+    markers = _fs_glob(spark, f"{root.rstrip('/')}/*/{within + '*/' if within else ''}_SUCCESS")
+    return spark.read.parquet(*[m.rsplit("/", 1)[0] for m in markers]) if markers else None

@@ -20,21 +20,29 @@ from innkeep.operators import booking, rooms, services
 from innkeep.plans.inserts import RULES, judge_payments
 from innkeep.sources.conform import conform
 from innkeep.sources.schema import PAYMENTS, SPECS
-from innkeep.sources.store import read_latest, write_once, write_version
+from innkeep.sources.store import read_batches, read_latest, write_once, write_version
 from innkeep.sources.tables import HotelTables
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None,
                  pattern: str | None = None) -> DataFrame:
-    """A streaming DataFrame over the files of table ``name`` arriving in ``folder``:
-    by default those named ``<name>.parquet``; pass ``pattern='*.parquet'`` for a
+    """A streaming DataFrame over table ``name``, stored as ``<folder>/<name>.parquet``: one
+    file, or a folder to which part files are added.  Pass ``pattern='*.parquet'`` for a
     landing folder that holds only that table's files."""
-    reader = spark.readStream.schema(SPECS[name].raw_schema) \
-        .option("pathGlobFilter", pattern or f"{name}.parquet")
+    reader = spark.readStream.schema(SPECS[name].raw_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if pattern:
+        return reader.option("pathGlobFilter", pattern).parquet(folder)
+    # As a pattern, braces and all, the path may be a file as well as a folder.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name}}}.parquet")
+
+
+def _results(spark: SparkSession, root: str, schema: str, within: str = "") -> DataFrame:
+    """Everything that a stream's batches have written; no rows before the first."""
+    found = read_batches(spark, root, within)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -61,7 +69,8 @@ def run_service_orders(spark: SparkSession, orders: DataFrame, t: HotelTables, o
         write_once(services.accepted_orders(stored), _batch_path(f"{out_dir}/service_orders", batch_id))
 
     _run(judged.writeStream.foreachBatch(sink), f"{out_dir}/_checkpoint")
-    return spark.read.parquet(f"{out_dir}/outcomes").select("service_id", "customer_id", "outcome")
+    return _results(spark, f"{out_dir}/outcomes", "service_id long, customer_id long, outcome string") \
+        .select("service_id", "customer_id", "outcome")
 
 
 # Room flags ----------------------------------------------------------------------
@@ -105,7 +114,9 @@ def run_payments_ingest(spark: SparkSession, payments: DataFrame, guests: DataFr
         write_once(judged.where(F.size(RULES) > 0), _batch_path(f"{out_dir}/quarantine", batch_id))
 
     _run(fresh.writeStream.foreachBatch(sink), f"{out_dir}/_checkpoint")
-    return spark.read.parquet(f"{out_dir}/payments").select(*PAYMENTS.names)
+    stored = read_batches(spark, f"{out_dir}/payments")
+    return (conform(spark.createDataFrame([], PAYMENTS.raw_schema), PAYMENTS) if stored is None else stored) \
+        .select(*PAYMENTS.names)
 
 
 def run_customer_paid(spark: SparkSession, payments: DataFrame, out_dir: str) -> DataFrame:
@@ -128,7 +139,7 @@ def run_customer_paid(spark: SparkSession, payments: DataFrame, out_dir: str) ->
 
 def current_totals(spark: SparkSession, updates_root: str) -> DataFrame:
     """customer_id, paid as of the latest batch that changed each customer."""
-    ups = spark.read.parquet(updates_root)
+    ups = _results(spark, updates_root, "customer_id long, paid decimal(38,0), at_batch int")
     latest = ups.groupBy("customer_id").agg(F.max_by("paid", "at_batch").alias("paid"))
     return latest.select("customer_id",
                          F.coalesce(F.col("paid"), F.lit(0)).cast("decimal(38,0)").alias("paid"))
@@ -136,20 +147,24 @@ def current_totals(spark: SparkSession, updates_root: str) -> DataFrame:
 
 def run_payment_totals_windowed(spark: SparkSession, payments: DataFrame, out_dir: str,
                                 lateness: str = "2 days") -> DataFrame:
-    """Daily payment totals by pay_time.  A day is closed once the watermark passes
-    its end plus ``lateness``; rows arriving later than that are dropped, and
+    """Daily payment totals by pay_time, the day as the payment states it in any session
+    time zone.  Payments dated in the future are set aside, as one of them would close all
+    days up to its own.  A day is closed once the watermark passes its end plus ``lateness``; rows arriving later than that are dropped, and
     redelivered payment ids within the watermark count once.  Spark judges lateness
     against the watermark of the previous micro-batch, so a row is dropped once its
     day was closed at least one batch before it arrives."""
-    pays = conform(payments, PAYMENTS).where(F.col("pay_time").isNotNull()) \
-        .withColumn("event_time", F.col("pay_time").cast("timestamp")) \
+    parts = [f(F.col("pay_time")) for f in (F.year, F.month, F.dayofmonth, F.hour, F.minute)]
+    event_time = F.make_timestamp_ltz(*parts, F.extract(F.lit("SECOND"), F.col("pay_time")), F.lit("UTC"))
+    pays = conform(payments, PAYMENTS).withColumn("event_time", event_time) \
+        .where(F.col("event_time") <= F.current_timestamp()) \
         .withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["payment_id"])
     daily = pays.groupBy(F.window("event_time", "1 day").alias("w")).agg(
         F.count(F.lit(1)).alias("payments"),
         F.sum("amount").cast("decimal(38,0)").alias("amount"),
         F.coalesce(F.sum(F.when(F.col("status") == "Completed", F.col("amount"))), F.lit(0))
         .cast("decimal(38,0)").alias("completed_amount"))
-    out = daily.select(F.col("w.start").cast("date").alias("day"), "payments", "amount",
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("w.start") / 86400).cast("int"))
+    out = daily.select(day.alias("day"), "payments", "amount",
                        "completed_amount")
     _run(out.writeStream.outputMode("append").format("parquet")
          .option("path", f"{out_dir}/daily"), f"{out_dir}/_checkpoint")
@@ -170,8 +185,8 @@ def run_booking_decisions(spark: SparkSession, requests: DataFrame, t: HotelTabl
 
     def sink(df: DataFrame, batch_id: int) -> None:
         path = _batch_path(f"{out_dir}/decisions", batch_id)
-        booked_stays = _read_or_none(spark, f"{out_dir}/stays")
-        booked_links = _read_or_none(spark, f"{out_dir}/links")
+        booked_stays = read_batches(spark, f"{out_dir}/stays")
+        booked_links = read_batches(spark, f"{out_dir}/links")
         res = t.raw("reservations")
         links = t.raw("reservation_rooms")
         if booked_stays is not None:
@@ -189,15 +204,7 @@ def run_booking_decisions(spark: SparkSession, requests: DataFrame, t: HotelTabl
         write_once(new_links, _batch_path(f"{out_dir}/links", batch_id))
 
     _run(requests.writeStream.foreachBatch(sink), f"{out_dir}/_checkpoint")
-    return spark.read.parquet(f"{out_dir}/decisions/*/final").select(
-        "request_id", "outcome", "reservation_id", "total")
-
-
-def _read_or_none(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(root).drop("batch_id")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) \
-                or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+    return _results(spark, f"{out_dir}/decisions",
+                    "request_id long, outcome string, reservation_id long, total decimal(38,0)", "final") \
+        .select("request_id", "outcome", "reservation_id", "total")
+
