@@ -113,7 +113,7 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
         return [pa.array(hashes.of(begin, begin + LENGTH).view(np.int64)),
                 part.column("doc_id").take(pa.array(owner[each])), pa.array(np.where(single, at, -1))]
 
-    strings = map_slices(docs.select("doc_id", "text").dropDuplicates(["doc_id"]).join(spelt, "doc_id"),
+    strings = map_slices(docs.select("doc_id", "text").join(spelt, "doc_id"),
                          lambda: spell, "text", ["string bigint", f"doc_id {id_type}", "start bigint"])
     ends = repeated(strings, "string").where("start >= 0").select("doc_id", "start", F.lit(1).cast("bigint").alias("count"))
     return copied.unionByName(ends)
