@@ -1,5 +1,5 @@
-"""Small hand-built hotel tables for unit tests.  Every name, phone number and
-passport number here is made up for the tests."""
+"""Small hotel tables for unit tests.  The demonstration rows are the reception database's
+own published examples; rows that a test adds are made up.  No real person is meant."""
 
 from __future__ import annotations
 
