@@ -37,7 +37,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: White space as Unicode defines it, which Python's \s exceeds.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A coarser split whose every cut is also a cut of ``SPLIT``.
-COARSE = f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
+#: Latin words are cut from what follows, so that punctuation makes no new pieces.
+COARSE = (" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]++(?![^\0-\x7f])"
+          f"| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Distinct pieces remembered by a task, and the longest piece worth remembering.
 KNOWN_PIECES, KNOWN_CHARS = 400_000, 64
 
