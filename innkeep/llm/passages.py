@@ -4,7 +4,7 @@ Every byte goes that lies in a string of ``LENGTH`` bytes which also starts anyw
 the same text or another.  To find equal strings without comparing all of them, each is filed
 under the smallest hash among the ``GRAM``-byte strings in it.  Equal strings have the same
 smallest one at the same place, so they meet; neighbours mostly share theirs, so a run of
-about eighty strings is a single row.
+about sixty strings is a single row.
 
 1. Runs under the same smallest gram meet.  If all their text agrees, all their strings are
    repeated: the inside of a copied passage needs nothing more.
@@ -34,7 +34,7 @@ from innkeep.llm.words import EXACT, StretchHashes
 
 ship_by_value(__name__)
 
-LENGTH, GRAM = 200, 40
+LENGTH, GRAM = 200, 80
 #: Low bits of a hash that give way to the position, so that the smallest one says where it is.
 PLACE = np.uint64((1 << 31) - 1)
 
