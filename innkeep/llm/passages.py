@@ -102,7 +102,7 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     def spell(part: pa.RecordBatch) -> list[pa.Array]:
         data, ends = text_bytes(part.column("text"))
         hashes, runs = StretchHashes(EXACT[data]), part.column("runs")
-        flat, sizes = runs.flatten(), runs.value_lengths().to_numpy()
+        flat, sizes = runs.flatten(), runs.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
         owner = np.repeat(np.arange(len(part)), sizes)
         start, count = flat.field("start").to_numpy(), flat.field("count").to_numpy()
         each = np.repeat(np.arange(len(start)), count)
@@ -113,7 +113,8 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
         return [pa.array(hashes.of(begin, begin + LENGTH).view(np.int64)),
                 part.column("doc_id").take(pa.array(owner[each])), pa.array(np.where(single, at, -1))]
 
-    strings = map_slices(docs.select("doc_id", "text").join(spelt, "doc_id"),
+    # A left join, like the one that removes the passages: both then read one shuffle of texts.
+    strings = map_slices(docs.select("doc_id", "text").join(spelt, "doc_id", "left"),
                          lambda: spell, "text", ["string bigint", f"doc_id {id_type}", "start bigint"])
     ends = repeated(strings, "string").where("start >= 0").select("doc_id", "start", F.lit(1).cast("bigint").alias("count"))
     return copied.unionByName(ends)
