@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from innkeep.operators import approx, billing, booking, identity, quality, reports, rooms, services
 from innkeep.plans import bookings, deletes, ingest, inserts, layout, snapshot
 from innkeep.sources.conform import conform
-from innkeep.sources.schema import PAYMENTS
+from innkeep.sources.schema import PAYMENTS, TIMED_REQUESTS
 from innkeep.sources.store import ensure_checkpoint_dir, new_run_folder, run_name, warehouse_root
-from innkeep.sources.tables import HotelTables
+from innkeep.sources.tables import HotelTables, read_table
 from innkeep.streaming import streams
 
 
@@ -134,6 +134,26 @@ def monthly_payment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.monthly_payment_totals(_t(spark, tables_dir))
 
 
+def guest_stay_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Guests and revenue per number of stays, with the revenue share of repeat guests."""
+    return reports.guest_stay_frequency(_t(spark, tables_dir))
+
+
+def staff_service_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per service, its staff by job title and the guests holding it per staff member."""
+    return reports.staff_service_coverage(_t(spark, tables_dir))
+
+
+def booking_lead_time_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distribution of days between request and arrival for each arrival month."""
+    return reports.booking_lead_time_by_month(read_table(spark, tables_dir, TIMED_REQUESTS))
+
+
+def room_rate_and_yield_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per room night sold and per room night available, by month."""
+    return rooms.room_rate_and_yield_by_month(_t(spark, tables_dir))
+
+
 # Billing -----------------------------------------------------------------------
 
 def customer_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -314,6 +334,15 @@ def append_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    f"{run}/payments_rejected", run_name(spark))
 
 
+def insert_hotel_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inserts every table into an empty database, room flags and access levels taking
+    their defaults; returns inserted, refused and flagged rows per table."""
+    t = _t(spark, tables_dir)
+    batches = t.with_table("rooms", t.raw("rooms").drop("is_reserved")) \
+        .with_table("staff", t.raw("staff").drop("access_level"))
+    return inserts.insert_hotel_rows(batches, new_run_folder(spark, "insert_hotel_rows"))
+
+
 def accept_service_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the admitted orders as the stored guest-service table; returns it."""
     ensure_checkpoint_dir(spark)

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from innkeep.functions.columns import whole_units
 from innkeep.functions.ids import dense_ids
 from innkeep.functions.shipping import ship_by_value
-from innkeep.functions.skew import hot_keys, skew_safe_join
+from innkeep.functions.skew import skew_safe_join
 from innkeep.sources.store import ensure_checkpoint_dir
 from innkeep.functions.stays import endpoint_conflicts, linked_stays, night_overlaps
 from innkeep.sources.tables import HotelTables
@@ -68,7 +68,8 @@ def quote_stays(t: HotelTables) -> DataFrame:
     req = requests_of(t)
     rooms = single_rooms(t).select("room_number", "cost")
     nights = F.datediff("departure", "arrival")
-    return req.join(rooms, "room_number", "left").select(
+    return skew_safe_join(req, rooms, "room_number", "left",
+                          hot=t.hot("booking_requests", "room_number")).select(
         "request_id", nights.cast("int").alias("nights"), "cost",
         (nights.cast("decimal(10,0)") * F.col("cost")).cast("decimal(28,0)").alias("total"))
 
@@ -76,7 +77,8 @@ def quote_stays(t: HotelTables) -> DataFrame:
 def capacity_violations(t: HotelTables) -> DataFrame:
     """Requests whose party exceeds the capacity of the requested room's type."""
     req = requests_of(t)
-    return req.join(found_rooms(t), "room_number").where(
+    return skew_safe_join(req, found_rooms(t), "room_number",
+                          hot=t.hot("booking_requests", "room_number")).where(
         F.col("people_amount") > F.col("capacity")).select(
         "request_id", "room_number", "people_amount", "capacity")
 
@@ -120,10 +122,11 @@ def _judged(t: HotelTables, overlap: str = "endpoints", book_unflagged: bool = F
         .where(F.col("customer_id").isNotNull() & F.col("arrival").isNotNull()
                & F.col("departure").isNotNull()).distinct().withColumn("duplicate", F.lit(True))
     if hot is None:
-        hot = hot_keys(t.raw("booking_requests"), "room_number")
+        hot = t.hot("booking_requests", "room_number")
+    req = skew_safe_join(req, guests, "customer_id", "left",
+                         hot=t.hot("booking_requests", "customer_id"))
     df = skew_safe_join(req, rooms, "room_number", "left", hot=hot) \
         .join(conflicts, "request_id", "left") \
-        .join(guests, "customer_id", "left") \
         .join(stored, ["customer_id", "arrival", "departure"], "left")
     flagged = F.lit(True) if book_unflagged else F.coalesce(F.col("is_reserved") == 1, F.lit(False))
     room_step = F.when(F.col("capacity").isNull(), F.lit(ROOM_NOT_FOUND)) \
@@ -316,9 +319,10 @@ def decide_in_order(t: HotelTables, overlap: str = "endpoints",
                     stored_stays: DataFrame | None = None) -> DataFrame:
     """Every request's outcome with requests taken in request_id order, plus the
     facts needed to store a booking.  No ids are assigned yet."""
-    hot = hot_keys(t.raw("booking_requests"), "room_number")
-    judged = _judged(t, overlap, book_unflagged, stored_stays, hot)
-    outcomes = sequential_outcomes(judged, hot)
+    ensure_checkpoint_dir(t.spark)
+    hot = t.hot("booking_requests", "room_number")
+    judged = _judged(t, overlap, book_unflagged, stored_stays, hot).checkpoint()
+    outcomes = sequential_outcomes(judged, [room for room in hot if room is not None])
     facts = judged.select("request_id", "customer_id", "arrival", "departure",
                           "people_amount", "room_number", "cost")
     return facts.join(outcomes, "request_id").withColumn("total", _price()).drop("cost")

@@ -153,14 +153,16 @@ def duplicate_keys(t: HotelTables, tables: Iterable[str] | None = None) -> DataF
 
 
 def orphan_references(t: HotelTables, tables: Iterable[str] | None = None) -> DataFrame:
-    """References that match no row of the parent file (valid or not)."""
+    """References that match no row of the parent file (valid or not).  Parent ids are
+    not made distinct first: both sides then come straight from a shuffle, and adaptive
+    execution splits a parent that very many rows refer to."""
     parts = []
     for name in tables or STORED_TABLES:
         spec = SPECS[name]
         for fk in spec.foreign_keys:
             child = t.raw(name).where(F.col(fk.column).isNotNull()) \
                 .select(row_key(spec).alias("row_key"), F.col(fk.column).alias("_ref"))
-            parent = t.ids(fk.parent, fk.parent_column).withColumnRenamed(fk.parent_column, "_ref")
+            parent = t.raw(fk.parent).select(F.col(fk.parent_column).alias("_ref"))
             parts.append(child.join(parent, "_ref", "left_anti").select(
                 F.lit(name).alias("table_name"), "row_key", F.lit(fk.column).alias("column_name")))
     return _union(parts).distinct()

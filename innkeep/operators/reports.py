@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from innkeep.functions.columns import sum38, usd_rate
-from innkeep.functions.skew import hot_keys, skew_safe_join
+from innkeep.functions.columns import sum38, usd_rate, zero_if_null
+from innkeep.functions.skew import skew_safe_join
 from innkeep.operators.common import guest_people, room_types_small, services_small
 from innkeep.sources.tables import HotelTables
 
@@ -38,10 +38,10 @@ def staff_positions(t: HotelTables) -> DataFrame:
 def customer_reservations(t: HotelTables) -> DataFrame:
     """Guests with each of their stays."""
     stays = t.rows("reservations")
-    hot = hot_keys(t.raw("reservations"), "customer_id")
-    return skew_safe_join(stays, guest_people(t), "customer_id", hot=hot).select(
+    return skew_safe_join(stays, guest_people(t), "customer_id",
+                          hot=t.hot("reservations", "customer_id")).select(
         "reservation_id", "name", "surname", "status", "citizenship",
-        "arrival", "departure", "total", "people_amount").distinct()
+        "arrival", "departure", "total", "people_amount")
 
 
 def payments_per_person(t: HotelTables) -> DataFrame:
@@ -74,11 +74,14 @@ def reservation_stats(t: HotelTables) -> DataFrame:
         F.col("max_people").cast("int"))
 
 
-def _with_names(pays: DataFrame, t: HotelTables) -> DataFrame:
-    """Payment rows with the payer's name; a guest holding a large share of the
-    payments is joined through a broadcast of its own name row."""
-    return skew_safe_join(pays, guest_people(t).select("customer_id", "name", "surname"),
-                          "customer_id", hot=hot_keys(t.raw("payments"), "customer_id"))
+def _with_names(pays: DataFrame, t: HotelTables, payers: DataFrame | None = None) -> DataFrame:
+    """Payment rows with the payer's name, if given only of the guests in ``payers``; a
+    guest holding a large share of the payments is joined through a broadcast of its own
+    name row.  Guests are chosen among the names, so payments are shuffled only once."""
+    people = guest_people(t).select("customer_id", "name", "surname")
+    if payers is not None:
+        people = people.join(payers.select("customer_id").distinct(), "customer_id", "left_semi")
+    return skew_safe_join(pays, people, "customer_id", hot=t.hot("payments", "customer_id"))
 
 
 PAYMENT_COLUMNS = ["payment_id", "name", "surname", "amount", "currency", "pay_time",
@@ -95,25 +98,21 @@ def completed_card_payments(t: HotelTables, scope: str = "payment") -> DataFrame
     if scope == "customer":
         return completed_card_payers_all_payments(t)
     pays = t.rows("payments").where(_is_completed_card())
-    return _with_names(pays, t).select(*PAYMENT_COLUMNS).distinct()
+    return _with_names(pays, t).select(*PAYMENT_COLUMNS)
 
 
 def completed_card_payers_all_payments(t: HotelTables) -> DataFrame:
     """All payments of guests who have at least one completed card payment."""
-    raw = t.raw("payments")
-    payers = raw.where(_is_completed_card()).select("customer_id").distinct()
-    pays = t.rows("payments").join(payers, "customer_id", "left_semi")
-    return _with_names(pays, t).select(*PAYMENT_COLUMNS).distinct()
+    payers = t.raw("payments").where(_is_completed_card())
+    return _with_names(t.rows("payments"), t, payers).select(*PAYMENT_COLUMNS)
 
 
 def payments_of_currency_users(t: HotelTables, currency: str = "usd") -> DataFrame:
     """Every payment, in any currency, of guests who paid at least once in
     ``currency`` (exact code)."""
-    raw = t.raw("payments")
-    users = raw.where(F.col("currency") == currency).select("customer_id").distinct()
-    pays = t.rows("payments").join(users, "customer_id", "left_semi")
-    return _with_names(pays, t).select("payment_id", "name", "surname", "amount", "pay_time") \
-        .distinct()
+    users = t.raw("payments").where(F.col("currency") == currency)
+    return _with_names(t.rows("payments"), t, users).select(
+        "payment_id", "name", "surname", "amount", "pay_time")
 
 
 def payments_in_usd(t: HotelTables, rates: dict[str, str] | None = None) -> DataFrame:
@@ -279,3 +278,50 @@ def payment_status_mix_by_method(t: HotelTables) -> DataFrame:
     return pays.groupBy(F.trunc(F.col("pay_time").cast("date"), "month").alias("month"),
                         "method", "status").agg(
         F.count(F.lit(1)).alias("payments"), sum38(F.col("amount")).alias("amount"))
+
+
+def guest_stay_frequency(t: HotelTables) -> DataFrame:
+    """How many guests stayed once, twice and so on, their revenue, and the share of all
+    revenue that comes from guests with two or more stays.  The share is taken over the
+    grouped rows, of which there are few: n different numbers of stays need n * n / 2 stays."""
+    per_guest = t.rows("reservations", "customer_id", "total").groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("stays"), F.sum("total").alias("total")) \
+        .join(t.ids("guests", "customer_id"), "customer_id", "left_semi")
+    groups = per_guest.groupBy("stays").agg(
+        F.count(F.lit(1)).alias("guests"), zero_if_null(sum38(F.col("total"))).alias("revenue"))
+    everyone = Window.partitionBy(F.lit(0))
+    repeat = F.sum(F.when(F.col("stays") > 1, F.col("revenue")).otherwise(0)).over(everyone)
+    return groups.select("stays", "guests", "revenue", F.try_divide(
+        repeat.cast("double"), F.sum("revenue").over(everyone).cast("double")).alias("repeat_revenue_share"))
+
+
+def staff_service_coverage(t: HotelTables) -> DataFrame:
+    """Per service and job title, the staff who deliver it; per service, all its staff and
+    the guests holding it.  A service without staff keeps one row with no title."""
+    staff = t.distinct("staff_services").join(t.keyed("staff", "personnel_id", "job_title"), "personnel_id") \
+        .groupBy("service_id", "job_title").agg(F.count(F.lit(1)).alias("staff"))
+    holders = t.distinct("service_orders").where(F.col("customer_id").isNotNull()) \
+        .groupBy("service_id").agg(F.count(F.lit(1)).alias("holders"))
+    rows = services_small(t).select("service_id", F.col("name").alias("service_name")) \
+        .join(staff, "service_id", "left").join(holders, "service_id", "left") \
+        .fillna(0, ["staff", "holders"]) \
+        .withColumn("service_staff", F.sum("staff").over(Window.partitionBy("service_id")))
+    return rows.select(
+        "service_id", "service_name", "job_title", "staff", "service_staff", "holders",
+        F.try_divide(F.col("holders").cast("double"), F.col("service_staff").cast("double"))
+        .alias("holders_per_staff"))
+
+
+def booking_lead_time_by_month(requests: DataFrame) -> DataFrame:
+    """Requests per arrival month and number of days between request and arrival, with
+    their share of the month and the share made at most so many days ahead.  Days are
+    calendar days as stored; a request typed in after the arrival counts negative."""
+    lead = F.datediff("arrival", F.col("requested_at").cast("date"))
+    counts = requests.where(F.col("requested_at").isNotNull() & F.col("arrival").isNotNull()) \
+        .groupBy(F.trunc("arrival", "month").alias("arrival_month"), lead.alias("lead_days")) \
+        .agg(F.count(F.lit(1)).alias("requests"))
+    month = Window.partitionBy("arrival_month")
+    of_month = F.sum("requests").over(month)
+    return counts.select(
+        "arrival_month", "lead_days", "requests", (F.col("requests") / of_month).alias("share"),
+        (F.sum("requests").over(month.orderBy("lead_days")) / of_month).alias("share_within"))

@@ -118,3 +118,31 @@ def occupancy_rate_by_month(t: HotelTables) -> DataFrame:
         (F.lit(n_rooms).cast("long") * days).alias("available_room_nights"),
         F.try_divide(F.col("occupied_room_nights").cast("double"),
                      (F.lit(n_rooms) * days).cast("double")).alias("occupancy_rate"))
+
+
+def room_rate_and_yield_by_month(t: HotelTables) -> DataFrame:
+    """Revenue per room night sold and per room night available, by calendar month.
+
+    A stay's total is spread evenly over its nights; each night sells one room night per
+    linked room that exists.  Stays without a night, a total or such a room don't count.
+    A stay costs one row per month it touches, not per night.
+    """
+    known = t.ids("rooms", "room_number")
+    n_rooms = known.count()
+    linked = t.distinct("reservation_rooms").withColumnRenamed("room_id", "room_number") \
+        .join(known, "room_number", "left_semi") \
+        .groupBy("reservation_id").agg(F.count(F.lit(1)).alias("rooms"))
+    stays = t.rows("reservations", "reservation_id", "arrival", "departure", "total") \
+        .where((F.col("arrival") < F.col("departure")) & F.col("total").isNotNull()) \
+        .join(linked, "reservation_id")
+    months = F.sequence(F.trunc("arrival", "month"), F.trunc(F.date_sub("departure", 1), "month"),
+                        F.expr("interval 1 month"))
+    nights = F.datediff(F.least("departure", F.add_months("month", 1)), F.greatest("arrival", "month"))
+    sold = stays.withColumn("month", F.explode(months)).withColumn("nights", nights) \
+        .groupBy("month").agg(
+            F.sum(F.col("nights") * F.col("rooms")).cast("long").alias("room_nights"),
+            F.sum(F.col("total").cast("double") * F.col("nights") / F.datediff("departure", "arrival"))
+            .alias("revenue"))
+    return sold.select(
+        "month", "room_nights", "revenue", (F.col("revenue") / F.col("room_nights")).alias("average_rate"),
+        (F.col("revenue") / (F.lit(n_rooms) * F.dayofmonth(F.last_day("month")))).alias("revenue_per_available"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innkeep.functions.skew import skew_safe_join
 from innkeep.sources.schema import SPECS
 from innkeep.sources.store import ensure_checkpoint_dir
 from innkeep.sources.tables import HotelTables
@@ -60,7 +61,7 @@ def cascade(t: HotelTables, table: str, doomed: DataFrame) -> dict[str, DataFram
             mark = f"_g{i}"
             keys = gone_keys[parent].select(F.col(parent_col).alias(col)).distinct() \
                 .withColumn(mark, F.lit(True))
-            rows = rows.join(keys, col, "left")
+            rows = skew_safe_join(rows, keys, col, "left", hot=t.hot(name, col))
             gone = gone | F.coalesce(F.col(mark), F.lit(False))
         rows = rows.select(*t.raw(name).columns, gone.alias("_gone")).checkpoint()
         flagged[name] = rows

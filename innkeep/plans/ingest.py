@@ -47,8 +47,10 @@ def judge_table(name: str, raw: DataFrame, loaded: dict[str, DataFrame]) -> Data
         pairs.append((f"duplicate_key:{'|'.join(spec.key)}", F.col("_versions") > 1))
         for fk in spec.foreign_keys:
             flag = f"_has_{fk.column}"
-            parents = loaded[fk.parent].select(F.col(fk.parent_column).alias(fk.column)) \
-                .where(F.col(fk.column).isNotNull()).distinct().withColumn(flag, F.lit(True))
+            # Loaded keys are unique and never null; without a distinct() here adaptive
+            # execution can split a parent that very many rows refer to.
+            parents = loaded[fk.parent].select(F.col(fk.parent_column).alias(fk.column),
+                                               F.lit(True).alias(flag))
             df = df.join(parents, fk.column, "left")
             pairs.append((f"orphan:{fk.column}", F.col(fk.column).isNotNull() & F.col(flag).isNull()))
     reasons = F.filter(F.array(*[F.when(b, F.lit(n)) for n, b in pairs]), lambda x: x.isNotNull()) \

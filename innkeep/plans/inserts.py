@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innkeep.functions.ids import dense_ids
+from innkeep.functions.skew import hot_keys, skew_safe_join
 from innkeep.operators import services
 from innkeep.operators.quality import rule_conditions
+from innkeep.operators.rooms import flag_reserved_rooms
 from innkeep.sources.conform import apply_defaults, conform
-from innkeep.sources.schema import PAYMENTS, SERVICE_ORDERS, SPECS
+from innkeep.sources.schema import PAYMENTS, SERVICE_ORDERS, SPECS, STORED_TABLES
 from innkeep.sources.store import ensure_checkpoint_dir, write_once
 from innkeep.sources.tables import HotelTables
 
 RULES = "broken_rules"
+INSERT_REPORT = "table_name string, rows_inserted long, rows_refused long, rows_flagged long"
 
 
 def _reasons(*pairs) -> F.Column:
@@ -34,8 +37,8 @@ def judge_payments(batch: DataFrame, guests: DataFrame, stored: DataFrame | None
     copies = Window.partitionBy("payment_id")
     known = guests.select("customer_id").where(F.col("customer_id").isNotNull()).distinct() \
         .withColumn("_guest", F.lit(True))
-    df = rows.withColumn("_versions", F.count(F.lit(1)).over(copies)) \
-        .join(known, "customer_id", "left")
+    df = skew_safe_join(rows, known, "customer_id", "left", hot=hot_keys(batch, "customer_id")) \
+        .withColumn("_versions", F.count(F.lit(1)).over(copies))
     if stored is not None:
         ids = stored.select("payment_id").distinct().withColumn("_stored", F.lit(True))
         df = df.join(ids, "payment_id", "left")
@@ -94,44 +97,74 @@ def insert_rows(t: HotelTables, table: str, batch: DataFrame, order_by: str | No
                 now=None) -> tuple[DataFrame, DataFrame]:
     """Guarded insert of ``batch`` into ``table`` of ``t``.
 
-    The batch is conformed and omitted columns take their declared defaults.  For a
-    table with an identity key, rows without a key are numbered after the largest
-    stored key in the order of the numeric column ``order_by``.  A row is refused when it breaks a single-row
+    The batch is conformed and omitted columns take their declared defaults; rows that
+    are then identical count once.  For a table with an identity key, rows without a key
+    are numbered after the largest stored key in the order of the numeric column
+    ``order_by``, each as a row of its own.  A row is refused when it breaks a single-row
     rule, shares its key with another batch row or a stored row, references a parent
     row that is not stored, or (service orders) fails the status rule.  Returns
     (accepted rows in the stored types, refused rows with ``broken_rules``); the
     caller appends the accepted rows.
     """
+    ensure_checkpoint_dir(t.spark)
     spec = SPECS[table]
     rows = apply_defaults(conform(batch, spec), spec, now)
     ident = IDENTITY_KEYS.get(table)
     if ident is not None and order_by is not None:
         largest = t.raw(table).agg(F.max(ident)).first()[0] or 0
         fresh = dense_ids(rows.where(F.col(ident).isNull()), order_by, int(largest), id_col="_new")
-        rows = rows.where(F.col(ident).isNotNull()).unionByName(
+        rows = rows.where(F.col(ident).isNotNull()).distinct().unionByName(
             fresh.withColumn(ident, F.col("_new")).drop("_new"))
-    pairs = [(f"{k}:{c}", b) for k, c, b in rule_conditions(spec)]
-    df = rows.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(*spec.key)))
-    pairs.append((f"duplicate_key:{'|'.join(spec.key)}", F.col("_versions") > 1))
-    stored_keys = t.raw(table).select(*spec.key).distinct().withColumn("_stored", F.lit(True))
-    df = df.join(stored_keys, list(spec.key), "left")
-    pairs.append((f"exists:{'|'.join(spec.key)}", F.col("_stored").isNotNull()))
+    else:
+        rows = rows.distinct()
+    df, pairs = rows, [(f"{k}:{c}", b) for k, c, b in rule_conditions(spec)]
     for fk in spec.foreign_keys:
         flag = f"_has_{fk.column}"
         parents = t.ids(fk.parent, fk.parent_column).withColumnRenamed(fk.parent_column, fk.column) \
             .withColumn(flag, F.lit(True))
-        df = df.join(parents, fk.column, "left")
+        df = skew_safe_join(df, parents, fk.column, "left", hot=hot_keys(rows, fk.column))
         pairs.append((f"orphan:{fk.column}", F.col(fk.column).isNotNull() & F.col(flag).isNull()))
+    df = df.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(*spec.key)))
+    pairs.append((f"duplicate_key:{'|'.join(spec.key)}", F.col("_versions") > 1))
+    stored_keys = t.raw(table).select(*spec.key).distinct().withColumn("_stored", F.lit(True))
+    df = df.join(stored_keys, list(spec.key), "left")
+    pairs.append((f"exists:{'|'.join(spec.key)}", F.col("_stored").isNotNull()))
     if table == "service_orders":
         reqs = services.service_requirements(t.distinct("services"))
         df = services.judge_orders(df, services.guest_status_summary(t.distinct("guests")), reqs)
         pairs.append(("status_rule", F.col("outcome") == services.INELIGIBLE))
-    judged = df.select(*spec.names, _reasons(*pairs).alias(RULES))
+    judged = df.select(*spec.names, _reasons(*pairs).alias(RULES)).checkpoint()
     accepted = judged.where(F.size(RULES) == 0).select(
         *[F.col(f.name).cast(f.dataType) for f in spec.stored_schema.fields])
     return accepted, judged.where(F.size(RULES) > 0)
 
 
+def insert_hotel_rows(batches: HotelTables, out_dir: str) -> DataFrame:
+    """Inserts one batch per stored table into an empty database, parents before children.
+
+    Accepted rows go to ``out_dir``/tables and refused ones, with the rules they break, to
+    ``out_dir``/refused.  Inserting a room link flags its room as reserved, so rooms are
+    stored with their final flags once the links are in (as first accepted they stay under
+    ``out_dir``/unflagged).  A rerun into the same folder keeps what is complete and adds
+    no row twice.  Returns inserted, refused and flagged rows per table.
+    """
+    spark = batches.spark
+    stored = HotelTables.from_frames(
+        spark, {n: spark.createDataFrame([], SPECS[n].stored_schema) for n in STORED_TABLES})
+    counts = {}
+    for name in STORED_TABLES:
+        accepted, refused = insert_rows(stored, name, batches.raw(name))
+        n_refused = write_once(refused, f"{out_dir}/refused/{name}").count()
+        place = "unflagged" if name == "rooms" else "tables"
+        rows = write_once(accepted, f"{out_dir}/{place}/{name}")
+        stored = stored.with_table(name, rows)
+        counts[name] = (name, rows.count(), n_refused, 0)
+    rooms = write_once(flag_reserved_rooms(stored.raw("rooms"), stored.raw("reservation_rooms")),
+                       f"{out_dir}/tables/rooms")
+    counts["rooms"] = (*counts["rooms"][:3], rooms.where("is_reserved = 1").count())
+    return spark.createDataFrame(list(counts.values()), INSERT_REPORT)
+
+
 def update_rows(df: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
     """Keyed update: rows of ``df`` matching a row of ``changes`` on ``key`` take the
     other columns present in ``changes`` (nulls included); all else is unchanged.

@@ -279,6 +279,23 @@ BOOKING_REQUESTS = TableSpec(
     stored=False,
 )
 
+# Requests with the time each was made: an input of one report, not part of the database.
+TIMED_REQUESTS = TableSpec(
+    name="timed_requests",
+    key_determines_row=True,
+    columns=(
+        ("request_id", LONG),
+        ("requested_at", TS),
+        ("customer_id", LONG),
+        ("arrival", DATE),
+        ("departure", DATE),
+        ("people_amount", INT),
+        ("room_number", LONG),
+    ),
+    key=("request_id",),
+    stored=False,
+)
+
 # Parents come before their children, so loading in this order settles every
 # foreign key against tables that are already final.
 SPECS: dict[str, TableSpec] = {

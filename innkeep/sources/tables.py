@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.functions.columns import whole_units
+from innkeep.functions.skew import hot_key_rows, hot_keys
 from innkeep.sources.schema import SMALL_TABLE_ROWS, SPECS, TableSpec
 
 
@@ -38,6 +39,7 @@ class HotelTables:
         self.folder = folder
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._small: dict[str, bool] = {}
+        self._hot: dict[tuple, list] = {}
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> HotelTables:
@@ -94,6 +96,13 @@ class HotelTables:
         confirmed small; otherwise left to the planner."""
         return F.broadcast(df) if self.is_small(name) else df
 
+    def hot(self, name: str, column: str) -> list:
+        """Values of ``column`` that hold very many delivered rows, counted once per bundle."""
+        seen = (name, column, hot_key_rows(self.spark))
+        if seen not in self._hot:
+            self._hot[seen] = hot_keys(self.raw(name), column)
+        return self._hot[seen]
+
     def ids(self, name: str, column: str) -> DataFrame:
         """Distinct non-null values of one column, named as the column."""
         return self.raw(name).select(column).where(F.col(column).isNotNull()).distinct()
\ No newline at end of file

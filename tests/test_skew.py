@@ -54,3 +54,27 @@ def test_left_join_keeps_null_and_cold_keys(spark):
                                            hot=hot_keys(big, "k", min_rows=10)).collect()),
                  key=str)
     assert got == sorted([(1, "a")] * 50 + [(2, "b"), (None, None), (3, None)], key=str)
+
+
+def test_semi_and_anti_joins_and_rows_without_key(spark):
+    big = spark.createDataFrame([(1,)] * 50 + [(4,)] * 20 + [(None,)] * 20 + [(2,), (3,)], "k long")
+    dim = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    hot = hot_keys(big, "k", min_rows=10)
+    assert set(hot) == {1, 4, None}
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        plain = sorted(map(tuple, big.join(dim, "k", how).collect()), key=str)
+        assert sorted(map(tuple, skew_safe_join(big, dim, "k", how, hot).collect()), key=str) == plain
+    only_missing = skew_safe_join(big, dim, "k", "left", [None])
+    assert only_missing.count() == big.count()
+
+
+def test_choosing_payers_of_a_hot_guest_gives_the_same_rows(spark):
+    t = skewed_tables(spark)
+    plain = sorted(map(tuple, reports.payments_of_currency_users(t).collect()))
+    spark.conf.set(HOT_KEY_ROWS_CONF, "1000")
+    try:
+        assert t.hot("payments", "customer_id") == [1]
+        assert sorted(map(tuple, reports.payments_of_currency_users(t).collect())) == plain
+    finally:
+        spark.conf.unset(HOT_KEY_ROWS_CONF)
+    assert len(plain) == 60_000
