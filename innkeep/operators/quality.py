@@ -134,8 +134,9 @@ def duplicate_keys(t: HotelTables, tables: Iterable[str] | None = None) -> DataF
     """Key values occurring in more than one row, with the number of rows and of
     distinct rows among them (1 means identical repeats only).
 
-    Identical copies collapse in the first, map-side combined aggregation, so a key
-    repeated millions of times costs one row per partition in the shuffle.
+    Rows are told apart by two 64-bit hashes of all their values, so only keys and hashes
+    are shuffled.  Identical copies collapse in the first, map-side combined aggregation: a
+    key repeated millions of times costs one row per partition.
     """
     parts = []
     for name in tables or STORED_TABLES:
@@ -143,7 +144,11 @@ def duplicate_keys(t: HotelTables, tables: Iterable[str] | None = None) -> DataF
         df = t.raw(name)
         for k in spec.key:
             df = df.where(F.col(k).isNotNull())
-        per_row = df.groupBy(*spec.names).agg(F.count(F.lit(1)).alias("n"))
+        # A null leaves a hash as it was, so where the nulls are is hashed too.
+        values = [v for c in spec.names for v in (F.col(c), F.col(c).isNull())]
+        per_row = df.groupBy(*spec.key, F.xxhash64(*values).alias("_hash"),
+                             F.xxhash64(F.lit(1), *values).alias("_second_hash")) \
+            .agg(F.count(F.lit(1)).alias("n"))
         per_key = per_row.groupBy(*spec.key).agg(
             F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
         parts.append(per_key.where(F.col("rows") > 1).select(
