@@ -343,6 +343,12 @@ def insert_hotel_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inserts.insert_hotel_rows(batches, new_run_folder(spark, "insert_hotel_rows"))
 
 
+def replace_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves the orders of service 2 to service 1 under all rules; returns them with the
+    rules that kept them from moving."""
+    return inserts.replace_service(_t(spark, tables_dir), 2, by=1)
+
+
 def accept_service_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the admitted orders as the stored guest-service table; returns it."""
     ensure_checkpoint_dir(spark)

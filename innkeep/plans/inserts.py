@@ -165,12 +165,16 @@ def insert_hotel_rows(batches: HotelTables, out_dir: str) -> DataFrame:
     return spark.createDataFrame(list(counts.values()), INSERT_REPORT)
 
 
+def _refuse_repeated(changes: DataFrame, key: list[str]) -> None:
+    if changes.groupBy(*key).count().where("count > 1").limit(1).count():
+        raise ValueError(f"changes hold a value of {', '.join(key)} more than once")
+
+
 def update_rows(df: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
     """Keyed update: rows of ``df`` matching a row of ``changes`` on ``key`` take the
     other columns present in ``changes`` (nulls included); all else is unchanged.
     Changes that name a key twice are refused, as either could win."""
-    if changes.groupBy(*key).count().where("count > 1").limit(1).count():
-        raise ValueError(f"changes hold a value of {', '.join(key)} more than once")
+    _refuse_repeated(changes, key)
     cols = [c for c in changes.columns if c not in key]
     renamed = changes.select(*key, *[F.col(c).alias(f"_new_{c}") for c in cols]) \
         .withColumn("_matched", F.lit(True))
@@ -179,6 +183,54 @@ def update_rows(df: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
                            if c in cols else F.col(c) for c in df.columns])
 
 
+def change_rows(t: HotelTables, table: str, changes: DataFrame) -> tuple[HotelTables, DataFrame]:
+    """Guarded update of ``table``: a changed row must pass every rule that a new one must.
+
+    ``changes`` names stored rows by their key and gives values as ``new_<column>``; key
+    columns may change as well.  A change is refused, and its row stays as it was, when the
+    new row breaks a rule, or when its key is that of another row, stored or changed.
+    Changes that name a key twice are an error, as either could win.  Returns the tables
+    after the update (changing a room link flags its room as reserved), and the changes with
+    ``broken_rules``, empty where the change was made.
+    """
+    ensure_checkpoint_dir(t.spark)
+    spec, key = SPECS[table], list(SPECS[table].key)
+    _refuse_repeated(changes, key)
+    stored = t.raw(table).distinct()
+    types, old_key = dict(stored.dtypes), [f"_old_{k}" for k in key]
+    changed = stored.join(changes, key).select(
+        *[F.col(k).alias(o) for k, o in zip(key, old_key)],
+        *[F.col(f"new_{c}" if f"new_{c}" in changes.columns else c).cast(types[c]).alias(c) for c in spec.names]) \
+        .withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(*key))).checkpoint()
+    in_place = changed.where(" and ".join(f"{k} = {o}" for k, o in zip(key, old_key))).select(*key)
+    accepted, refused = insert_rows(t.with_table(table, stored.join(in_place, key, "left_anti")),
+                                    table, changed.select(*spec.names))
+    passed = accepted.select(*key).withColumn("_passed", F.lit(True))
+    reasons = refused.groupBy(*key).agg(F.array_distinct(F.flatten(F.collect_set(RULES))).alias(RULES))
+    names = "|".join(key)
+    unnamed = F.when(F.col("_copies") > 1, f"duplicate_key:{names}").otherwise(f"not_null:{names}")
+    judged = changed.join(passed, key, "left").join(reasons, key, "left").withColumn(
+        RULES, F.when(F.col("_passed") & (F.col("_copies") == 1), F.array().cast("array<string>"))
+        .otherwise(F.coalesce(RULES, F.array(unnamed)))).checkpoint()
+    made = judged.where(F.size(RULES) == 0)
+    rows = accepted.join(made.select(*key), key, "left_semi").select(*[F.col(c).cast(types[c]) for c in spec.names])
+    replaced = made.select(*[F.col(o).alias(k) for k, o in zip(key, old_key)])
+    after = t.with_table(table, stored.join(replaced, key, "left_anti").unionByName(rows))
+    if table == "reservation_rooms":
+        after = after.with_table("rooms", flag_reserved_rooms(t.raw("rooms"), rows))
+    return after, judged.select(*[F.col(o).alias(k) for k, o in zip(key, old_key)],
+                                *[F.col(c).alias(f"new_{c}") for c in spec.names if f"new_{c}" in changes.columns], RULES)
+
+
+def replace_service(t: HotelTables, service_id: int, by: int) -> DataFrame:
+    """Moves the orders of a withdrawn service to another one, where the guest exists, doesn't
+    hold that one yet and has the status it requires.  Returns every order of the service,
+    with the rules that kept it from moving."""
+    orders = t.distinct("service_orders").where((F.col("service_id") == service_id) & F.col("customer_id").isNotNull())
+    return change_rows(t, "service_orders", orders.select(
+        "service_id", "customer_id", F.lit(by).alias("new_service_id")))[1]
+
+
 def set_null_on_delete(child: DataFrame, fk: str, doomed: DataFrame, parent_key: str) -> DataFrame:
     """Clears ``fk`` in child rows that reference a deleted parent key."""
     gone = doomed.select(F.col(parent_key).alias(fk)).distinct().withColumn("_gone", F.lit(True))

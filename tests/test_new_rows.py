@@ -4,8 +4,10 @@ with expected rows worked out by hand.  All rows beyond the seed data are made u
 import datetime as dt
 from decimal import Decimal
 
-from innkeep.operators import reports, rooms
-from innkeep.plans.inserts import insert_hotel_rows
+import pytest
+
+from innkeep.operators import quality, reports, rooms
+from innkeep.plans.inserts import change_rows, insert_hotel_rows
 from innkeep.sources.schema import TIMED_REQUESTS
 from innkeep.sources.store import new_run_folder
 
@@ -30,6 +32,46 @@ def test_batches_go_in_once_with_defaults_and_rules(spark):
     assert refused == {(1, 2): ["status_rule"], (9, 1): ["orphan:service_id"]}
 
 
+def test_changed_orders_pass_the_rules_of_new_ones(spark):
+    t = seed(spark, guests=[(4, 345678901, "VIP", "CZ"), (5, 345678902, "VIP", "CZ")],
+             service_orders=[(3, 4), (3, 1), (2, 5), (3, 5)])
+    changes = spark.createDataFrame(
+        [(2, 2, 1), (3, 4, 1), (3, 1, 1), (3, 3, 9), (2, 5, 1), (3, 5, 1), (7, 7, 1)],
+        "service_id long, customer_id long, new_service_id long")
+    after, judged = change_rows(t, "service_orders", changes)
+    assert {tuple(r)[:2]: r.broken_rules for r in judged.collect()} == {
+        (2, 2): ["status_rule"], (3, 4): [], (3, 1): ["exists:service_id|customer_id"],
+        (3, 3): ["orphan:service_id"], (2, 5): ["duplicate_key:service_id|customer_id"],
+        (3, 5): ["duplicate_key:service_id|customer_id"]}
+    assert sorted(map(tuple, after.raw("service_orders").collect())) == [
+        (1, 1), (1, 4), (2, 2), (2, 5), (3, 1), (3, 3), (3, 5)]
+    with pytest.raises(ValueError):
+        change_rows(t, "service_orders", changes.union(changes))
+
+
+def test_changed_room_link_flags_the_room(spark):
+    t = seed(spark, rooms=[(404, 4, 300, 0, "not linked yet", 3), (405, 4, 300, 0, "never linked", 3)])
+    changes = spark.createDataFrame([(1, 101, 404)], "reservation_id long, room_id long, new_room_id long")
+    after, _ = change_rows(t, "reservation_rooms", changes)
+    assert sorted(map(tuple, after.raw("reservation_rooms").collect())) == [(1, 404), (2, 202), (3, 303)]
+    flags = {r.room_number: r.is_reserved for r in after.raw("rooms").collect()}
+    assert flags == {101: 1, 202: 1, 303: 1, 404: 1, 405: 0}
+
+
+def test_changed_values_keep_their_row(spark):
+    t = seed(spark)
+    changes = spark.createDataFrame([(1, "SK"), (2, None)], "customer_id long, new_citizenship string")
+    after, judged = change_rows(t, "guests", changes)
+    assert {r.customer_id: r.broken_rules for r in judged.collect()} == {1: [], 2: ["not_null:citizenship"]}
+    assert {r.customer_id: r.citizenship for r in after.raw("guests").collect()} == {1: "SK", 2: "UA", 3: "RU"}
+
+
+def test_duplicate_keys_tell_rows_apart_by_where_nulls_are(spark):
+    t = seed(spark, staff=[(4, "Receptionist", "LOW"), (7, "LOW", None), (7, None, "LOW"), (None, "Cook", "LOW")])
+    got = sorted(map(tuple, quality.duplicate_keys(t, ["staff"]).collect()))
+    assert got == [("staff", "4", 2, 1), ("staff", "7", 2, 2)]
+
+
 def test_guest_stay_frequency(spark):
     # guest 3 keeps two stays, guest 2 gets a third without a total; customer 8 is no guest
     t = seed(spark, reservations=[(8, 2, D(2024, 1, 1), D(2024, 1, 2), None, 1),
