@@ -39,16 +39,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("node").alias("a"), F.col("hub").alias("b")).unionByName(
         edges.select(F.col("hub").alias("a"), F.col("node").alias("b"))).distinct().checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
+    none = F.lit(None).cast(dict(labels.dtypes)["label"])
     while True:
         offered = both.join(labels.withColumnRenamed("node", "b"), "b") \
-            .select(F.col("a").alias("node"), "label")
-        best = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+            .select(F.col("a").alias("node"), "label", none.alias("old"))
+        # Each node's old label travels along, so that a change shows without another join.
+        best = labels.withColumn("old", F.col("label")).unionByName(offered) \
+            .groupBy("node").agg(F.min("label").alias("label"), F.min("old").alias("old"))
         jumped = best.join(best.select(F.col("node").alias("label"), F.col("label").alias("up")),
                            "label", "left") \
-            .select("node", F.least("label", F.coalesce("up", "label")).alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
+            .select("node", F.least("label", F.coalesce("up", "label")).alias("label"), "old").checkpoint()
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.drop("old")
         if changed == 0:
             break
     return labels
