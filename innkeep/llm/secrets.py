@@ -2,9 +2,12 @@
 
 Some secrets are recognisable alone: values assigned to a password-like name, access key
 ids, long hexadecimal strings.  Others (an endpoint, a user name, a random-looking token)
-mean nothing by themselves.  Those weak candidates are reported only when parts of the
-other two roles, or a certain secret, stand within the same scope: an interval join of the
-document's candidates with each other, done inside the row on the document's own spans.
+mean nothing by themselves.  Those weak candidates are reported only when the other parts of
+a credential stand within the same scope: an interval join of the document's candidates with
+each other, done inside the row on the document's own spans.
+
+A credential is a secret with a user name and an endpoint, or a secret with an access key id.
+The id is certain, so it needs no endpoint; an endpoint beside both belongs to them.
 
 A null or empty text has no spans; repeated rows each get their own result; all columns of
 the input but those named like an output column are kept.
@@ -55,19 +58,24 @@ def scan_secrets(docs: DataFrame, text: str = "text", scope: int = SCOPE_CHARS)
     parts = docs.withColumn("certain", certain).withColumns({
         "_endpoint": matches(body, ENDPOINT, 3), "_login": matches(body, LOGIN, 4),
         "_opaque": _apart(matches(body, OPAQUE, 5), F.col("certain"))})
-    endpoint, login, opaque, sure = (F.col(c) for c in ("_endpoint", "_login", "_opaque", "certain"))
-    # A secret completes with a place or a user; a place or user only with the other and a secret.
-    some = (F.size(endpoint) > 0).cast("int") + (F.size(login) > 0).cast("int") \
-        + ((F.size(opaque) > 0) | (F.size(sure) > 0)).cast("int")
+    parts = parts.withColumns({
+        "_access": F.filter("certain", lambda s: s["kind"] == 1),
+        # What an access key id may belong to: a secret that is neither an id nor part of an address.
+        "_keys": F.concat(F.filter("certain", lambda s: s["kind"] != 1), _apart(F.col("_opaque"), F.col("_endpoint")))})
+    endpoint, login, opaque, sure, access, keys = (
+        F.col(c) for c in ("_endpoint", "_login", "_opaque", "certain", "_access", "_keys"))
+    some = ((F.size(endpoint) > 0) & (F.size(login) > 0) & ((F.size(opaque) > 0) | (F.size(sure) > 0))) \
+        | ((F.size(access) > 0) & (F.size(keys) > 0))
     linked = F.concat(
-        F.filter(opaque, lambda s: _near(s, endpoint, scope) & _near(s, login, scope)),
-        F.filter(endpoint, lambda s: _near(s, login, scope)
-                 & (_near(s, opaque, scope) | _near(s, sure, scope))),
+        F.filter(opaque, lambda s: (_near(s, endpoint, scope) & _near(s, login, scope))
+                 | (_near(s, access, scope) & ~_near(s, endpoint, 0))),
+        F.filter(endpoint, lambda s: (_near(s, login, scope) & (_near(s, opaque, scope) | _near(s, sure, scope)))
+                 | (_near(s, access, scope) & _near(s, keys, scope))),
         F.filter(login, lambda s: _near(s, endpoint, scope)
                  & (_near(s, opaque, scope) | _near(s, sure, scope))))
     none = F.array().cast(f"array<{SPAN}>")
-    return parts.withColumn("linked", F.when(some == 3, _apart(linked, sure)).otherwise(none)) \
-        .drop("_endpoint", "_login", "_opaque")
+    return parts.withColumn("linked", F.when(some, _apart(linked, sure)).otherwise(none)) \
+        .drop("_endpoint", "_login", "_opaque", "_access", "_keys")
 
 
 def secret_report(docs: DataFrame) -> DataFrame:

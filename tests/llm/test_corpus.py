@@ -144,6 +144,19 @@ def test_secrets_alone_and_in_company(spark):
     assert clean[0] == "[secret]' x" and clean[1] == cases[1] and clean[6] is None
 
 
+def test_access_id_brings_its_secret_key(spark):
+    # Made-up credentials.
+    access, key = "AKIA" + "Q" * 16, "wJ4lrXUtnFEMI/K7MDENG/bPxRfiCYzz81kQpLm0"
+    cases = [f"aws_access_key_id = {access}\naws_secret_access_key = {key}\n",
+             f"{access} '{key}' https://store.example.com", f"{access} " + "w " * 300 + key,
+             f"{access} see https://docs.example.com/guide/2024/setup-of-keys"]
+    frame = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    got = {r.doc_id: [s.split(":")[0] for s in r.spans.split(",")] for r in secrets.secret_report(frame).collect()}
+    assert got == {0: ["access", "opaque"], 1: ["access", "opaque", "endpoint"], 2: ["access"], 3: ["access"]}
+    clean = {r.doc_id: r.text for r in secrets.redact(frame, ["doc_id", "text"]).collect()}
+    assert clean[0] == "aws_access_key_id = [secret]\naws_secret_access_key = [secret]\n"
+
+
 def test_private_data_in_strict_form(spark):
     cases = ["Write to a.b@mail.example.org, now", "10.0.0.1 and 300.1.1.1", "4111 1111 1111 1111", "4111111111111112",
              "+1 (555) 010-9999", None, "", "a@b." + "c." * 5000]
