@@ -31,7 +31,8 @@ HEX = r"(?<![0-9a-f])[0-9a-f]{24,}+"
 #: Weak parts by role: where a credential is used, who uses it, and what might be the secret.
 ENDPOINT = r"\b(?:https?|ftp|jdbc:[a-z]{2,12}|postgres|mysql|mongodb|redis|amqp|s3)://[A-Za-z0-9._:/@-]{4,256}"
 LOGIN = r"""\b(?i:user(?:name)?|login|account|client_?id)["']?\x20{0,8}[:=]\x20{0,8}["']?[A-Za-z0-9_.@-]{3,64}"""
-OPAQUE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]{0,64}[0-9])[A-Za-z0-9+/_-]{20,64}={0,2}(?![A-Za-z0-9+/_=-])"
+#: Only matches with a digit count.
+OPAQUE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}(?![A-Za-z0-9+/_=-])"
 
 #: Characters between parts that still belong to one credential.
 SCOPE_CHARS = 200
@@ -57,7 +58,7 @@ def scan_secrets(docs: DataFrame, text: str = "text", scope: int = SCOPE_CHARS)
         matches(body, ACCESS, 1), matches(body, HEX, 2))
     parts = docs.withColumn("certain", certain).withColumns({
         "_endpoint": matches(body, ENDPOINT, 3), "_login": matches(body, LOGIN, 4),
-        "_opaque": _apart(matches(body, OPAQUE, 5), F.col("certain"))})
+        "_opaque": _apart(F.filter(matches(body, OPAQUE, 5), lambda s: s["text"].rlike("[0-9]")), F.col("certain"))})
     parts = parts.withColumns({
         "_access": F.filter("certain", lambda s: s["kind"] == 1),
         # What an access key id may belong to: a secret that is neither an id nor part of an address.

@@ -157,6 +157,16 @@ def test_access_id_brings_its_secret_key(spark):
     assert clean[0] == "aws_access_key_id = [secret]\naws_secret_access_key = [secret]\n"
 
 
+def test_opaque_secrets_of_any_length_after_an_equals_sign(spark):
+    # Made-up credentials.
+    short, long = "Zx81kQpLm0a7RtYw93BvNcE5", "Zx81kQpLm0a7RtYw93BvNc" * 4 + "=="
+    cases = [f"LOGIN=anna\nURL=https://db.example.com\nSTORE_KEY_NUMBER_1={short}\n",
+             f"login: anna https://db.example.com {long}", f"login: anna https://db.example.com {'x' * 90}"]
+    frame = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in secrets.redact(frame, ["doc_id", "text"]).collect()}
+    assert clean == {0: "[secret]\nURL=[secret]\nSTORE_KEY_NUMBER_1=[secret]\n", 1: "[secret] [secret] [secret]", 2: cases[2]}
+
+
 def test_private_data_in_strict_form(spark):
     cases = ["Write to a.b@mail.example.org, now", "10.0.0.1 and 300.1.1.1", "4111 1111 1111 1111", "4111111111111112",
              "+1 (555) 010-9999", None, "", "a@b." + "c." * 5000]
