@@ -1,14 +1,14 @@
 """Quality rules: texts that are too short or repetitive, or mostly lines their host repeats.
 
 Menus, notices and licences stand on page after page of a host.  Lines are compared by their
-words, ignoring case, digits and spacing.  A line that stands in more of a host's documents
-than the limit allows is removed everywhere but in the first document that has it (the
-smallest doc_id); a document left with too few of its words is rejected.  Equal texts count
-as one document, so mere copies don't condemn their own lines.
+words, ignoring case, digits and spacing.  A line that stands in more than ``LINE_DOCS`` of a
+host's documents, however large the host, is removed everywhere but in the first document
+that has it (the smallest doc_id); a document left with too few of its words is rejected.
+Equal texts count as one document, so mere copies don't condemn their own lines.
 
-A limit in proportion to the host's documents bounds the lines above it (a few hundred for
-each host, whatever its size), so a host's lines travel as one short list and large hosts
-need no shuffle of documents.
+Lines meet the frequent ones by host and line.  The most frequent lines are broadcast, so no
+line with a large share of the texts is left for the shuffle of the others.  Lines of a text
+with very many copies may be left; adaptive execution splits such a join.
 
 A null or empty text has no words and fails for that; a null source is a host of its own;
 repeated rows each get their own result.
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.shipping import ship_by_value
 from innkeep.llm.batches import map_slices, text_bytes
-from innkeep.llm.frames import small_or_joined, stored
+from innkeep.llm.frames import BROADCAST_ROWS, small_or_joined, stored
 from innkeep.llm.words import EXACT, FOLDED, StretchHashes, mixed, windows, word_bounds
 
 ship_by_value(__name__)
@@ -31,8 +31,8 @@ ship_by_value(__name__)
 MIN_WORDS = 50
 #: Most words, in percent, that may belong to a repeated run of three.
 MAX_REPEATED = 50
-#: A line may stand in this many documents of a host, or in this share if that is more.
-LINE_DOCS, LINE_SHARE = 20, 0.05
+#: A line may stand in this many documents of a host.
+LINE_DOCS = 20
 #: Smallest share of its words that a document must keep.
 MIN_KEPT = 0.3
 
@@ -104,28 +104,36 @@ def measure(docs: DataFrame) -> DataFrame:
         "text_hash bigint", "lines array<struct<line:bigint,words:int>>"])
 
 
-def frequent_lines(measured: DataFrame, least: int = LINE_DOCS, share: float = LINE_SHARE) -> DataFrame:
-    """One row per host with lines above the limit: those lines and the first document of each."""
+def frequent_lines(measured: DataFrame, least: int = LINE_DOCS) -> DataFrame:
+    """Lines in more than ``least`` texts of a host: how many, and the first document of each."""
     texts = measured.where("n_words > 0").groupBy("source", "text_hash").agg(
         F.min(F.struct("doc_id", "lines")).alias("d"))
     lines = texts.select("source", F.col("d.doc_id").alias("doc_id"), F.explode(F.array_distinct(
         F.transform("d.lines", lambda x: x["line"]))).alias("line"))
-    counts = lines.groupBy("source", "line").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
-    hosts = texts.groupBy("source").agg(F.greatest(F.lit(least), F.count("*") * share).alias("limit")) \
-        .withColumnRenamed("source", "host")
-    return counts.where(F.col("n") > least).join(hosts, F.col("source").eqNullSafe(F.col("host"))) \
-        .where("n > limit").groupBy("host").agg(F.collect_list(F.struct("line", "first")).alias("frequent"))
+    return lines.groupBy(F.col("source").alias("host"), F.col("line").alias("frequent")).agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("first")).where(F.col("n") > least)
+
+
+def removed_words(measured: DataFrame, frequent: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """_row and ``n_host_words`` of the rows of ``measured`` that lose lines.  The
+    ``broadcast_rows`` most frequent lines are broadcast, the others joined by a shuffle."""
+    lines = measured.select("_row", "source", "doc_id", F.inline("lines"))
+    same = F.col("source").eqNullSafe(F.col("host")) & (F.col("line") == F.col("frequent"))
+    top = frequent.select("n").orderBy(F.desc("n")).limit(broadcast_rows + 1).agg(F.count("*"), F.min("n")).first()
+    if top[0] <= broadcast_rows:
+        found = lines.join(F.broadcast(frequent), same)
+    else:
+        hot, others = F.broadcast(frequent.where(F.col("n") > top[1])), frequent.where(F.col("n") <= top[1])
+        found = lines.join(hot, same).unionByName(lines.join(hot, same, "left_anti").join(others, same))
+    return found.where("first != doc_id").groupBy("_row").agg(F.sum("words").alias("n_host_words"))
 
 
 def judge(docs: DataFrame) -> DataFrame:
     """doc_id, ``MEASURES``, ``base_failed``, ``n_host_words`` (words in removed lines) and ``kept``."""
-    measured = stored(measure(docs))
-    known = small_or_joined(stored(frequent_lines(measured)))
-    judged = measured.join(known, F.col("source").eqNullSafe(F.col("host")), "left").withColumn(
-        "_removed", F.transform(F.filter("frequent", lambda f: f["first"] != F.col("doc_id")), lambda f: f["line"]))
-    removed = F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + F.when(
-        F.array_contains("_removed", x["line"]), x["words"]).otherwise(0))
+    measured = stored(measure(docs).withColumn("_row", F.monotonically_increasing_id()))
+    removed = small_or_joined(stored(removed_words(measured, stored(frequent_lines(measured)))))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
-    return judged.withColumn("n_host_words", F.when(F.size("_removed") > 0, removed).otherwise(0)).select(
+    return measured.select("_row", "doc_id", *MEASURES).join(removed, "_row", "left").withColumn(
+        "n_host_words", F.coalesce("n_host_words", F.lit(0))).select(
         "doc_id", *MEASURES, failed.alias("base_failed"), "n_host_words",
         (~failed & (F.col("n_words") - F.col("n_host_words") >= MIN_KEPT * F.col("n_words"))).alias("kept"))

@@ -187,6 +187,23 @@ def test_line_rules_measure_and_drop_host_lines(spark, texts):
     assert got[1].n_repeat_words == 70 and got[1].base_failed
 
 
+def test_line_limit_does_not_grow_with_the_host(spark):
+    notice, menu = (" ".join(f"{w}{c}" for c in "abcdefghijklmnopqrstuvwxyz" for w in words) for words in (("no", "ti", "ce"), ("me", "nu")))
+    letters = [a + b + c for a in "abcdefghij" for b in "abcdefghij" for c in "abcdefghij"]
+    rows = [(i, f"{notice}\n{menu if i < 21 else letters[i]}\n{letters[i]} end" if i < 30 else letters[i], source)
+            for source in ("h", None) for i in range(1000)]
+    frame = spark.createDataFrame([(i + 1000 * (s is None), t, s) for i, t, s in rows], "doc_id long, text string, source string")
+    got = {r.doc_id: r for r in line_rules.judge(frame).collect()}
+    for first in (0, 1000):
+        assert [got[first + i].n_host_words for i in (0, 1, 20, 21, 29, 30)] == [0, 130, 130, 78, 78, 0]
+        assert got[first].kept and not got[first + 1].kept and not got[first + 29].kept
+    measured = line_rules.measure(frame).withColumn("_row", F.col("doc_id")).cache()
+    frequent = line_rules.frequent_lines(measured).cache()
+    for most in (0, 2, 100):
+        found = line_rules.removed_words(measured, frequent, most).collect()
+        assert {r._row: r.n_host_words for r in found} == {i: r.n_host_words for i, r in got.items() if r.n_host_words}
+
+
 def test_fingerprints_follow_the_order(spark):
     words = [f"w{i}" for i in range(300)]
     cases = [" ".join(words), " ".join(words), " ".join(words[:290] + ["new"] * 3), " ".join(reversed(words)), "", None]
