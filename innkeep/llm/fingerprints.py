@@ -7,7 +7,8 @@ another element (numbered by occurrence), so repetition matters too.  The share
 which two fingerprints agree falls with the edit distance between the texts.
 
 A k-mer's slot is the top of its hash: one hashing pass and one sort per text serve all
-slots, within the row and without Python.
+slots, within the row and without Python.  Texts that repeat k-mers are sorted once more,
+as every further occurrence gets a hash of its own.
 
 Texts without a word (null and empty ones too) have the empty fingerprint; a text of fewer
 than k words is a single k-mer.  Equal texts have equal fingerprints.
@@ -32,7 +33,7 @@ def words(text: Column) -> Column:
 
 
 def kmers(words: Column, k: int = KMER_WORDS) -> Column:
-    """Hashed k-mers with their positions, by hash and then by occurrence."""
+    """Hashed k-mers with their positions, by hash and then by position."""
     last = F.greatest(F.size(words) - k, F.lit(0))
     hashed = F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(
         F.xxhash64(*[F.get(words, i + j) for j in range(k)]).alias("hash"), i.alias("at")))
@@ -40,6 +41,24 @@ def kmers(words: Column, k: int = KMER_WORDS) -> Column:
         .otherwise(F.array().cast("array<struct<hash:bigint,at:int>>"))
 
 
+def numbered(kmers: Column) -> Column:
+    """``kmers`` with occurrences told apart: the first keeps its hash, each further one is
+    hashed with its number.  ``kmers`` must be a plain column, as it is read often."""
+    starts = F.filter(F.transform(kmers, lambda m, i: F.when(
+        (i == 0) | (F.get(kmers, i - 1)["hash"] != m["hash"]), i)), lambda i: i.isNotNull())
+
+    def renumbered(starts: Column) -> Column:
+        numbers = F.flatten(F.transform(starts, lambda s, j: F.sequence(
+            F.lit(0), F.coalesce(F.get(starts, j + 1), F.size(kmers)) - s - 1)))
+        again = F.transform(F.arrays_zip(kmers.alias("kmer"), numbers.alias("number")), lambda m: F.struct(
+            F.when(m["number"] == 0, m["kmer"]["hash"]).otherwise(F.xxhash64(m["kmer"]["hash"], m["number"])).alias("hash"),
+            m["kmer"]["at"].alias("at")))
+        return F.when(F.size(starts) < F.size(kmers), F.sort_array(again)).otherwise(kmers)
+
+    # A lambda over a one-element array names the starts, so they are found once.
+    return F.flatten(F.transform(F.array(starts), renumbered))
+
+
 def signature(kmers: Column) -> Column:
     """One number for each occupied slot: the slot in the top bits, then the hash of its two
     smallest k-mers in text order.  ``kmers`` must be a plain column, as it is read often."""
@@ -65,7 +84,8 @@ def with_signature(docs, text: str, name: str):
     """Adds the signature of column ``text`` as array column ``name``."""
     return docs.withColumn("_words", words(F.col(text))) \
         .withColumn("_kmers", kmers(F.col("_words"))) \
-        .withColumn(name, signature(F.col("_kmers"))).drop("_words", "_kmers")
+        .withColumn("_numbered", numbered(F.col("_kmers"))) \
+        .withColumn(name, signature(F.col("_numbered"))).drop("_words", "_kmers", "_numbered")
 
 
 def written(signature: Column) -> Column:

@@ -213,6 +213,19 @@ def test_fingerprints_follow_the_order(spark):
     assert got[0, 1] == 1 and got[0, 2] > 0.7 and got[0, 3] < 0.1 and got[0, 4] == 0 and got[4, 5] == 1
 
 
+def test_fingerprints_count_repeats(spark):
+    text = " ".join(f"w{i}" for i in range(300)) + " "
+    cases = [text * 3, text * 100, text * 101, "a b c a b c a"]
+    frame = fingerprints.with_signature(spark.createDataFrame(list(enumerate(cases)), "id int, text string"), "text", "s")
+    pairs = frame.alias("a").join(frame.alias("b"), F.expr("a.id = 1"))
+    got = {r[0]: r[1] for r in pairs.select("b.id", fingerprints.likeness(F.col("a.s"), F.col("b.s"))).collect()}
+    assert got[0] < 0.2 and got[1] == 1 and got[2] > 0.8
+    few = spark.createDataFrame([(cases[3],)], "text string").select(fingerprints.kmers(fingerprints.words(F.col("text"))).alias("k"))
+    before, after = few.select("k", fingerprints.numbered(F.col("k"))).first()
+    assert len({m.hash for m in before}) == 3 and len({m.hash for m in after}) == 5
+    assert sorted(m.at for m in after) == list(range(5)) and after == sorted(after)
+
+
 def test_archives_of_both_versions_come_back(spark, tmp_path):
     page = b"HTTP/1.0 200 OK\r\n\r\n" + b"<p>" * 400
     first = b"filedesc://a 0.0.0.0 20080430204825 text/plain 4\n1 0\n\n"
