@@ -2,11 +2,15 @@
 
 E-mail and IP addresses, payment cards and phone numbers in strict form are always found.
 People also write them loosely (a phone number without its plus sign, an address with
-"at" spelled out).  High-recall generators propose such spans, overlapping ones included.
-Boosted trees learn from the whole corpus what separates proposals that are strictly valid
-from those that are not, by format and context only, never by the strict rule itself.  A
-look-alike is reported when its score passes a threshold calibrated on the half of the
-documents that the trees have not seen.
+"at" spelled out).  High-recall generators propose such spans.  Boosted trees learn from the
+whole corpus, by format and context only, what separates the corpus's own strict matches,
+rewritten in loose forms, from proposals that are something else.  A look-alike is reported
+when its score passes a threshold calibrated on the half of the documents that the trees have
+not seen.
+
+Proposals that would be valid in strict form may be what is looked for, so they are no
+counterexamples, and look-alikes are found however many there are.  Excepted are bare runs of
+digits and plain words before "at" and a domain: mostly order numbers and "look at example.com".
 
 Format and context are yes/no features, so a corpus of any size boils down to at most
 ``2 ** len(FEATURES)`` feature patterns with counts.  Trees are fitted and applied to those
@@ -42,14 +46,20 @@ OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 
 LOOSE_NUMBER = r"(?<![A-Za-z0-9.])\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,22}+(?![A-Za-z0-9])"
 LOOSE_ADDRESS = (r"\b[A-Za-z0-9._%+-]{1,64}\x20?(?:@|\(at\)|\[at\]|\x20at\x20)\x20?"
-                 r"[A-Za-z0-9-]{1,63}(?:\x20?(?:\.|\(dot\)|\[dot\]|\x20dot\x20)\x20?[A-Za-z0-9-]{2,24}){1,4}")
+                 r"[A-Za-z0-9-]{1,63}(?:(?:\.|\x20\.\x20|\x20?(?:\(dot\)|\[dot\]|\x20dot\x20)\x20?)[A-Za-z0-9-]{2,24}){1,4}")
+AT, DOT = r"\x20*(?:@|\(at\)|\[at\]|\x20at\x20)\x20*", r"\x20*(?:\.|\(dot\)|\[dot\]|\x20dot\x20)\x20*"
+#: Loose proposals that are mostly something else.
+PLAIN = r"^(?:[0-9]+|[A-Za-z]+\x20at\x20[A-Za-z0-9.-]+)$"
+#: Ways to write the signs of an address.
+SPELLED = [(" at ", "."), (" at ", " dot "), ("(at)", "."), (" (at) ", " (dot) "), ("[at]", "[dot]"), (" @ ", ".")]
 
 #: Format features test the span with all digits written as 0, context features what stands before it.
 FEATURES = {
     "bracket": ("span", r"\("), "dash": ("span", r"-"), "dot": ("span", r"\."), "blank": ("span", r"\x20"),
     "last_four_apart": ("span", r"[^0]0000$"), "groups_of_three": ("span", r"(?:^|[^0])000[^0]000"),
     "ten_or_more": ("span", r"(?:0[^0]*){10}"), "thirteen_or_more": ("span", r"(?:0[^0]*){13}"),
-    "letters": ("span", r"[A-Za-z]"),
+    "letters": ("span", r"[A-Za-z]"), "at_word": ("span", r"\x20at\x20"), "at_bracket": ("span", r"[(\[]at[)\]]"),
+    "dot_word": ("span", r"[(\[\x20]dot[)\]\x20]"), "plain": ("span", PLAIN),
     "cue": ("before", r"(?i)(?:phone|tel|call|fax|mobile|cell|contact|card|visa|mail|reach|write)[^A-Za-z0-9]*$"),
     "code_before": ("before", r"[=#:/_]\x20?$"),
 }
@@ -73,7 +83,31 @@ def _strict(body: Column) -> Column:
         F.filter(matches(body, PHONE, 3), lambda s: F.char_length(_digits(s)).between(9, 15)))
 
 
-def _pattern(body: Column, span: Column) -> Column:
+def _loose_forms(span: Column) -> Column:
+    """A strict match as people write it loosely; nothing for IP addresses."""
+    name, host = F.substring_index(span["text"], "@", 1), F.substring_index(span["text"], "@", -1)
+    unsigned = F.substring(span["text"], 2, 2**31 - 1)
+    local = F.regexp_replace(unsigned, r"^[0-9]{1,3}[\x20.-]+(?=.{9})", "")
+    dashed = [F.regexp_replace(F.regexp_replace(n, "^[^0-9]+", ""), "[^0-9]+", "-") for n in (unsigned, local)]
+    return F.when(span["kind"] == 0, F.array(*[
+        F.concat(name, F.lit(at), F.replace(host, F.lit("."), F.lit(dot))) for at, dot in SPELLED])) \
+        .when(span["kind"] == 2, F.array(F.regexp_replace(_digits(span), "([0-9]{4})(?=[0-9])", "$1."))) \
+        .when(span["kind"] == 3, F.array(unsigned, local, *dashed)) \
+        .otherwise(F.array().cast("array<string>"))
+
+
+def _something_else(span: Column, strict: Column) -> Column:
+    """Whether a loose span is certainly or mostly no personal data of its kind."""
+    address = F.regexp_replace(F.regexp_replace(span["text"], AT, "@"), DOT, ".")
+    n = F.char_length(_digits(span))
+    possible = F.when(span["kind"] == 5, address.rlike(r"^[^@]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+$")) \
+        .otherwise(n.between(9, 11) | _card_number(span))
+    ip = F.exists(strict, lambda b: (b["kind"] == 1) & (b["text"] == span["text"]))
+    alone = ~F.exists(strict, lambda b: (b["start"] < span["stop"]) & (span["start"] < b["stop"]))
+    return ip | (alone & (~possible | span["text"].rlike(PLAIN)))
+
+
+def _pattern(body: Column, span: Column | dict[str, Column]) -> Column:
     """The span's features as the bits of a number."""
     read = {"span": F.regexp_replace(span["text"], "[0-9]", "0"),
             "before": F.substring(body, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)) + 1,
@@ -97,10 +131,15 @@ def _proposed(docs: DataFrame) -> DataFrame:
 
 def accepted_patterns(docs: DataFrame, precision: float = PRECISION) -> list[int]:
     """Feature patterns whose spans count as personal data.  Trees are fitted on half of the
-    documents; the threshold is the lowest score from which on proposals of the other half
-    are valid in at least ``precision`` of the cases."""
+    documents; the threshold is the lowest score from which on examples of the other half
+    are rewritten strict matches in at least ``precision`` of the cases."""
+    body = F.coalesce(F.col("text"), F.lit(""))
+    rewritten = F.flatten(F.transform("strict", lambda s: F.transform(_loose_forms(s), lambda form: F.struct(
+        _pattern(body, {"start": s["start"], "text": form}).alias("pattern"), F.lit(True).alias("valid")))))
+    others = F.transform(F.filter("proposed", lambda p: _something_else(p["span"], F.col("strict"))), lambda p: F.struct(
+        p["pattern"].alias("pattern"), F.lit(False).alias("valid")))
     seen = _proposed(docs).select(
-        (F.xxhash64("text") % 2 == 0).alias("fit"), F.explode("proposed").alias("p"))
+        (F.xxhash64("text") % 2 == 0).alias("fit"), F.explode(F.concat(rewritten, others)).alias("p"))
     counts = seen.groupBy("p.pattern").agg(*[
         F.count_if(F.col("fit") == fit if valid is None else (F.col("fit") == fit) & (F.col("p.valid") == valid))
         .alias(name) for name, fit, valid in (

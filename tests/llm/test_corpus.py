@@ -177,6 +177,23 @@ def test_private_data_in_strict_form(spark):
     assert got[0].base_sha256 == sha(b"email:9:29") and got[5].base_sha256 == sha(b"")
 
 
+def test_private_data_in_loose_form(spark):
+    # Made-up people, numbers and addresses; loose forms outnumber the strict ones.
+    rng = random.Random(5)
+    number = lambda: f"({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}"
+    strict = [f"so +1 {number()} or no.{i}@mail.example.com it is" for i in range(60)]
+    other = [f"item {rng.randint(10**9, 10**10)} of 2024-01-{10 + i % 20} from 10.20.30.{i} look at example.com now" for i in range(60)]
+    loose = [f"so {('1 ' + number(), number(), number()[1:4] + '-555-0199')[i % 3]} or "
+             f"no.{i}{(' at mail.example.com', ' (at) mail (dot) example (dot) com', ' at mail dot example dot com')[i % 3]}. It is"
+             for i in range(600)]
+    frame = spark.createDataFrame(list(enumerate(strict + other + loose)), "doc_id long, text string")
+    got = {r.doc_id: [s.split(":") for s in r.spans.split(",") if s] for r in private_data.private_data_report(frame).collect()}
+    assert all([s[0] for s in got[i]] == ["phone", "email"] for i in range(60))
+    assert all([s[0] for s in got[i]] == ["ip"] for i in range(60, 120))
+    for i, text in enumerate(loose, 120):
+        assert [text[int(a):int(b)] for _, a, b in got[i]] == text[3:-7].split(" or ")
+
+
 def test_line_rules_measure_and_drop_host_lines(spark, texts):
     notice = "this notice stands on every page of the host and says nothing at all " * 5
     rows = [(i, f"{notice}\nbut text number {'abcdefghij'[i % 10]}{'klm'[i // 10]} is new", "h") for i in range(30)]
