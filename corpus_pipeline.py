@@ -24,9 +24,24 @@ def reject_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group linked by similar texts."""
-    copies = jaccard_join.similar_groups(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(small_or_joined(stored(copies)), "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of each group linked by similar texts, once.  Rows are
+    told apart by a hash of all columns, as an id may be missing or come twice."""
+    keyed = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    groups = jaccard_join.similar_groups(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    rows = stored(groups.groupBy(F.col("doc_id").alias("_row")).agg(
+        F.min("component_id").alias("group"), F.count("*").alias("times"))
+        .join(keyed.select("_row", "doc_id").distinct(), "_row"))
+    firsts = stored(rows.groupBy("group").agg(F.count("*").alias("n"), F.min(F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")).where("n > 1")
+        .select("group", F.col("first._row").alias("first")))
+    gone = stored(rows.join(small_or_joined(firsts), "group").where("_row != first").select("_row"))
+    kept = keyed.join(small_or_joined(gone), "_row", "left_anti")
+    repeated = stored(rows.where("times > 1").select("_row"))
+    if not repeated.isEmpty():
+        repeated = small_or_joined(repeated)
+        kept = kept.join(repeated, "_row", "left_anti").unionByName(
+            kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
+    return kept.select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,13 +52,15 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Whole documents, as often as the mix takes their words.  A document taken one and a half
-    times appears once or twice, by a hash of its id."""
-    taken = mixing.mix_report(docs).where("taken > 0").groupBy("doc_id").agg(
-        (F.sum("taken") / F.sum("size")).alias("times"))
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 20)) / (1 << 20)
-    copies = taken.select("doc_id", F.floor(F.col("times") + chance).cast("int").alias("copies")).where("copies > 0")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))) \
-        .select(*docs.columns)
+    times appears once or twice, by a hash of its id, or of its text if it has none.  Documents
+    without an id are taken equally often."""
+    taken = mixing.mix_report(docs).where("size > 0").groupBy(F.col("doc_id").alias("_id")).agg(
+        (F.sum("taken") / F.sum("size")).alias("times")).where("times > 0")
+    name = F.coalesce(F.col("doc_id"), F.xxhash64("text"))
+    chance = F.pmod(F.xxhash64(name, F.lit("mix")), F.lit(1 << 20)) / (1 << 20)
+    return docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))) \
+        .withColumn("copies", F.floor(F.col("times") + chance).cast("int")).where("copies > 0") \
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

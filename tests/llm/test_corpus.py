@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from innkeep.llm import (archives, convnet, fingerprints, jaccard_join, jobs, line_rules, mixing, passages,
                          private_data, secrets, tokens)
 
@@ -62,6 +63,16 @@ def test_near_copies_match_all_pairs(docs, texts):
     assert len(set(group)) < len(group) - 20
 
 
+def test_stages_keep_documents_with_repeated_or_missing_ids(spark, texts):
+    a, b, c, d, e = texts[:5]
+    rows = [(1, a), (1, a), (1, b), (2, b + " end"), (3, c), (None, c), (None, d), (None, e), (4, "")]
+    frame = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.drop_near_copies(spark, frame, "").cache()
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, a), (1, b), (3, c), (None, d), (None, e), (4, "")])
+    mixed = corpus_pipeline.mix_by_weight(spark, kept, "").collect()
+    assert {(r.doc_id, r.text) for r in mixed} == {(1, a), (1, b), (3, c), (None, d), (None, e)}
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_linked_sets_share_enough_keys(seed):
     rng = np.random.default_rng(seed)
