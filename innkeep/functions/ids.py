@@ -23,11 +23,12 @@ def _splits(df: DataFrame, order_col: str, buckets: int) -> list[float]:
 
 
 def dense_ids(df: DataFrame, order_col: str, start: Column | int = 0,
-              id_col: str = "new_id", buckets: int | None = None) -> DataFrame:
+              id_col: str = "new_id", buckets: int | None = None, then: list[str] | None = None) -> DataFrame:
     """Adds ``id_col`` = start + rank of ``order_col`` (1-based, ascending).
 
-    ``order_col`` must be numeric, unique and non-null; ``start`` may be a literal or a
-    one-row scalar column expression such as a broadcast maximum.
+    ``order_col`` must be numeric and non-null, and unique unless the columns ``then`` put
+    equal values in order; ``start`` may be a literal or a one-row scalar column expression
+    such as a broadcast maximum.
     """
     spark = df.sparkSession
     if buckets is None:
@@ -44,7 +45,7 @@ def dense_ids(df: DataFrame, order_col: str, start: Column | int = 0,
         "_b", (F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_off"))
     offsets = F.broadcast(offsets.fillna(0, ["_off"]))
-    within = F.row_number().over(Window.partitionBy("_b").orderBy(order_col))
+    within = F.row_number().over(Window.partitionBy("_b").orderBy(order_col, *(then or [])))
     start_col = start if isinstance(start, Column) else F.lit(start)
     return bucketed.join(offsets, "_b").withColumn(
         id_col, (start_col + F.col("_off") + within).cast("long")).drop("_k", "_b", "_off")
