@@ -1,4 +1,4 @@
-"""Corpus jobs over a folder of tables: ``documents``, ``labels``.  Each takes the session and
+"""Corpus jobs over a folder of tables: ``documents``, ``labels``, ``benchmark``.  Each takes the session and
 the folder and returns one row per document."""
 
 from __future__ import annotations
@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innkeep.llm import convnet, jaccard_join, line_rules, mixing, passages, private_data, secrets, tokens
+from innkeep.llm import convnet, importance, jaccard_join, line_rules, mixing, passages, private_data, secrets, tokens
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -57,3 +57,8 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each document loses when passages that stand elsewhere too are removed."""
     return passages.repeat_report(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the benchmark's texts."""
+    return importance.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
