@@ -12,7 +12,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innkeep.operators import approx, billing, booking, identity, quality, reports, rooms, services
+from innkeep.operators import accounts, approx, billing, booking, identity, quality, reports, rooms, services
 from innkeep.plans import bookings, deletes, ingest, inserts, layout, snapshot
 from innkeep.sources.conform import conform
 from innkeep.sources.schema import PAYMENTS, TIMED_REQUESTS
@@ -391,6 +391,18 @@ def cluster_persons_by_phone(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layout.cluster_persons_by_phone(_t(spark, tables_dir), path)
 
 
+# Accounts ------------------------------------------------------------------------
+
+def settle_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each stay its guest's payments cover, the oldest stay first."""
+    return accounts.settle_stays(_t(spark, tables_dir))
+
+
+def guest_account_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charges and payments of every guest in order of time, with the balance after each."""
+    return accounts.guest_account_history(_t(spark, tables_dir))
+
+
 # Identity and approximate aggregates -------------------------------------------
 
 def person_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
