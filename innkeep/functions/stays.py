@@ -14,11 +14,18 @@ which are bounded by the calendar rather than by the number of rows:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from innkeep.functions.shipping import ship_by_value
 from innkeep.sources.tables import HotelTables
 
+ship_by_value(__name__)
+
 
 def linked_stays(t: HotelTables) -> DataFrame:
     """room, reservation_id, arrival, departure for each distinct stay linked to a
@@ -111,3 +118,57 @@ def night_overlaps(requests: DataFrame, stays: DataFrame) -> DataFrame:
     counted = reqs.join(at_dep, ["room", "departure"]).join(at_arr, ["room", "arrival"])
     return counted.select("request_id", (F.col("arr_lt") - F.col("dep_le")).cast("long")
                           .alias("conflicting_stays")).where(F.col("conflicting_stays") > 0)
+
+
+def day_number(date: str) -> Column:
+    """A date as days since 1970."""
+    return F.datediff(date, F.lit(dt.date(1970, 1, 1)))
+
+
+def _take_in_order(by_nights: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        room, taken = None, set()
+        for rows in batches:
+            kept = []
+            for r in rows.itertuples(index=False):
+                if r.room != room:
+                    room, taken = r.room, set()
+                days = range(r.a, r.d if by_nights else r.d + 1)
+                kept.append(taken.isdisjoint(days if by_nights else (r.a, r.d)))
+                if kept[-1]:
+                    taken.update(days)
+            yield rows[kept]
+    return run
+
+
+def first_come(stays: DataFrame, by_nights: bool) -> DataFrame:
+    """The stays that get their room when each room's stays are taken by ascending id, and one
+    that clashes with an earlier one is turned away.
+
+    ``stays``: id, room, a, d (arrival and departure as day numbers, a <= d).  Two stays clash when
+    they share a night, or else, with ``by_nights`` false, when the later one arrives or leaves
+    within the other, ends included.  Of several stays of a room with the same dates only the first
+    can get it: what turns that one away turns away the others, too.  So each room brings at most
+    one row for each pair of dates, however many stays ask for it, and one task can take them in
+    order, remembering the days taken.
+    """
+    firsts = stays.groupBy("room", "a", "d").agg(F.min("id").alias("id"))
+    return firsts.repartition("room").sortWithinPartitions("room", "id") \
+        .mapInPandas(_take_in_order(by_nights), firsts.schema)
+
+
+def free_periods(rooms: DataFrame, stays: DataFrame, first: dt.date, end: dt.date) -> DataFrame:
+    """room, free_from, free_until: every longest run of nights from ``first`` to the night before
+    ``end`` that no stay (room, arrival, departure) takes; free_until is the day after the last.
+
+    Only the latest departure for each day of arrival matters, so a busy room costs no more rows
+    than there are days.
+    """
+    taken = stays.where((F.col("arrival") < F.col("departure")) & (F.col("departure") > F.lit(first))
+                        & (F.col("arrival") < F.lit(end))).groupBy("room", "arrival").agg(F.max("departure").alias("departure"))
+    # A last arrival at the end closes each room's last period.
+    closed = taken.join(rooms.select("room"), "room", "left_semi").unionByName(
+        rooms.select("room", F.lit(end).alias("arrival"), F.lit(end).alias("departure")))
+    earlier = Window.partitionBy("room").orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
+    return closed.select("room", F.greatest(F.max("departure").over(earlier), F.lit(first)).alias("free_from"),
+                         F.col("arrival").alias("free_until")).where("free_from < free_until")

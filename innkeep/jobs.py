@@ -13,7 +13,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from innkeep.operators import accounts, approx, billing, booking, identity, quality, reports, rooms, services
-from innkeep.plans import bookings, deletes, ingest, inserts, layout, snapshot
+from innkeep.plans import bookings, deletes, ingest, inserts, layout, reseating, snapshot
 from innkeep.sources.conform import conform
 from innkeep.sources.schema import PAYMENTS, TIMED_REQUESTS
 from innkeep.sources.store import ensure_checkpoint_dir, new_run_folder, run_name, warehouse_root
@@ -312,6 +312,17 @@ def book_reservations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bookings.run_bookings(_t(spark, tables_dir), new_run_folder(spark, "book_reservations"))
 
 
+def room_vacancies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every period from 2023 to 2025 in which a room stands free."""
+    return rooms.room_vacancies(_t(spark, tables_dir))
+
+
+def reseat_overlapping_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves double-booked stays to free rooms of the same type, the earliest reservation keeping
+    its room; returns the moves."""
+    return reseating.run_reseating(_t(spark, tables_dir), new_run_folder(spark, "reseat_overlapping_stays"))
+
+
 # Loading, inserts and deletes --------------------------------------------------
 
 def ingest_hotel_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,22 +12,19 @@ step that applies decides the outcome:
 ``decide_reservations`` judges every request alone against stored data, as joins and
 one ordered ``when`` chain.  ``book_reservations`` runs the requests in request_id
 order, each seeing the stays booked by earlier requests: only that last dependency
-leaves the JVM, as a per-room fold over Arrow batches.
+leaves the JVM, as a pass over each room's distinct dates.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from innkeep.functions.columns import whole_units
 from innkeep.functions.ids import dense_ids
-from innkeep.functions.shipping import ship_by_value
 from innkeep.functions.skew import skew_safe_join
+from innkeep.functions.stays import day_number, endpoint_conflicts, first_come, linked_stays, night_overlaps
 from innkeep.sources.store import ensure_checkpoint_dir
-from innkeep.functions.stays import endpoint_conflicts, linked_stays, night_overlaps
 from innkeep.sources.tables import HotelTables
 
 ROOM_NOT_FOUND = "room_not_found"
@@ -38,8 +35,6 @@ INVALID_REQUEST = "invalid_request"
 DUPLICATE_STAY = "duplicate_stay"
 BOOKED = "booked"
 
-ship_by_value(__name__)
-
 
 def requests_of(t: HotelTables) -> DataFrame:
     return t.distinct("booking_requests")
@@ -165,153 +160,34 @@ def decide_reservations(t: HotelTables, overlap: str = "endpoints",
 
 # Sequential booking ---------------------------------------------------------------
 
-FOLD_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()),
-                            T.StructField("outcome", T.StringType())])
+def _booked_at_endpoints(requests: DataFrame, booked: DataFrame) -> DataFrame:
+    """Adds ``first_a`` and ``first_d``: the smallest id among the ``booked`` stays of the room that
+    contain the day of arrival or departure."""
+    cover = booked.select("room", "id", F.explode(F.sequence("a", "d")).alias("day")) \
+        .groupBy("room", "day").agg(F.min("id").alias("first"))
+    for end in ("a", "d"):
+        requests = requests.join(cover.select(F.col("room").alias("room_number"), F.col("day").alias(end),
+                                              F.col("first").alias(f"first_{end}")), ["room_number", end], "left")
+    return requests
 
 
-def fold_sorted(batches):
-    """Books candidate requests arriving sorted by (room_number, request_id).
+def sequential_outcomes(judged: DataFrame) -> DataFrame:
+    """request_id, outcome for all requests, each seeing the stays booked before it.
 
-    Columns in: request_id, room_number, a, d (days since epoch, may be null),
-    stored_conflict, invalid, duplicate, and optionally forced (a stay already known
-    to be booked, which is only recorded).  A request conflicts when an endpoint
-    falls inside a stay booked earlier for its room (ends included); a request that
-    fails for other reasons books nothing, but a conflict still wins over its own
-    failure.  State is the set of days covered by this room's bookings, so memory is
-    bounded by the calendar, not by the number of requests.
-    """
-    room, covered = None, set()
-    for pdf in batches:
-        out = []
-        forced_col = pdf["forced"] if "forced" in pdf else [False] * len(pdf)
-        for r, forced in zip(pdf.itertuples(index=False), forced_col):
-            if r.room_number != room:
-                room, covered = r.room_number, set()
-            a = None if pd.isna(r.a) else int(r.a)
-            d = None if pd.isna(r.d) else int(r.d)
-            if forced:
-                out.append(BOOKED)
-                covered.update(range(a, d + 1))
-            elif r.stored_conflict or a in covered or d in covered:
-                out.append(DATE_CONFLICT)
-            elif r.invalid:
-                out.append(INVALID_REQUEST)
-            elif r.duplicate:
-                out.append(DUPLICATE_STAY)
-            else:
-                out.append(BOOKED)
-                covered.update(range(a, d + 1))
-        yield pd.DataFrame({"request_id": pdf["request_id"].astype("int64").values,
-                            "outcome": out})
-
-
-def _fold(cands: DataFrame) -> DataFrame:
-    return cands.repartition("room_number") \
-        .sortWithinPartitions("room_number", "request_id") \
-        .mapInPandas(fold_sorted, FOLD_SCHEMA)
-
-
-def _first_covering(stays: DataFrame, name: str) -> DataFrame:
-    """room_number, day, ``name``: smallest request_id among ``stays`` (request_id,
-    room_number, a, d) whose days a..d contain ``day``."""
-    return stays.select("room_number", "request_id", F.explode(F.sequence("a", "d")).alias("day")) \
-        .groupBy("room_number", "day").agg(F.min("request_id").alias(name))
-
-
-def _at_endpoints(df: DataFrame, cover: DataFrame, name: str) -> DataFrame:
-    """Adds ``name``_a and ``name``_d: ``cover``'s value on each endpoint day."""
-    at_a = cover.select("room_number", F.col("day").alias("a"), F.col(name).alias(f"{name}_a"))
-    at_d = cover.select("room_number", F.col("day").alias("d"), F.col(name).alias(f"{name}_d"))
-    return df.join(at_a, ["room_number", "a"], "left").join(at_d, ["room_number", "d"], "left")
-
-
-def _round_outcomes(cands: DataFrame, rounds: int) -> DataFrame:
-    """Sequential booking of busy rooms, decided mostly in parallel rounds.
-
-    A bookable request (no stored conflict, valid, not a duplicate) is certainly
-    booked when no undecided or booked request with a smaller id covers one of its
-    endpoint days, and certainly conflicted when a booked one does.  Each round
-    decides at least the earliest undecided request of every room using only
-    per-(room, day) minima, never request pairs.  What is left after ``rounds``
-    goes through the ordered fold together with the booked stays covering its
-    dates.  Requests that cannot book are settled last against the final bookings.
-    """
-    ensure_checkpoint_dir(cands.sparkSession)
-    cant = F.col("stored_conflict") | F.col("invalid") | F.col("duplicate")
-    bookable = cands.where(~cant)
-    others = cands.where(cant)
-    state = bookable.select("request_id", "room_number", "a", "d",
-                            F.lit(None).cast("string").alias("state")).checkpoint()
-    for _ in range(rounds):
-        live = state.where(F.col("state").isNull() | (F.col("state") == BOOKED))
-        cover = _first_covering(live, "first_live").join(
-            _first_covering(live.where(F.col("state") == BOOKED), "first_booked"),
-            ["room_number", "day"], "left")
-        probe = _at_endpoints(_at_endpoints(state.where(F.col("state").isNull()),
-                                            cover.select("room_number", "day", "first_live"),
-                                            "first_live"),
-                              cover.select("room_number", "day", "first_booked"), "first_booked")
-        rid = F.col("request_id")
-        blocked = F.coalesce(F.col("first_booked_a") < rid, F.lit(False)) \
-            | F.coalesce(F.col("first_booked_d") < rid, F.lit(False))
-        free = (F.col("first_live_a") == rid) & (F.col("first_live_d") == rid)
-        decided = probe.select("request_id", "room_number", "a", "d",
-                               F.when(blocked, F.lit(DATE_CONFLICT))
-                               .when(free, F.lit(BOOKED)).alias("state"))
-        state = state.where(F.col("state").isNotNull()).unionByName(decided).checkpoint()
-        if state.where(F.col("state").isNull()).limit(1).count() == 0:
-            break
-    residue = state.where(F.col("state").isNull())
-    booked = state.where(F.col("state") == BOOKED)
-    residue_days = residue.select("room_number", F.col("a").alias("day")).unionByName(
-        residue.select("room_number", F.col("d").alias("day"))).distinct()
-    forced = booked.select("request_id", "room_number", "a", "d",
-                           F.explode(F.sequence("a", "d")).alias("day")) \
-        .join(residue_days, ["room_number", "day"], "left_semi") \
-        .select("request_id", "room_number", "a", "d").distinct()
-    no = F.lit(False)
-    fold_in = residue.select("request_id", "room_number", "a", "d", no.alias("stored_conflict"),
-                             no.alias("invalid"), no.alias("duplicate"), no.alias("forced")) \
-        .unionByName(forced.select("request_id", "room_number", "a", "d", no.alias("stored_conflict"),
-                                   no.alias("invalid"), no.alias("duplicate"),
-                                   F.lit(True).alias("forced")))
-    folded = _fold(fold_in).join(residue.select("request_id"), "request_id", "left_semi")
-    bookable_out = state.where(F.col("state").isNotNull()) \
-        .select("request_id", F.col("state").alias("outcome")).unionByName(folded)
-    final = bookable.join(bookable_out.where(F.col("outcome") == BOOKED), "request_id", "left_semi")
-    settled = _at_endpoints(others, _first_covering(final, "first_booked"), "first_booked")
-    rid = F.col("request_id")
-    hit = F.col("stored_conflict") | F.coalesce(F.col("first_booked_a") < rid, F.lit(False)) \
-        | F.coalesce(F.col("first_booked_d") < rid, F.lit(False))
-    others_out = settled.select("request_id", F.when(hit, F.lit(DATE_CONFLICT))
-                                .when(F.col("invalid"), F.lit(INVALID_REQUEST))
-                                .otherwise(F.lit(DUPLICATE_STAY)).alias("outcome"))
-    return bookable_out.unionByName(others_out)
-
-
-def sequential_outcomes(judged: DataFrame, hot_rooms: list | None = None,
-                        rounds: int = 8) -> DataFrame:
-    """request_id, outcome for all requests, each seeing earlier bookings.
-
-    Requests failing a room step are settled without the fold.  The rest are
-    hash-partitioned by room and sorted by request_id within each partition, and
-    one Arrow stream per partition folds them in order.  Rooms in ``hot_rooms``
-    (too many requests for one task) are decided in parallel rounds first.
+    ``judged`` should be stored, as it is read twice.  The requests that nothing but an earlier
+    booking can stop are booked in order (``first_come``); then every request is held against
+    those bookings.  One that fails for another reason books nothing, but a conflict still wins
+    over its own failure.
     """
-    fixed = judged.where(F.col("room_step").isNotNull()).select(
-        "request_id", F.col("room_step").alias("outcome"))
-    epoch = F.lit("1970-01-01").cast("date")
-    cands = judged.where(F.col("room_step").isNull()).select(
-        "request_id", "room_number",
-        F.datediff("arrival", epoch).alias("a"), F.datediff("departure", epoch).alias("d"),
-        "stored_conflict", "invalid", "duplicate")
-    if not hot_rooms:
-        return fixed.unionByName(_fold(cands))
-    ensure_checkpoint_dir(judged.sparkSession)
-    cands = cands.checkpoint()
-    is_hot = F.col("room_number").isin(hot_rooms)
-    return fixed.unionByName(_fold(cands.where(~is_hot))) \
-        .unionByName(_round_outcomes(cands.where(is_hot), rounds))
+    asked = judged.withColumns({"a": day_number("arrival"), "d": day_number("departure")})
+    bookable = asked.where("room_step is null and not (stored_conflict or invalid or duplicate)")
+    booked = first_come(bookable.select(F.col("request_id").alias("id"), F.col("room_number").alias("room"), "a", "d"),
+                        by_nights=False)
+    met = _booked_at_endpoints(asked.where("room_step is null"), booked)
+    conflict = F.col("stored_conflict") | (F.coalesce(F.least("first_a", "first_d") < F.col("request_id"), F.lit(False)))
+    return judged.where("room_step is not null").select("request_id", F.col("room_step").alias("outcome")).unionByName(
+        met.select("request_id", F.when(conflict, F.lit(DATE_CONFLICT)).when(F.col("invalid"), F.lit(INVALID_REQUEST))
+                   .when(F.col("duplicate"), F.lit(DUPLICATE_STAY)).otherwise(F.lit(BOOKED)).alias("outcome")))
 
 
 def decide_in_order(t: HotelTables, overlap: str = "endpoints",
@@ -322,7 +198,7 @@ def decide_in_order(t: HotelTables, overlap: str = "endpoints",
     ensure_checkpoint_dir(t.spark)
     hot = t.hot("booking_requests", "room_number")
     judged = _judged(t, overlap, book_unflagged, stored_stays, hot).checkpoint()
-    outcomes = sequential_outcomes(judged, [room for room in hot if room is not None])
+    outcomes = sequential_outcomes(judged)
     facts = judged.select("request_id", "customer_id", "arrival", "departure",
                           "people_amount", "room_number", "cost")
     return facts.join(outcomes, "request_id").withColumn("total", _price()).drop("cost")

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innkeep.functions.stays import linked_stays
+from innkeep.functions.stays import free_periods, linked_stays
 from innkeep.sources.tables import HotelTables
 
 
@@ -42,6 +42,15 @@ def available_rooms_on_date(t: HotelTables, day: dt.date = dt.date(2024, 8, 15))
     return t.ids("rooms", "room_number").join(busy, "room_number", "left_anti")
 
 
+def room_vacancies(t: HotelTables, first: dt.date = dt.date(2023, 1, 1), end: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
+    """Every longest run of nights for which a room stands free, within the nights from ``first``
+    to the one before ``end``."""
+    rooms = t.ids("rooms", "room_number").withColumnRenamed("room_number", "room")
+    return free_periods(rooms, linked_stays(t), first, end).select(
+        F.col("room").alias("room_number"), "free_from", "free_until",
+        F.datediff("free_until", "free_from").alias("nights"))
+
+
 def occupied_room_nights_by_day(t: HotelTables) -> DataFrame:
     """Per night: distinct stays covering it and distinct rooms linked to them."""
     stays = t.keyed("reservations", "reservation_id", "arrival", "departure")

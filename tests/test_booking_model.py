@@ -1,15 +1,18 @@
 """Sequential booking against a plain, one-request-at-a-time model of the procedure."""
 
 import os
+import random
+from datetime import timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from innkeep.functions.skew import HOT_KEY_ROWS_CONF, hot_keys
 from innkeep.operators import booking
 from innkeep.plans.bookings import run_bookings
+from innkeep.sources.schema import SPECS
 from innkeep.sources.store import new_run_folder
 from innkeep.sources.tables import HotelTables
 
@@ -121,7 +124,7 @@ def test_booking_run_is_idempotent(spark, sf0001):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_busy_rooms_decided_in_rounds_match_sequential_model(spark, scale):
+def test_busy_rooms_match_sequential_model(spark, scale):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     spark.conf.set(HOT_KEY_ROWS_CONF, "20")
     try:
@@ -134,12 +137,30 @@ def test_busy_rooms_decided_in_rounds_match_sequential_model(spark, scale):
     assert got == sequential_model(folder)
 
 
-def test_rounds_and_fold_agree_for_any_number_of_rounds(spark, sf0001):
-    judged = booking._judged(HotelTables(spark, sf0001))
-    epoch = F.lit("1970-01-01").cast("date")
-    cands = judged.where(F.col("room_step").isNull()).select(
-        "request_id", "room_number", F.datediff("arrival", epoch).alias("a"),
-        F.datediff("departure", epoch).alias("d"), "stored_conflict", "invalid", "duplicate")
-    expected = sorted(map(tuple, booking._fold(cands).collect()))
-    for rounds in (0, 1, 20):
-        assert sorted(map(tuple, booking._round_outcomes(cands, rounds).collect())) == expected
+def test_one_room_with_very_many_requests_matches_sequential_model(spark, sf0001, tmp_path):
+    """Made-up requests: two thirds ask for the same room, in every length, order and kind of fault."""
+    for name in ("rooms", "room_types", "guests", "reservations", "reservation_rooms"):
+        pq.write_table(pq.read_table(os.path.join(sf0001, f"{name}.parquet")), tmp_path / f"{name}.parquet")
+    rng = random.Random(17)
+    taken = {link["room_id"] for link in _table(sf0001, "reservation_rooms")}
+    room, other = [r["room_number"] for r in _table(sf0001, "rooms") if r["is_reserved"] == 1 and r["room_type_id"] in range(1, 9)
+                   and r["room_number"] in taken][:2]
+    guests = [g["customer_id"] for g in _table(sf0001, "guests")]
+    stays = [s for s in _table(sf0001, "reservations") if s["arrival"] and s["departure"]]
+    rows = []
+    for i in range(20_000):
+        arrival = D(2023, 1, 1) + timedelta(rng.randint(0, 1400))
+        asked = [i, rng.choice(guests), arrival, arrival + timedelta(int(rng.expovariate(0.2))), 1, room if rng.random() < .67 else other]
+        if rng.random() < .1:
+            asked[rng.randint(1, 4)] = None
+        elif rng.random() < .1:
+            asked[1:4] = [(s := rng.choice(stays))["customer_id"], s["arrival"], s["departure"]]
+        elif rng.random() < .05:
+            asked[2:4] = asked[3], asked[2]
+        rows.append(asked)
+    pq.write_table(pa.table(dict(zip(SPECS["booking_requests"].names, map(list, zip(*rows))))).cast(pa.schema(
+        [(c, {"bigint": pa.int64(), "int": pa.int32(), "date": pa.date32()}[k.simpleString()]) for c, k in SPECS["booking_requests"].columns])),
+        tmp_path / "booking_requests.parquet")
+    got = {r.request_id: (r.outcome, r.reservation_id, r.total) for r in booking.book_reservations(HotelTables(spark, str(tmp_path))).collect()}
+    assert got == sequential_model(str(tmp_path))
+    assert {o for o, _, _ in got.values()} >= {"booked", "date_conflict", "invalid_request", "duplicate_stay"}
