@@ -13,9 +13,9 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from innkeep.operators import accounts, approx, billing, booking, identity, quality, reports, rooms, services
-from innkeep.plans import bookings, deletes, ingest, inserts, layout, reseating, snapshot
+from innkeep.plans import bookings, deletes, ingest, inserts, layout, merging, reseating, snapshot, upserts
 from innkeep.sources.conform import conform
-from innkeep.sources.schema import PAYMENTS, TIMED_REQUESTS
+from innkeep.sources.schema import PAYMENT_DELIVERIES, PAYMENTS, TIMED_REQUESTS
 from innkeep.sources.store import ensure_checkpoint_dir, new_run_folder, run_name, warehouse_root
 from innkeep.sources.tables import HotelTables, read_table
 from innkeep.streaming import streams
@@ -345,6 +345,20 @@ def append_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    f"{run}/payments_rejected", run_name(spark))
 
 
+def upsert_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merges the feed of deliveries into the payments stored by a first batch; returns the newest
+    valid version of every payment."""
+    t, run = _t(spark, tables_dir), new_run_folder(spark, "upsert_payments")
+    stored = inserts.append_payments(t.raw("payments"), t.raw("guests"), f"{run}/first", f"{run}/first_rejected", run_name(spark))
+    return upserts.upsert_payments(stored, read_table(spark, tables_dir, PAYMENT_DELIVERIES), t.raw("guests"),
+                                   f"{run}/payments", f"{run}/refused")
+
+
+def merge_duplicate_guests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merges guests with the same passport into one account; returns what each one brought along."""
+    return merging.merge_duplicate_guests(_t(spark, tables_dir), new_run_folder(spark, "merge_duplicate_guests"))
+
+
 def insert_hotel_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inserts every table into an empty database, room flags and access levels taking
     their defaults; returns inserted, refused and flagged rows per table."""

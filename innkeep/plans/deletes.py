@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.skew import skew_safe_join
 from innkeep.sources.schema import SPECS
-from innkeep.sources.store import ensure_checkpoint_dir
+from innkeep.sources.store import ensure_checkpoint_dir, write_once
 from innkeep.sources.tables import HotelTables
 
 REPORT_SCHEMA = "table_name string, rows_removed long, rows_kept long"
@@ -79,8 +79,7 @@ def cascade_delete(t: HotelTables, table: str, doomed: DataFrame, out_dir: str)
     ensure_checkpoint_dir(spark)
     report = []
     for name, df in cascade(t, table, doomed).items():
-        df.where(~F.col("_gone")).drop("_gone").write.mode("errorifexists") \
-            .parquet(f"{out_dir}/{name}")
+        write_once(df.where(~F.col("_gone")).drop("_gone"), f"{out_dir}/{name}")
         c = df.agg(F.count(F.when(F.col("_gone"), 1)).alias("r"),
                    F.count(F.when(~F.col("_gone"), 1)).alias("k")).first()
         report.append((name, c["r"], c["k"]))

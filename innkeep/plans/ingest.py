@@ -8,8 +8,9 @@ parent row.  Parents are loaded before children and children are checked against
 the written parent tables, so a rejected parent takes its orphans with it and each
 table's lineage stops at the parents' files.
 
-Every run writes to its own folder, so a rerun replaces all outputs by writing new
-ones and never appends twice.
+Every run writes to its own folder and its report last, so a rerun replaces all outputs at
+once: readers take the newest run that has a report (``latest_tables``).  A run that is named and
+repeated keeps what it has and adds no row twice.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from innkeep.operators.quality import rule_conditions
 from innkeep.sources.conform import conform
 from innkeep.sources.schema import SPECS
+from innkeep.sources.store import committed, latest_run, write_once
 from innkeep.sources.tables import HotelTables
 
 RULES = "broken_rules"
@@ -85,19 +87,24 @@ def ingest(spark: SparkSession, tables_dir: str, out_dir: str, parallel: int = 4
         spec = SPECS[name]
         raw = t.raw(name)
         judged = judge_table(name, raw, loaded).persist(StorageLevel.MEMORY_AND_DISK)
-        table_path = f"{out_dir}/tables/{name}"
-        judged.where(F.size(RULES) == 0).select(
-            *[F.col(f.name).cast(f.dataType) for f in spec.stored_schema.fields]) \
-            .write.mode("errorifexists").parquet(table_path)
-        judged.where(F.size(RULES) > 0).write.mode("errorifexists") \
-            .parquet(f"{out_dir}/quarantine/{name}")
+        loaded[name] = write_once(judged.where(F.size(RULES) == 0).select(
+            *[F.col(f.name).cast(f.dataType) for f in spec.stored_schema.fields]), f"{out_dir}/tables/{name}")
+        write_once(judged.where(F.size(RULES) > 0), f"{out_dir}/quarantine/{name}")
         c = judged.agg(F.count(F.lit(1)).alias("d"),
                        F.count(F.when(F.size(RULES) == 0, 1)).alias("ok")).first()
         judged.unpersist()
         counts[name] = (name, raw.count(), c["d"], c["ok"], c["d"] - c["ok"])
-        loaded[name] = spark.read.schema(spec.stored_schema).parquet(table_path)
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         for level in load_levels():
             list(pool.map(load_one, level))
-    return spark.createDataFrame([counts[n] for n in SPECS], REPORT_SCHEMA)
+    return write_once(spark.createDataFrame([counts[n] for n in SPECS], REPORT_SCHEMA), f"{out_dir}/report")
+
+
+def latest_tables(spark: SparkSession, job: str) -> HotelTables:
+    """The tables of the newest complete run of the loading job ``job``."""
+    run = latest_run(spark, job, "report")
+    if run is None:
+        raise LookupError(f"{job} has no complete run")
+    return HotelTables.from_frames(spark, {
+        n: spark.read.schema(s.stored_schema).parquet(committed(spark, f"{run}/tables/{n}")) for n, s in SPECS.items()})

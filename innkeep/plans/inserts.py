@@ -22,29 +22,17 @@ RULES = "broken_rules"
 INSERT_REPORT = "table_name string, rows_inserted long, rows_refused long, rows_flagged long"
 
 
-def _reasons(*pairs) -> F.Column:
+def reasons_of(*pairs) -> F.Column:
     return F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in pairs]),
                     lambda x: x.isNotNull())
 
 
-def judge_payments(batch: DataFrame, guests: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Conformed distinct payment rows with the array of rules each one breaks.
-
-    ``stored`` is the payments table already stored (or None when it is empty);
-    a payment id already there is refused, so a rerun appends nothing new.
-    """
-    rows = conform(batch.distinct(), PAYMENTS)
-    copies = Window.partitionBy("payment_id")
+def payment_faults(rows: DataFrame, guests: DataFrame, hot: list) -> tuple[DataFrame, list[tuple[str, F.Column]]]:
+    """Conformed payment rows, ready for the rules on values and guests, and those rules.  ``hot``
+    lists guests with very many rows."""
     known = guests.select("customer_id").where(F.col("customer_id").isNotNull()).distinct() \
         .withColumn("_guest", F.lit(True))
-    df = skew_safe_join(rows, known, "customer_id", "left", hot=hot_keys(batch, "customer_id")) \
-        .withColumn("_versions", F.count(F.lit(1)).over(copies))
-    if stored is not None:
-        ids = stored.select("payment_id").distinct().withColumn("_stored", F.lit(True))
-        df = df.join(ids, "payment_id", "left")
-    else:
-        df = df.withColumn("_stored", F.lit(None).cast("boolean"))
-    reasons = _reasons(
+    return skew_safe_join(rows, known, "customer_id", "left", hot=hot), [
         *[(f"not_null:{c}", F.col(c).isNull())
           for c in ("amount", "method", "status", "currency", "customer_id")],
         ("domain:method", F.col("method").isNotNull()
@@ -54,9 +42,24 @@ def judge_payments(batch: DataFrame, guests: DataFrame, stored: DataFrame | None
         ("length:currency", F.coalesce(F.length("currency") > 3, F.lit(False))),
         ("pattern:currency", F.col("currency").isNotNull()
          & ~F.col("currency").rlike(PAYMENTS.patterns["currency"])),
-        ("orphan:customer_id", F.col("customer_id").isNotNull() & F.col("_guest").isNull()),
-        ("duplicate_key:payment_id", F.col("_versions") > 1),
-        ("exists:payment_id", F.coalesce(F.col("_stored"), F.lit(False))))
+        ("orphan:customer_id", F.col("customer_id").isNotNull() & F.col("_guest").isNull())]
+
+
+def judge_payments(batch: DataFrame, guests: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Conformed distinct payment rows with the array of rules each one breaks.
+
+    ``stored`` is the payments table already stored (or None when it is empty);
+    a payment id already there is refused, so a rerun appends nothing new.
+    """
+    df, faults = payment_faults(conform(batch.distinct(), PAYMENTS), guests, hot_keys(batch, "customer_id"))
+    df = df.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy("payment_id")))
+    if stored is not None:
+        ids = stored.select("payment_id").distinct().withColumn("_stored", F.lit(True))
+        df = df.join(ids, "payment_id", "left")
+    else:
+        df = df.withColumn("_stored", F.lit(None).cast("boolean"))
+    reasons = reasons_of(*faults, ("duplicate_key:payment_id", F.col("_versions") > 1),
+                       ("exists:payment_id", F.coalesce(F.col("_stored"), F.lit(False))))
     return df.select(*PAYMENTS.names, reasons.alias(RULES))
 
 
@@ -133,7 +136,7 @@ def insert_rows(t: HotelTables, table: str, batch: DataFrame, order_by: str | No
         reqs = services.service_requirements(t.distinct("services"))
         df = services.judge_orders(df, services.guest_status_summary(t.distinct("guests")), reqs)
         pairs.append(("status_rule", F.col("outcome") == services.INELIGIBLE))
-    judged = df.select(*spec.names, _reasons(*pairs).alias(RULES)).checkpoint()
+    judged = df.select(*spec.names, reasons_of(*pairs).alias(RULES)).checkpoint()
     accepted = judged.where(F.size(RULES) == 0).select(
         *[F.col(f.name).cast(f.dataType) for f in spec.stored_schema.fields])
     return accepted, judged.where(F.size(RULES) > 0)

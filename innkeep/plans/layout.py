@@ -14,29 +14,26 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innkeep.sources.schema import PERSONS, RESERVATIONS
+from innkeep.sources.schema import RESERVATIONS
+from innkeep.sources.store import write_once
 from innkeep.sources.tables import HotelTables, round_money
 
 
 def write_clustered(df: DataFrame, path: str, by: str, partition_by: str | None = None,
-                    files: int | None = None) -> None:
+                    files: int | None = None) -> DataFrame:
     """Writes ``df`` range-partitioned and sorted by ``by`` (optionally split into
-    folders by ``partition_by``)."""
+    folders by ``partition_by``), unless that is done already; returns the stored copy."""
     n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid = df.repartitionByRange(n, F.col(by).asc_nulls_last()).sortWithinPartitions(
         *([partition_by] if partition_by else []), by)  # the writer keeps this order in every folder
-    writer = laid.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    return write_once(laid, path, [partition_by] if partition_by else None)
 
 
 def cluster_reservations_by_arrival(t: HotelTables, path: str) -> DataFrame:
     """Distinct stays (money in whole units) laid out by arrival year and date."""
     stays = round_money(t.distinct("reservations"), RESERVATIONS) \
         .withColumn("arrival_year", F.year("arrival"))
-    write_clustered(stays, path, "arrival", partition_by="arrival_year")
-    return t.spark.read.parquet(path).select(*RESERVATIONS.names)
+    return write_clustered(stays, path, "arrival", partition_by="arrival_year").select(*RESERVATIONS.names)
 
 
 def stays_arriving(spark: SparkSession, path: str, first: date, last: date) -> DataFrame:
@@ -49,5 +46,4 @@ def stays_arriving(spark: SparkSession, path: str, first: date, last: date) -> D
 
 def cluster_persons_by_phone(t: HotelTables, path: str) -> DataFrame:
     """Distinct persons laid out by contact number."""
-    write_clustered(t.distinct("persons"), path, "contact_number")
-    return t.spark.read.schema(PERSONS.raw_schema).parquet(path)
+    return write_clustered(t.distinct("persons"), path, "contact_number")

@@ -296,6 +296,16 @@ TIMED_REQUESTS = TableSpec(
     stored=False,
 )
 
+# Further payments in order of delivery; a payment may come again, as a new version.
+PAYMENT_DELIVERIES = TableSpec(
+    name="payment_deliveries",
+    key_determines_row=True,
+    columns=(("delivery_id", LONG), ("delivered_at", TS), *PAYMENTS.columns),
+    key=("delivery_id",),
+    money=("amount",),
+    stored=False,
+)
+
 # Parents come before their children, so loading in this order settles every
 # foreign key against tables that are already final.
 SPECS: dict[str, TableSpec] = {

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -105,16 +106,28 @@ def committed(spark: SparkSession, path: str) -> str | None:
     return min(markers).rsplit("/", 1)[0] if markers else None
 
 
-def write_once(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` unless an earlier run already committed it there;
-    either way continue from the stored copy.  Makes a rerun after a stop idempotent.
-    Files left by a write that was cut off stay where they are; the new ones go beside them."""
-    spark = df.sparkSession
+def once(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Calls ``write`` with a place for ``path`` unless an earlier run already completed it; returns
+    where it is.  Files left by a write that was cut off stay; the new ones go beside them."""
     done = committed(spark, path)
     if done is None:
         done = path.rstrip("/") + (f"~{run_label()}" if _fs_glob(spark, path) else "")
-        df.write.mode("errorifexists").parquet(done)
-    return spark.read.schema(df.schema).parquet(done)
+        write(done)
+    return done
+
+
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` to ``path`` unless an earlier run already committed it there;
+    either way continue from the stored copy.  Makes a rerun after a stop idempotent."""
+    spark = df.sparkSession
+    done = once(spark, path, lambda to: df.write.mode("errorifexists").partitionBy(*(partition_by or [])).parquet(to))
+    return spark.read.schema(df.schema).parquet(done).select(*df.columns)
+
+
+def latest_run(spark: SparkSession, job: str, last: str) -> str | None:
+    """Folder of the newest run of ``job`` that completed its ``last`` output, None before the first."""
+    markers = _fs_glob(spark, f"{warehouse_root(spark)}/{job}/run=*/{last}/_SUCCESS")
+    return max(markers).removesuffix(f"/{last}/_SUCCESS") if markers else None
 
 
 def read_batches(spark: SparkSession, root: str, within: str = "") -> DataFrame | None:

@@ -13,6 +13,8 @@ what is in the folder and stops, and returns the final result read from storage.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,17 +148,22 @@ def current_totals(spark: SparkSession, updates_root: str) -> DataFrame:
 
 
 def run_payment_totals_windowed(spark: SparkSession, payments: DataFrame, out_dir: str,
-                                lateness: str = "2 days") -> DataFrame:
+                                lateness: str = "2 days", now: dt.datetime | None = None) -> DataFrame:
     """Daily payment totals by pay_time, the day as the payment states it in any session
-    time zone.  Payments dated in the future are set aside, as one of them would close all
-    days up to its own.  A day is closed once the watermark passes its end plus ``lateness``; rows arriving later than that are dropped, and
-    redelivered payment ids within the watermark count once.  Spark judges lateness
-    against the watermark of the previous micro-batch, so a row is dropped once its
-    day was closed at least one batch before it arrives."""
+    time zone.  A day is closed once the watermark passes its end plus ``lateness``; rows arriving
+    later than that are dropped, and redelivered payment ids within the watermark count once.
+    Spark judges lateness against the watermark of the previous micro-batch, so a row is dropped
+    once its day was closed at least one batch before it arrives.
+
+    Payments that belong to no day yet, undated ones and those dated after ``now`` (by default when
+    the run starts), are stored under ``undated``: one of them would close all days up to its own."""
     parts = [f(F.col("pay_time")) for f in (F.year, F.month, F.dayofmonth, F.hour, F.minute)]
     event_time = F.make_timestamp_ltz(*parts, F.extract(F.lit("SECOND"), F.col("pay_time")), F.lit("UTC"))
-    pays = conform(payments, PAYMENTS).withColumn("event_time", event_time) \
-        .where(F.col("event_time") <= F.current_timestamp()) \
+    arrived = conform(payments, PAYMENTS).withColumn("event_time", event_time)
+    in_past = F.coalesce(F.col("event_time") <= F.lit(now or dt.datetime.now(dt.timezone.utc)), F.lit(False))
+    _run(arrived.where(~in_past).drop("event_time").writeStream.format("parquet").option("path", f"{out_dir}/undated"),
+         f"{out_dir}/_checkpoint_undated")
+    pays = arrived.where(in_past) \
         .withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["payment_id"])
     daily = pays.groupBy(F.window("event_time", "1 day").alias("w")).agg(
         F.count(F.lit(1)).alias("payments"),

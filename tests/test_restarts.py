@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from innkeep import jobs
-from innkeep.plans import inserts, layout
+from innkeep.plans import ingest, inserts, layout
 from innkeep.sources.store import RUN_CONF, new_run_folder, write_once
 from innkeep.sources.tables import HotelTables
 from innkeep.streaming import streams
@@ -46,6 +46,28 @@ def test_a_named_run_appends_once(spark, sf0001):
         spark.conf.unset(RUN_CONF)
 
 
+WRITING = ["ingest_hotel_tables", "append_payments", "upsert_payments", "merge_duplicate_guests", "insert_hotel_rows",
+           "accept_service_orders", "cascade_delete_customers", "book_reservations", "reseat_overlapping_stays",
+           "flag_reserved_rooms", "service_orders_summary", "cluster_reservations_by_arrival", "cluster_persons_by_phone",
+           "stream_service_orders", "stream_payment_totals_windowed"]
+
+
+@pytest.mark.parametrize("job", WRITING)
+def test_a_named_run_can_be_repeated(spark, sf0001, job):
+    spark.conf.set(RUN_CONF, "repeated-run-test")
+    try:
+        assert rows(getattr(jobs, job)(spark, sf0001)) == rows(getattr(jobs, job)(spark, sf0001))
+    finally:
+        spark.conf.unset(RUN_CONF)
+
+
+def test_loading_again_replaces_all_tables(spark, sf0001):
+    jobs.ingest_hotel_tables(spark, sf0001)
+    report = {r.table_name: r.rows_loaded for r in jobs.ingest_hotel_tables(spark, sf0001).collect()}
+    newest = ingest.latest_tables(spark, "ingest_hotel_tables")
+    assert {name: newest.raw(name).count() for name in report} == report
+
+
 def test_stays_are_sorted_by_arrival_in_every_file(spark, sf0001):
     path = new_run_folder(spark, "sorted-test") + "/reservations"
     stays = layout.cluster_reservations_by_arrival(HotelTables(spark, sf0001), path)
