@@ -11,8 +11,8 @@ its positions, and applying it means looking weights up.  Weights of neighbourin
 are added beforehand for every pair of bytes, which halves the look-ups.
 
 The network is fitted on a bounded sample: at most ``SAMPLE_TEXTS`` labelled texts of each
-class, of each at most ``SAMPLE_CHUNKS`` chunks drawn from the whole text.  Scoring reads
-every byte of every text.
+class, whole ones of up to ``SAMPLE_BYTES``, as the fit works on several at once in memory.
+Scoring reads every byte of every text.
 
 An empty or null text has no answers and gets the probability that the bias alone gives.
 If one class has no examples, every text gets the known class's share.  Repeated rows score
@@ -32,7 +32,7 @@ from innkeep.llm.batches import map_slices, text_bytes
 ship_by_value(__name__)
 
 WIDTH, FILTERS, CHUNK, STRIDE = 8, 16, 128, 2
-SAMPLE_TEXTS, SAMPLE_CHUNKS = 1500, 24
+SAMPLE_TEXTS, SAMPLE_BYTES = 900, 1 << 20
 THRESHOLD = 0.3
 
 
@@ -108,16 +108,11 @@ def scores(net: dict[str, np.ndarray], pairs: np.ndarray, data: np.ndarray, ends
     return 1 / (1 + np.exp(-(mean + net["bias"])))
 
 
-def _sample_chunks():
+def _text_chunks():
     def work(part: pa.RecordBatch) -> list[pa.Array]:
         rows, text_of = chunks_of(*text_bytes(part.column("text")))
-        packed = []
-        for i in range(len(part)):
-            own = np.flatnonzero(text_of == i)
-            if len(own) > SAMPLE_CHUNKS:
-                own = own[np.linspace(0, len(own) - 1, SAMPLE_CHUNKS).astype(int)]
-            packed.append(rows[own].tobytes())
-        return [part.column("label"), pa.array(packed, pa.binary())]
+        first = np.searchsorted(text_of, np.arange(len(part) + 1))
+        return [part.column("label"), pa.array([rows[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary())]
     return work
 
 
@@ -128,7 +123,8 @@ def train(docs: DataFrame, labels: DataFrame) -> dict[str, np.ndarray]:
     chosen = [labels.where(F.col("label") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_TEXTS)
               for c in (0, 1)]
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
-    got = map_slices(sample, _sample_chunks, "text", ["label int", "chunks binary"]).collect()
+    sample = sample.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= SAMPLE_BYTES)
+    got = map_slices(sample, _text_chunks, "text", ["label int", "chunks binary"]).collect()
     got.sort(key=lambda r: (r.label, bytes(r.chunks)))
     known = np.array([r.label for r in got], np.float32)
     if len(set(known)) < 2:
@@ -142,9 +138,9 @@ def train(docs: DataFrame, labels: DataFrame) -> dict[str, np.ndarray]:
     return fit(rows, text_of, known, weights / weights.mean())
 
 
-def score(docs: DataFrame, net: dict[str, np.ndarray]) -> DataFrame:
-    """``docs`` with ``score``, the probability that the text is of label 1."""
-    docs = docs.drop("score")
+def score(docs: DataFrame, net: dict[str, np.ndarray], name: str = "score") -> DataFrame:
+    """``docs`` with the column ``name``, the probability that the text is of label 1."""
+    docs = docs.drop(name)
 
     def scorer():
         filters = net["filters"]
@@ -152,7 +148,7 @@ def score(docs: DataFrame, net: dict[str, np.ndarray]) -> DataFrame:
         return lambda part: [*part.columns, pa.array(
             scores(net, pairs, *text_bytes(part.column("text"))).astype(np.float64))]
 
-    return map_slices(docs, scorer, "text", [*(f"`{n}` {t}" for n, t in docs.dtypes), "score double"])
+    return map_slices(docs, scorer, "text", [*(f"`{n}` {t}" for n, t in docs.dtypes), f"`{name}` double"])
 
 
 def held_out(doc_id: Column) -> Column:

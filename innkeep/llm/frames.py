@@ -22,3 +22,10 @@ def small_or_joined(df: DataFrame) -> DataFrame:
     """A stored lookup table of narrow rows, marked for broadcast if it proves small and
     left to a shuffle join otherwise."""
     return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
+
+
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores after it if ``df`` has such a column already."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name

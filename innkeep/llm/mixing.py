@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from innkeep.llm.frames import small_or_joined, stored
 
 BLOCK_WORDS = 128
+#: A block that is dealt to sources has at most this part of the smallest target, so that a small
+#: source, or a small corpus, comes near its target, too.
+SMALLEST_SHARE = 8
 SHARD_WORDS = 1 << 20
 #: Most often a source may be repeated.
 REPEATS = 3
@@ -85,17 +88,21 @@ def mix_sources(docs: DataFrame, targets: DataFrame, seed: int = 0, block_words:
     key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
     targets = targets.select(key.alias("_source"), F.col("words").alias("source_size"), "target",
                              F.ceil(F.greatest("words", F.lit(1)) / shard_words).alias("_shards"))
-    seats = F.round(F.sum("target").over(Window.partitionBy()) / block_words).cast("long")
+    all_sources = Window.partitionBy()
+    smallest = F.min(F.when(F.col("target") > 0, F.col("target"))).over(all_sources)
+    seat = F.greatest(F.least(F.floor(smallest / SMALLEST_SHARE), F.lit(block_words)), F.lit(1))
+    seats = F.coalesce(F.round(F.sum("target").over(all_sources) / seat), F.lit(0)).cast("long")
     targets = small_or_joined(stored(apportion(
-        targets.withColumns({"all_blocks": seats, "mix": F.lit(0)}), ["mix"], "target", "all_blocks", "_source")
-        .select("_source", "source_size", "target", "_shards", F.col("quota").alias("blocks"))))
+        targets.withColumns({"all_blocks": seats, "seat": seat, "mix": F.lit(0)}), ["mix"], "target", "all_blocks", "_source")
+        .select("_source", "source_size", "target", "_shards", "seat", F.col("quota").alias("blocks"))))
 
     rows = docs.select("doc_id", "source", "size", key.alias("_source")).join(targets, "_source") \
         .withColumn("_shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("_shards")))
     shard = ["_source", "_shard"]
-    quotas = apportion(rows.groupBy(*shard).agg(F.sum("size").alias("_size"), F.first("blocks").alias("blocks"))
+    quotas = apportion(rows.groupBy(*shard).agg(F.sum("size").alias("_size"), F.first("blocks").alias("blocks"),
+                                                F.first("seat").alias("seat"))
                        .withColumnRenamed("_size", "words"), ["_source"], "words", "blocks", "_shard")
-    wanted = F.least(F.col("quota") * block_words, F.col("words") * repeats)
+    wanted = F.least(F.col("quota") * F.col("seat"), F.col("words") * repeats)
     quotas = small_or_joined(stored(quotas.where("words > 0").select(
         *shard, F.floor(wanted / F.col("words")).alias("_rounds"), (wanted % F.col("words")).alias("_rest"))))
 

@@ -30,7 +30,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from innkeep.llm.spans import count_kind, matches, written
+from innkeep.llm.spans import count_kind, plain, with_gaps, with_matches, written
 
 #: Kinds in the order in which spans with equal starts are listed.
 KINDS = ["email", "ip", "card", "phone", "number", "address"]
@@ -43,6 +43,7 @@ IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
+ADDRESS_OF_HOST = rf"^{OCTET}(?:\.{OCTET}){{3}}$"
 
 LOOSE_NUMBER = r"(?<![A-Za-z0-9.])\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,22}+(?![A-Za-z0-9])"
 LOOSE_ADDRESS = (r"\b[A-Za-z0-9._%+-]{1,64}\x20?(?:@|\(at\)|\[at\]|\x20at\x20)\x20?"
@@ -75,14 +76,6 @@ def _card_number(span: Column) -> Column:
     return F.char_length(_digits(span)).between(12, 19) & F.call_function("luhn_check", _digits(span))
 
 
-def _strict(body: Column) -> Column:
-    return F.concat(
-        matches(body, EMAIL, 0),
-        F.filter(matches(body, IP, 1), lambda s: s["text"].rlike(rf"^{OCTET}(?:\.{OCTET}){{3}}$")),
-        F.filter(matches(body, CARD, 2), _card_number),
-        F.filter(matches(body, PHONE, 3), lambda s: F.char_length(_digits(s)).between(9, 15)))
-
-
 def _loose_forms(span: Column) -> Column:
     """A strict match as people write it loosely; nothing for IP addresses."""
     name, host = F.substring_index(span["text"], "@", 1), F.substring_index(span["text"], "@", -1)
@@ -96,22 +89,19 @@ def _loose_forms(span: Column) -> Column:
         .otherwise(F.array().cast("array<string>"))
 
 
-def _something_else(span: Column, strict: Column) -> Column:
-    """Whether a loose span is certainly or mostly no personal data of its kind."""
+def _something_else(span: Column, valid: Column) -> Column:
+    """Whether a loose span is certainly or mostly no personal data of its kind; ``valid`` says
+    that it overlaps a strict one."""
     address = F.regexp_replace(F.regexp_replace(span["text"], AT, "@"), DOT, ".")
     n = F.char_length(_digits(span))
     possible = F.when(span["kind"] == 5, address.rlike(r"^[^@]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+$")) \
         .otherwise(n.between(9, 11) | _card_number(span))
-    ip = F.exists(strict, lambda b: (b["kind"] == 1) & (b["text"] == span["text"]))
-    alone = ~F.exists(strict, lambda b: (b["start"] < span["stop"]) & (span["start"] < b["stop"]))
-    return ip | (alone & (~possible | span["text"].rlike(PLAIN)))
+    return span["text"].rlike(ADDRESS_OF_HOST) | (~valid & (~possible | span["text"].rlike(PLAIN)))
 
 
-def _pattern(body: Column, span: Column | dict[str, Column]) -> Column:
-    """The span's features as the bits of a number."""
-    read = {"span": F.regexp_replace(span["text"], "[0-9]", "0"),
-            "before": F.substring(body, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)) + 1,
-                                  F.least(span["start"], F.lit(CONTEXT_CHARS)))}
+def _pattern(text: Column, before: Column) -> Column:
+    """The features of a span and of what stands before it, as the bits of a number."""
+    read = {"span": F.regexp_replace(text, "[0-9]", "0"), "before": before}
     bits = [read[where].rlike(regex).cast("int") * (1 << i)
             for i, (where, regex) in enumerate(FEATURES.values())]
     return reduce(lambda a, b: a + b, bits)
@@ -120,23 +110,25 @@ def _pattern(body: Column, span: Column | dict[str, Column]) -> Column:
 def _proposed(docs: DataFrame) -> DataFrame:
     """Adds ``strict`` spans and ``proposed``: loose spans with their feature pattern and
     whether they overlap a strict span."""
-    body = F.coalesce(F.col("text"), F.lit(""))
-    spans = docs.withColumn("strict", _strict(body)).withColumn(
-        "_loose", F.concat(matches(body, LOOSE_NUMBER, 4), matches(body, LOOSE_ADDRESS, 5)))
-    return spans.withColumn("proposed", F.transform("_loose", lambda s: F.struct(
-        s.alias("span"), _pattern(body, s).alias("pattern"),
-        F.exists(F.col("strict"), lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"]))
-        .alias("valid")))).drop("_loose")
+    spans = with_matches(docs, "text", {"_email": (EMAIL, 0), "_ip": (IP, 1), "_card": (CARD, 2), "_phone": (PHONE, 3),
+                                        "_number": (LOOSE_NUMBER, 4), "_address": (LOOSE_ADDRESS, 5)}, CONTEXT_CHARS)
+    spans = spans.withColumn("strict", F.concat(
+        "_email", F.filter("_ip", lambda s: s["text"].rlike(ADDRESS_OF_HOST)), F.filter("_card", _card_number),
+        F.filter("_phone", lambda s: F.char_length(_digits(s)).between(9, 15))))
+    spans = with_gaps(spans.withColumn("_all", F.concat("strict", "_number", "_address")), "_all", {"sure": lambda s: s["kind"] <= 3})
+    return spans.withColumn("proposed", F.transform(F.filter("_all", lambda s: s["kind"] > 3), lambda s: F.struct(
+        F.struct(*[s[f].alias(f) for f in ("start", "kind", "stop", "text")]).alias("span"),
+        _pattern(s["text"], s["before"]).alias("pattern"), (s["sure"] < 0).alias("valid")))) \
+        .select(*docs.columns, "strict", "proposed")
 
 
 def accepted_patterns(docs: DataFrame, precision: float = PRECISION) -> list[int]:
     """Feature patterns whose spans count as personal data.  Trees are fitted on half of the
     documents; the threshold is the lowest score from which on examples of the other half
     are rewritten strict matches in at least ``precision`` of the cases."""
-    body = F.coalesce(F.col("text"), F.lit(""))
     rewritten = F.flatten(F.transform("strict", lambda s: F.transform(_loose_forms(s), lambda form: F.struct(
-        _pattern(body, {"start": s["start"], "text": form}).alias("pattern"), F.lit(True).alias("valid")))))
-    others = F.transform(F.filter("proposed", lambda p: _something_else(p["span"], F.col("strict"))), lambda p: F.struct(
+        _pattern(form, s["before"]).alias("pattern"), F.lit(True).alias("valid")))))
+    others = F.transform(F.filter("proposed", lambda p: _something_else(p["span"], p["valid"])), lambda p: F.struct(
         p["pattern"].alias("pattern"), F.lit(False).alias("valid")))
     seen = _proposed(docs).select(
         (F.xxhash64("text") % 2 == 0).alias("fit"), F.explode(F.concat(rewritten, others)).alias("p"))
@@ -187,4 +179,4 @@ def private_data_report(docs: DataFrame) -> DataFrame:
     counts = [count_kind(F.col("strict"), i).alias(f"n_{kind}") for i, kind in enumerate(KINDS[:4])]
     return found.select("doc_id", *counts,
                         F.sha2(written(F.col("strict"), KINDS).cast("binary"), 256).alias("base_sha256"),
-                        written(F.concat("strict", "lookalike"), KINDS).alias("spans"))
+                        written(F.concat(plain(F.col("strict")), "lookalike"), KINDS).alias("spans"))

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innkeep.llm.spans import SPAN, count_kind, matches, written
+from innkeep.llm.spans import count_kind, plain, with_gaps, with_mask, with_matches, written
 
 #: Kinds in the order in which spans with equal starts are listed.
 KINDS = ["assign", "access", "hex", "endpoint", "login", "opaque"]
@@ -38,45 +38,31 @@ OPAQUE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}(?![A-Za-z0-9+/_=-])"
 SCOPE_CHARS = 200
 
 
-def _near(span: Column, others: Column, scope: int) -> Column:
-    return F.exists(others, lambda o: (o["start"] < span["stop"] + scope)
-                    & (span["start"] < o["stop"] + scope))
-
-
-def _apart(spans: Column, taken: Column) -> Column:
-    return F.filter(spans, lambda s: ~F.exists(
-        taken, lambda t: (t["start"] < s["stop"]) & (s["start"] < t["stop"])))
-
-
 def scan_secrets(docs: DataFrame, text: str = "text", scope: int = SCOPE_CHARS) -> DataFrame:
     """Adds ``certain`` and ``linked``, the spans recognised alone and those reported
     because complementary parts co-occur within ``scope`` characters."""
-    body = F.coalesce(F.col(text), F.lit(""))
-    certain = F.concat(
-        F.filter(matches(body, ASSIGN, 0), lambda s: F.char_length(
-            F.regexp_replace(s["text"], ASSIGN_NAME, "")) >= 6),
-        matches(body, ACCESS, 1), matches(body, HEX, 2))
-    parts = docs.withColumn("certain", certain).withColumns({
-        "_endpoint": matches(body, ENDPOINT, 3), "_login": matches(body, LOGIN, 4),
-        "_opaque": _apart(F.filter(matches(body, OPAQUE, 5), lambda s: s["text"].rlike("[0-9]")), F.col("certain"))})
-    parts = parts.withColumns({
-        "_access": F.filter("certain", lambda s: s["kind"] == 1),
-        # What an access key id may belong to: a secret that is neither an id nor part of an address.
-        "_keys": F.concat(F.filter("certain", lambda s: s["kind"] != 1), _apart(F.col("_opaque"), F.col("_endpoint")))})
-    endpoint, login, opaque, sure, access, keys = (
-        F.col(c) for c in ("_endpoint", "_login", "_opaque", "certain", "_access", "_keys"))
-    some = ((F.size(endpoint) > 0) & (F.size(login) > 0) & ((F.size(opaque) > 0) | (F.size(sure) > 0))) \
-        | ((F.size(access) > 0) & (F.size(keys) > 0))
-    linked = F.concat(
-        F.filter(opaque, lambda s: (_near(s, endpoint, scope) & _near(s, login, scope))
-                 | (_near(s, access, scope) & ~_near(s, endpoint, 0))),
-        F.filter(endpoint, lambda s: (_near(s, login, scope) & (_near(s, opaque, scope) | _near(s, sure, scope)))
-                 | (_near(s, access, scope) & _near(s, keys, scope))),
-        F.filter(login, lambda s: _near(s, endpoint, scope)
-                 & (_near(s, opaque, scope) | _near(s, sure, scope))))
-    none = F.array().cast(f"array<{SPAN}>")
-    return parts.withColumn("linked", F.when(some, _apart(linked, sure)).otherwise(none)) \
-        .drop("_endpoint", "_login", "_opaque", "_access", "_keys")
+    parts = with_matches(docs, text, {"_assign": (ASSIGN, 0), "_access": (ACCESS, 1), "_hex": (HEX, 2),
+                                      "_endpoint": (ENDPOINT, 3), "_login": (LOGIN, 4), "_opaque": (OPAQUE, 5)})
+    assigned = F.filter("_assign", lambda s: F.char_length(F.regexp_replace(s["text"], ASSIGN_NAME, "")) >= 6)
+    parts = parts.withColumn("certain", F.array_sort(F.concat(assigned, "_access", "_hex"))).withColumn("_parts", F.concat(
+        "certain", "_endpoint", "_login", F.filter("_opaque", lambda s: s["text"].rlike("[0-9]"))))
+    parts = with_gaps(parts, "_parts", {"sure": lambda s: s["kind"] <= 2})
+    parts = parts.withColumn("_parts", F.filter("_parts", lambda s: (s["kind"] != 5) | (s["sure"] >= 0)))
+    parts = with_gaps(parts, "_parts", {"endpoint": lambda s: s["kind"] == 3, "login": lambda s: s["kind"] == 4,
+                                        "access": lambda s: s["kind"] == 1, "secret": lambda s: s["kind"].isin(0, 1, 2, 5)})
+    # What an access key id may belong to: a secret that is neither an id nor part of an address.
+    parts = with_gaps(parts, "_parts", {"key": lambda s: s["kind"].isin(0, 2) | ((s["kind"] == 5) & (s["endpoint"] >= 0))})
+
+    def linked(s: Column) -> Column:
+        def beside(role: str) -> Column:
+            return s[role] < scope
+
+        return (s["sure"] >= 0) & F.when(s["kind"] == 3, (beside("login") & beside("secret")) | (beside("access") & beside("key"))) \
+            .when(s["kind"] == 4, beside("endpoint") & beside("secret")) \
+            .otherwise((beside("endpoint") & beside("login")) | (beside("access") & (s["endpoint"] >= 0)))
+
+    return parts.withColumns({"linked": plain(F.filter("_parts", linked)), "certain": plain(F.col("certain"))}) \
+        .select(*[c for c in docs.columns if c not in ("certain", "linked")], "certain", "linked")
 
 
 def secret_report(docs: DataFrame) -> DataFrame:
@@ -93,18 +79,6 @@ def secret_report(docs: DataFrame) -> DataFrame:
 def redact(docs: DataFrame, columns: list[str], mask: str = "[secret]") -> DataFrame:
     """The given columns, with every found secret in ``text`` replaced by ``mask``.
     Texts without secrets, null texts included, stay as they are."""
-    found = scan_secrets(docs)
-    spans = F.array_sort(F.concat("certain", "linked"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("kept"))
-
-    def cut(done: Column, s: Column) -> Column:
-        keep = F.when(s["start"] >= done["at"], F.array(
-            F.substring(F.col("text"), done["at"] + 1, s["start"] - done["at"]), F.lit(mask))) \
-            .otherwise(F.array().cast("array<string>"))
-        return F.struct(F.greatest(done["at"], s["stop"]).alias("at"),
-                        F.concat(done["kept"], keep).alias("kept"))
-
-    clean = F.aggregate(spans, start, cut, lambda done: F.concat(
-        F.array_join(done["kept"], ""), F.substring(F.col("text"), done["at"] + 1, 2**31 - 1)))
-    return found.withColumn("text", F.when(F.size(spans) > 0, clean).otherwise(F.col("text"))) \
-        .select(*columns)
+    found = scan_secrets(docs.select("text", F.struct(*[c for c in columns if c != "text"]).alias("_row")))
+    clean = with_mask(found, "text", F.concat("certain", "linked"), mask)
+    return clean.select(*["text" if c == "text" else F.col("_row")[c].alias(c) for c in columns])

@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -284,3 +285,36 @@ def test_empty_tables_give_empty_results(spark, empty):
                    secrets.secret_report(empty), private_data.private_data_report(empty), line_rules.judge(empty),
                    tokens.token_report(empty, jobs.rank_file()), convnet.quality_report(empty, labels)):
         assert result.count() == 0
+
+
+def test_a_text_with_very_many_matches_takes_seconds(spark):
+    # Made-up credentials and contacts.
+    lines = [f"login: u{i:05d} https://h{i}.example.com token={i:06d} Zx81kQpLm0a7RtYw93Bv{i:05d} x{i}@mail.example.com\n" for i in range(20_000)]
+    text = "".join(lines)
+    frame = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    began = time.monotonic()
+    found = secrets.secret_report(frame).first().spans.split(",")
+    clean = secrets.redact(frame, ["doc_id", "text"]).first().text
+    contacts = private_data.find_private_data(frame, []).select(F.transform("strict", lambda s: s["text"])).first()[0]
+    assert time.monotonic() - began < 120
+    assert [s.split(":")[0] for s in found] == ["login", "endpoint", "assign", "opaque"] * len(lines)
+    assert text[int(found[-1].split(":")[1]):][:20] == "Zx81kQpLm0a7RtYw93Bv"
+    assert clean == "".join(f"[secret] [secret] [secret] [secret] x{i}@mail.example.com\n" for i in range(len(lines)))
+    assert contacts == [f"x{i}@mail.example.com" for i in range(len(lines))]
+
+
+def test_small_corpora_and_small_sources_get_their_share(spark):
+    few = spark.createDataFrame([(1, "one two three four", "a"), (2, "five six", "b")], "doc_id long, text string, source string")
+    assert sum(r.taken for r in mixing.mix_report(few).collect()) == 6
+    rows = [(i, "w " * 500, "big") for i in range(100)] + [(1000, "w " * 9, "small")]
+    got = mixing.mix_report(spark.createDataFrame(rows, "doc_id long, text string, source string")).where("source = 'small'").first()
+    assert got.target == 27 and abs(got.taken - 27) <= 3
+
+
+def test_stages_keep_columns_with_any_name(spark, texts):
+    names = ["times", "copy", "copies", "score", "linked", "certain", "row", "chance", "group"]
+    rows = [(i, t, "en", "s", len(t), *range(9)) for i, t in enumerate(texts[:8])]
+    frame = spark.createDataFrame(rows, f"{SCHEMA}, {', '.join(f'{n} long' for n in names)}")
+    for stage in (corpus_pipeline.drop_near_copies, corpus_pipeline.mask_secrets, corpus_pipeline.mix_by_weight):
+        after = stage(spark, frame, "")
+        assert after.columns == frame.columns and {tuple(r)[5:] for r in after.collect()} == {tuple(range(9))}
