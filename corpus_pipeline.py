@@ -12,15 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.llm import convnet, jaccard_join, mixing, secrets, tokens
-from innkeep.llm.frames import small_or_joined, stored
+from innkeep.llm.frames import small_or_joined, spare_name, stored
 from innkeep.llm.jobs import rank_file
-from innkeep.sources.store import new_run_folder
+from innkeep.sources.store import new_run_folder, once
 
 
 def reject_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     net = convnet.quality_net(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return convnet.score(docs, net).where(F.col("score") >= convnet.THRESHOLD).select(*docs.columns)
+    score = spare_name(docs, "score")
+    return convnet.score(docs, net, score).where(F.col(score) >= convnet.THRESHOLD).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +59,10 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
         (F.sum("taken") / F.sum("size")).alias("times")).where("times > 0")
     name = F.coalesce(F.col("doc_id"), F.xxhash64("text"))
     chance = F.pmod(F.xxhash64(name, F.lit("mix")), F.lit(1 << 20)) / (1 << 20)
-    return docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))) \
-        .withColumn("copies", F.floor(F.col("times") + chance).cast("int")).where("copies > 0") \
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    rows = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(
+        F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("_own"), chance.alias("chance"))
+    copies = F.array_repeat("row", F.floor(F.col("times") + F.col("chance")).cast("int"))
+    return rows.join(taken, F.col("_own").eqNullSafe(F.col("_id"))).select(F.explode(copies).alias("row")).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,10 +80,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents in ``sf_dir``, each written before the next reads it."""
+    """All stages over the documents in ``sf_dir``, each written before the next reads it.  A named
+    run that is repeated goes on after the last complete stage."""
     docs, folder = spark.read.parquet(f"{sf_dir}/documents.parquet"), new_run_folder(spark, "corpus")
     for number, (name, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}-{name.replace(' ', '-')}"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        before = docs
+        docs = spark.read.parquet(once(spark, f"{folder}/{number}-{name.replace(' ', '-')}",
+                                       lambda path: stage(spark, before, sf_dir).write.parquet(path)))
     return docs
