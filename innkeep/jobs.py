@@ -12,8 +12,8 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innkeep.operators import accounts, approx, billing, booking, identity, quality, reports, rooms, services
-from innkeep.plans import bookings, deletes, ingest, inserts, layout, merging, reseating, snapshot, upserts
+from innkeep.operators import accounts, approx, billing, booking, identity, misspelt, quality, reports, rooms, services
+from innkeep.plans import bookings, deletes, ingest, inserts, layout, merging, reseating, snapshot, summaries, upserts
 from innkeep.sources.conform import conform
 from innkeep.sources.schema import PAYMENT_DELIVERIES, PAYMENTS, TIMED_REQUESTS
 from innkeep.sources.store import ensure_checkpoint_dir, new_run_folder, run_name, warehouse_root
@@ -428,6 +428,18 @@ def guest_account_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accounts.guest_account_history(_t(spark, tables_dir))
 
 
+def layout_reservations_by_arrival_and_guest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrites stays so that a search by arrival and one by guest both read few files; returns what
+    each file holds."""
+    path = new_run_folder(spark, "layout_reservations_by_arrival_and_guest") + "/reservations"
+    return layout.layout_by_arrival_and_guest(_t(spark, tables_dir), path)
+
+
+def update_orders_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brings the stored summary up to date after new bookings and deleted guests, from those alone."""
+    return summaries.update_orders_summary(_t(spark, tables_dir), new_run_folder(spark, "update_orders_summary"))
+
+
 # Identity and approximate aggregates -------------------------------------------
 
 def person_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -435,6 +447,11 @@ def person_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identity.person_identity_clusters(_t(spark, tables_dir))
 
 
+def misspelt_guest_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Guests born on one day whose names differ by at most two letters."""
+    return misspelt.misspelt_guest_pairs(_t(spark, tables_dir))
+
+
 def approx_distinct_payers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct paying guests per month."""
     return approx.approx_distinct_payers_by_month(_t(spark, tables_dir))

@@ -1,5 +1,5 @@
-"""Shapes of the physical plans: no pair-emitting joins, Python only where the
-booking order demands it, filters pushed into the Parquet scans."""
+"""Shapes of the physical plans: no pair-emitting joins, Python only where the booking order or the
+composed form of names demands it, filters pushed into the Parquet scans."""
 
 import inspect
 
@@ -8,7 +8,7 @@ import pytest
 from innkeep import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
-SEQUENTIAL = {"book_reservations", "stream_booking_decisions"}
+IN_PYTHON = {"book_reservations", "stream_booking_decisions", "misspelt_guest_pairs"}
 
 JOBS = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
               if f.__module__ == "innkeep.jobs" and not n.startswith("_"))
@@ -19,11 +19,11 @@ def plan_of(df) -> str:
 
 
 @pytest.mark.parametrize("name", [n for n in JOBS if not n.startswith("stream_")])
-def test_no_cartesian_and_python_only_in_booking(spark, sf0001, name):
+def test_no_cartesian_and_little_python(spark, sf0001, name):
     plan = plan_of(getattr(jobs, name)(spark, sf0001))
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
-    if name not in SEQUENTIAL:
+    if name not in IN_PYTHON:
         assert not any(p in plan for p in PYTHON_NODES), plan
 
 

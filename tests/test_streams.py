@@ -40,17 +40,16 @@ def test_daily_totals_drop_rows_later_than_the_allowance(spark, tmp_path):
                                    "Completed", "usd", 2)])
     # by now March 1 is closed: payment 3 arrives too late and is dropped
     write(tmp_path / "in" / "c", [(3, Decimal("7.00"), day, "card", "Completed", "usd", 2),
+                                  (6, Decimal("8.00"), None, "card", "Completed", "usd", 2),
+                                  (7, Decimal("9.00"), day + dt.timedelta(days=9999), "card", "Completed", "usd", 2),
                                   (5, Decimal("1.00"), day + dt.timedelta(days=30), "cash",
                                    "Completed", "usd", 2)])
-    out = streams.run_payment_totals_windowed(spark, stream(spark, tmp_path / "in"),
-                                              new_run_folder(spark, "window-test"))
+    folder = new_run_folder(spark, "window-test")
+    out = streams.run_payment_totals_windowed(spark, stream(spark, tmp_path / "in"), folder)
+    assert {r.payment_id for r in spark.read.parquet(f"{folder}/undated").collect()} == {6, 7}
     rows = [(r.day, r.payments, r.amount, r.completed_amount) for r in out.collect()]
-    got = {r[0]: r[1:] for r in rows}
-    assert len(got) == len(rows)
-    assert got[dt.date(2024, 3, 1)] == (1, Decimal(10), Decimal(10))
-    assert got.get(dt.date(2024, 3, 10), (1, Decimal(1), Decimal(1))) == (1, Decimal(1), Decimal(1))
-    assert got.get(dt.date(2024, 3, 11), (1, Decimal(5), Decimal(0))) == (1, Decimal(5), Decimal(0))
-    assert dt.date(2024, 3, 31) not in got
+    assert sorted(rows) == [(dt.date(2024, 3, 1), 1, Decimal(10), Decimal(10)), (dt.date(2024, 3, 10), 1, Decimal(1), Decimal(1)),
+                            (dt.date(2024, 3, 11), 1, Decimal(5), Decimal(0))]
 
 
 def test_payment_ingest_remembers_ids_across_batches(spark, tmp_path):
