@@ -2,14 +2,10 @@
 
 A popular room may carry a large share of all requests and stays, so an equi-join on
 the room followed by a date filter would compare every request of that room with
-every stay of it.  Both helpers here first collapse stays to per-(room, date) counts,
-which are bounded by the calendar rather than by the number of rows:
-
-* ``cumulative_counts`` keeps running totals of arrivals and departures per room in
-  date order, which answers "how many stays overlap these nights" with two lookups.
-* ``day_histogram`` lists, per room and covered day, how many stays end on each
-  departure date; a request then meets at most one row per departure date, which
-  answers "how many distinct stays contain either endpoint" exactly.
+every stay of it.  Stays are first collapsed to per-(room, date) counts, which are
+bounded by the calendar rather than by the number of rows: ``cumulative_counts`` keeps
+running totals of arrivals and departures per room in date order, which answer "how
+many stays meet these days" with two lookups.
 """
 
 from __future__ import annotations
@@ -58,49 +54,29 @@ def cumulative_counts(stays: DataFrame, probes: DataFrame) -> DataFrame:
     return cum.join(probes.select("room", "day").distinct(), ["room", "day"], "left_semi")
 
 
-def day_histogram(stays: DataFrame) -> DataFrame:
-    """room, day, departure, n: number of stays of the room that contain ``day``
-    (arrival <= day <= departure) and leave on ``departure``."""
-    valid = stays.where(F.col("arrival") <= F.col("departure"))
-    per_span = valid.groupBy("room", "arrival", "departure").agg(F.count(F.lit(1)).alias("n"))
-    return per_span.select("room", "departure", "n",
-                           F.explode(F.sequence("arrival", "departure")).alias("day")) \
-        .groupBy("room", "day", "departure").agg(F.sum("n").alias("n"))
-
-
 def endpoint_conflicts(requests: DataFrame, stays: DataFrame) -> DataFrame:
     """request_id, conflicting_stays: distinct stays of the request's room containing
     its arrival or its departure, ends included.  Requests with no conflict are left
     out; a null date never conflicts.
 
     ``requests``: request_id, room, arrival, departure.
-    |A or D| = |A| + |D| - |A and D|, where a stay containing both endpoints is a
-    stay containing the earlier one that leaves no earlier than the later one.
+    Stays that contain either date are those that meet the days from the earlier to the later one,
+    without those that lie between the two.
     """
-    hist = day_histogram(stays)
-    lo = F.least("arrival", "departure")
-    hi = F.greatest("arrival", "departure")
-    first = F.when(F.col("arrival") <= F.col("departure"), F.lit("a")).otherwise(F.lit("d"))
-    both = F.col("arrival").isNotNull() & F.col("departure").isNotNull()
-    probes = requests.select("request_id", "room", lo.alias("lo"), hi.alias("hi"),
-                             both.alias("both"), first.alias("first"),
-                             F.explode(F.array(
-                                 F.struct(F.lit("a").alias("role"), F.col("arrival").alias("day")),
-                                 F.struct(F.lit("d").alias("role"), F.col("departure").alias("day"))
-                             )).alias("p")) \
-        .select("request_id", "room", "lo", "hi", "both", "first", "p.role", "p.day") \
-        .where(F.col("day").isNotNull())
-    hits = probes.join(hist, ["room", "day"])
-    per_req = hits.groupBy("request_id").agg(
-        F.sum(F.when(F.col("role") == "a", F.col("n"))).alias("n_a"),
-        F.sum(F.when(F.col("role") == "d", F.col("n"))).alias("n_d"),
-        F.sum(F.when(F.col("both") & (F.col("role") == F.col("first"))
-                     & (F.col("departure") >= F.col("hi")), F.col("n"))).alias("n_both"))
-    return per_req.select(
-        "request_id",
-        (F.coalesce("n_a", F.lit(0)) + F.coalesce("n_d", F.lit(0))
-         - F.coalesce("n_both", F.lit(0))).cast("long").alias("conflicting_stays")) \
-        .where(F.col("conflicting_stays") > 0)
+    valid = stays.where(F.col("arrival") <= F.col("departure"))
+    asked = requests.select("request_id", "room", F.least("arrival", "departure").alias("lo"),
+                            F.greatest("arrival", "departure").alias("hi")).where("lo is not null")
+    cum = cumulative_counts(valid, asked.select("room", F.col("lo").alias("day")).unionByName(
+        asked.select("room", F.col("hi").alias("day"))))
+    between = asked.where(F.datediff("hi", "lo") > 1).select("room", "lo", "hi").distinct() \
+        .withColumn("arrival", F.explode(F.sequence(F.date_add("lo", 1), F.date_sub("hi", 1)))) \
+        .join(valid.groupBy("room", "arrival", "departure").agg(F.count(F.lit(1)).alias("n")), ["room", "arrival"]) \
+        .where("departure < hi").groupBy("room", "lo", "hi").agg(F.sum("n").alias("inside"))
+    counted = asked.join(cum.select("room", F.col("day").alias("hi"), "arr_le"), ["room", "hi"]) \
+        .join(cum.select("room", F.col("day").alias("lo"), "dep_lt"), ["room", "lo"]) \
+        .join(between, ["room", "lo", "hi"], "left")
+    return counted.select("request_id", (F.col("arr_le") - F.col("dep_lt") - F.coalesce("inside", F.lit(0)))
+                          .cast("long").alias("conflicting_stays")).where("conflicting_stays > 0")
 
 
 def night_overlaps(requests: DataFrame, stays: DataFrame) -> DataFrame:

@@ -12,11 +12,11 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innkeep.operators import accounts, approx, billing, booking, identity, misspelt, quality, reports, rooms, services
+from innkeep.operators import accounts, approx, billing, booking, discovery, identity, misspelt, quality, reports, rooms, services
 from innkeep.plans import bookings, deletes, ingest, inserts, layout, merging, reseating, snapshot, summaries, upserts
 from innkeep.sources.conform import conform
-from innkeep.sources.schema import PAYMENT_DELIVERIES, PAYMENTS, TIMED_REQUESTS
-from innkeep.sources.store import ensure_checkpoint_dir, new_run_folder, run_name, warehouse_root
+from innkeep.sources.schema import PAYMENT_DELIVERIES, PAYMENTS, SPECS, TIMED_REQUESTS
+from innkeep.sources.store import ensure_checkpoint_dir, new_run_folder, run_name, warehouse_root, write_once
 from innkeep.sources.tables import HotelTables, read_table
 from innkeep.streaming import streams
 
@@ -447,6 +447,14 @@ def person_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identity.person_identity_clusters(_t(spark, tables_dir))
 
 
+def discover_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which columns refer to which tables, judged by their values alone; writes the candidate keys."""
+    tables = {n: read_table(spark, tables_dir, s) for n, s in SPECS.items()} | {
+        s.name: read_table(spark, tables_dir, s) for s in (TIMED_REQUESTS, PAYMENT_DELIVERIES)}
+    keys = write_once(discovery.candidate_keys(tables), f"{new_run_folder(spark, 'discover_references')}/candidate_keys")
+    return discovery.discover_references(tables, keys)
+
+
 def misspelt_guest_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Guests born on one day whose names differ by at most two letters."""
     return misspelt.misspelt_guest_pairs(_t(spark, tables_dir))
