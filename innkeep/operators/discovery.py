@@ -26,22 +26,22 @@ SHARE = 0.95
 SKETCH_ERROR = 0.02
 
 
-def _spelt(columns: Iterable[str]) -> Column:
-    """The columns' values as one text, different for different values; null as a value of its own."""
-    texts = [F.col(c).cast("string") for c in columns]
-    return F.concat(*[F.coalesce(F.concat(F.char_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts])
+def _spelt(rows: DataFrame) -> DataFrame:
+    """All values as texts that stay different when joined to others; null stays null."""
+    texts = [F.col(c).cast("string") for c in rows.columns]
+    return rows.select(*[F.concat(F.char_length(t).cast("string"), F.lit(":"), t).alias(c) for c, t in zip(rows.columns, texts)])
 
 
 def _values(tables: Mapping[str, DataFrame], sets: Mapping[str, list[tuple[str, ...]]]) -> DataFrame:
     """table_name, columns, value: what each set of columns holds, where all of them are filled, and
     under no columns each whole row."""
-    def entry(c: tuple[str, ...]) -> Column:
-        filled = reduce(lambda a, b: a & b, [F.col(x).isNotNull() for x in c])
-        return F.struct(F.array(*map(F.lit, c)).alias("columns"), F.when(filled, _spelt(c)).alias("value"))
+    def entry(columns: Iterable[str], value: Column) -> Column:
+        return F.struct(F.array(*map(F.lit, columns)).cast("array<string>").alias("columns"), value.alias("value"))
 
-    return reduce(DataFrame.unionByName, [rows.select(F.lit(name).alias("table_name"), F.explode(F.array(
-        F.struct(F.array().cast("array<string>").alias("columns"), _spelt(rows.columns).alias("value")),
-        *map(entry, sets[name]))).alias("v")).select("table_name", "v.*") for name, rows in tables.items()]).where("value is not null")
+    return reduce(DataFrame.unionByName, [_spelt(rows).select(F.lit(name).alias("table_name"), F.explode(F.array(
+        entry((), F.concat(*[F.coalesce(c, F.lit("-")) for c in rows.columns])),
+        *[entry(c, F.concat(*c)) for c in sets[name]])).alias("v")).select("table_name", "v.*")
+        for name, rows in tables.items()]).where("value is not null")
 
 
 def candidate_keys(tables: Mapping[str, DataFrame], share: float = SHARE) -> DataFrame:
