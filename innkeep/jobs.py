@@ -12,13 +12,13 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innkeep.operators import accounts, approx, billing, booking, discovery, identity, misspelt, quality, reports, rooms, services
+from innkeep.operators import accounts, approx, billing, booking, discovery, identity, misspelt, offers, quality, reports, rooms, services
 from innkeep.plans import bookings, deletes, ingest, inserts, layout, merging, reseating, snapshot, summaries, upserts
 from innkeep.sources.conform import conform
 from innkeep.sources.schema import PAYMENT_DELIVERIES, PAYMENTS, SPECS, TIMED_REQUESTS
 from innkeep.sources.store import ensure_checkpoint_dir, new_run_folder, run_name, warehouse_root, write_once
 from innkeep.sources.tables import HotelTables, read_table
-from innkeep.streaming import streams
+from innkeep.streaming import deposits, streams
 
 
 def _t(spark: SparkSession, tables_dir: str) -> HotelTables:
@@ -514,11 +514,28 @@ def stream_booking_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          new_run_folder(spark, "stream_booking_decisions"))
 
 
+def stream_request_deposits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matches arriving requests with the money their guests send within two weeks."""
+    return deposits.run_request_deposits(
+        spark, streams.stream_table(spark, tables_dir, TIMED_REQUESTS),
+        streams.stream_table(spark, tables_dir, PAYMENT_DELIVERIES), new_run_folder(spark, "stream_request_deposits"))
+
+
 def occupancy_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of room nights sold per month."""
     return rooms.occupancy_rate_by_month(_t(spark, tables_dir))
 
 
+def forecast_room_nights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rooms of each type expected to be taken on every night of the second half of 2025."""
+    return rooms.forecast_room_nights(_t(spark, tables_dir))
+
+
+def offer_other_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cheapest free room for every booking request that its own room cannot take."""
+    return offers.offer_other_rooms(_t(spark, tables_dir))
+
+
 def payment_status_mix_by_method(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payments per month, method and status as delivered."""
     return reports.payment_status_mix_by_method(_t(spark, tables_dir))

@@ -98,7 +98,7 @@ def booking_conflicts_interval(t: HotelTables) -> DataFrame:
     return _conflicts(t, "interval")
 
 
-def _judged(t: HotelTables, overlap: str = "endpoints", book_unflagged: bool = False,
+def judge_alone(t: HotelTables, overlap: str = "endpoints", book_unflagged: bool = False,
             stored_stays: DataFrame | None = None, hot: list | None = None) -> DataFrame:
     """Every request with the facts each step needs and its stand-alone outcome.
 
@@ -155,7 +155,7 @@ def _price():
 def decide_reservations(t: HotelTables, overlap: str = "endpoints",
                         book_unflagged: bool = False) -> DataFrame:
     """Outcome and price of every request judged alone against stored data."""
-    return _judged(t, overlap, book_unflagged).select("request_id", "outcome", "total")
+    return judge_alone(t, overlap, book_unflagged).select("request_id", "outcome", "total")
 
 
 # Sequential booking ---------------------------------------------------------------
@@ -197,7 +197,7 @@ def decide_in_order(t: HotelTables, overlap: str = "endpoints",
     facts needed to store a booking.  No ids are assigned yet."""
     ensure_checkpoint_dir(t.spark)
     hot = t.hot("booking_requests", "room_number")
-    judged = _judged(t, overlap, book_unflagged, stored_stays, hot).checkpoint()
+    judged = judge_alone(t, overlap, book_unflagged, stored_stays, hot).checkpoint()
     outcomes = sequential_outcomes(judged)
     facts = judged.select("request_id", "customer_id", "arrival", "departure",
                           "people_amount", "room_number", "cost")

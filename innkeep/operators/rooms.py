@@ -155,3 +155,30 @@ def room_rate_and_yield_by_month(t: HotelTables) -> DataFrame:
     return sold.select(
         "month", "room_nights", "revenue", (F.col("revenue") / F.col("room_nights")).alias("average_rate"),
         (F.col("revenue") / (F.lit(n_rooms) * F.dayofmonth(F.last_day("month")))).alias("revenue_per_available"))
+
+
+def forecast_room_nights(t: HotelTables, first: dt.date = dt.date(2025, 7, 1), end: dt.date = dt.date(2026, 1, 1),
+                         weeks: int = 3, years: int = 2) -> DataFrame:
+    """type_id, night, expected, actual: rooms of each type taken on each night from ``first`` to the
+    one before ``end``, as forecast on ``first`` and as it came.
+
+    The forecast is the mean over the same weekday in the same season: 52 weeks back for each of the
+    last ``years`` years, and up to ``weeks`` weeks before and after.  Only nights before ``first``
+    enter; nights before the first recorded one are left out of the mean.
+    """
+    types = t.small("room_types", t.distinct("room_types").select(F.col("type_id").alias("room_type_id")))
+    room_type = t.distinct("rooms", "room_number", "room_type_id").join(types, "room_type_id") \
+        .select(F.col("room_number").alias("room"), F.col("room_type_id").alias("type_id"))
+    taken = stay_nights(linked_stays(t)).where(F.col("night") < F.lit(end)).select("room", "night").distinct() \
+        .join(room_type, "room").groupBy("type_id", "night").agg(F.count(F.lit(1)).alias("rooms"))
+    back = [F.lit(364 * y + 7 * w) for y in range(1, years + 1) for w in range(-weeks, weeks + 1)]
+    learned = taken.where(F.col("night") < F.lit(first))
+    since = t.raw("reservations").where("arrival < departure").agg(F.min("arrival")).first()[0] or first
+    repeated = learned.withColumn("days", F.explode(F.array(*back))).select(
+        "type_id", F.expr("date_add(night, days)").alias("night"), "rooms").groupBy("type_id", "night").agg(F.sum("rooms").alias("total"))
+    nights = t.distinct("room_types").select("type_id", F.explode(F.sequence(
+        F.lit(first), F.date_sub(F.lit(end), 1))).alias("night"))
+    sources = F.size(F.filter(F.array(*back), lambda d: F.date_sub("night", d).between(F.lit(since), F.date_sub(F.lit(first), 1))))
+    return nights.join(repeated, ["type_id", "night"], "left").join(taken, ["type_id", "night"], "left").select(
+        "type_id", "night", F.coalesce(F.try_divide(F.col("total"), sources), F.lit(0.0)).cast("double").alias("expected"),
+        F.coalesce("rooms", F.lit(0)).cast("long").alias("actual"))

@@ -21,24 +21,25 @@ from pyspark.sql import functions as F
 from innkeep.operators import booking, rooms, services
 from innkeep.plans.inserts import RULES, judge_payments
 from innkeep.sources.conform import conform
-from innkeep.sources.schema import PAYMENTS, SPECS
+from innkeep.sources.schema import PAYMENTS, SPECS, TableSpec
 from innkeep.sources.store import read_batches, read_latest, write_once, write_version
 from innkeep.sources.tables import HotelTables
 
 
-def stream_table(spark: SparkSession, folder: str, name: str,
+def stream_table(spark: SparkSession, folder: str, name: str | TableSpec,
                  max_files_per_trigger: int | None = None,
                  pattern: str | None = None) -> DataFrame:
-    """A streaming DataFrame over table ``name``, stored as ``<folder>/<name>.parquet``: one
-    file, or a folder to which part files are added.  Pass ``pattern='*.parquet'`` for a
-    landing folder that holds only that table's files."""
-    reader = spark.readStream.schema(SPECS[name].raw_schema)
+    """A streaming DataFrame over a table, given by name or declaration and stored as
+    ``<folder>/<name>.parquet``: one file, or a folder to which part files are added.  Pass
+    ``pattern='*.parquet'`` for a landing folder that holds only that table's files."""
+    spec = name if isinstance(name, TableSpec) else SPECS[name]
+    reader = spark.readStream.schema(spec.raw_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if pattern:
         return reader.option("pathGlobFilter", pattern).parquet(folder)
     # As a pattern, braces and all, the path may be a file as well as a folder.
-    return reader.parquet(f"{folder.rstrip('/')}/{{{name}}}.parquet")
+    return reader.parquet(f"{folder.rstrip('/')}/{{{spec.name}}}.parquet")
 
 
 def _results(spark: SparkSession, root: str, schema: str, within: str = "") -> DataFrame:

@@ -11,7 +11,7 @@ import duckdb
 
 HOTEL_TABLES = ["persons", "guests", "staff", "room_types", "rooms", "payments", "services",
                 "service_orders", "staff_services", "reservations", "reservation_rooms",
-                "booking_requests", "payment_deliveries"]
+                "booking_requests", "timed_requests", "payment_deliveries"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
