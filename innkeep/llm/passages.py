@@ -62,10 +62,14 @@ def runs_of(data: np.ndarray, ends: np.ndarray, length: int = LENGTH, gram: int
             hashes.of(begin, begin + count + length - 1).view(np.int64))
 
 
-def repeated(rows: DataFrame, key: str) -> DataFrame:
-    """Rows whose ``key`` (a long) occurs more than once, in the order of the rows' columns."""
+def repeated(rows: DataFrame, key: str, spread: list[str] | None = None) -> DataFrame:
+    """Rows whose ``key`` (a long) occurs more than once, in the order of the rows' columns.
+
+    With ``spread``, further columns that tell rows of one key apart, a key with very many rows is
+    cut across tasks.  The first and last key of a task may then go on in the next one, so its rows
+    are kept even where it has but one."""
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, alone = None, True  # the last row waits for the next batch
+        held, alone = None, not spread  # the last row waits for the next batch
         for batch in batches:
             if not len(batch):
                 continue
@@ -75,10 +79,11 @@ def repeated(rows: DataFrame, key: str) -> DataFrame:
             met = np.append(not alone, same) | np.append(same, False)
             yield whole.slice(0, len(whole) - 1).filter(pa.array(met[:-1]))
             held, alone = whole.slice(len(whole) - 1), not met[-1]
-        if held is not None and not alone:
+        if held is not None and (spread or not alone):
             yield held
 
-    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(pick, rows.schema)
+    dealt = rows.repartitionByRange(key, *spread) if spread else rows.repartition(key)
+    return dealt.sortWithinPartitions(key).mapInArrow(pick, rows.schema)
 
 
 def repeated_strings(docs: DataFrame) -> DataFrame:
@@ -91,7 +96,7 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
 
     runs = map_slices(docs.select("doc_id", "text"), lambda: find, "text", [
         f"doc_id {id_type}", "start bigint", "count bigint", "gram bigint", "context bigint"])
-    met = stored(repeated(runs, "gram"))
+    met = stored(repeated(runs, "gram", spread=["context", "doc_id", "start"]))
     kinds = met.groupBy("gram", "context").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "start", "count")).alias("run"))
     kinds = stored(kinds)
     copied = met.join(kinds.where("times > 1").select("context").distinct(), "context", "left_semi").select("doc_id", "start", "count")
