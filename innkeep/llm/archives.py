@@ -12,7 +12,8 @@ Archives are read a file to a task.  Spark's text writer writes them, with the t
 that close a WARC record as separator, to any storage that Spark reaches.
 
 A record cut off by the end of its file is kept and marked as truncated.  One without an
-HTTP head becomes a ``resource`` record.  A date that is no date becomes 1970-01-01.  Empty
+HTTP head becomes a ``resource`` record, and so does what stands between a damaged header line
+and the next sound one, under no URL.  A date that is no date becomes 1970-01-01.  Empty
 files and empty payloads are fine; records that repeat get ids of their own.
 """
 
@@ -21,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import io
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -42,6 +44,9 @@ ARC_FIELDS = {
     1: ["url", "ip", "date", "mime", "length"],
     2: ["url", "ip", "date", "mime", "status", "checksum", "location", "offset", "filename", "length"],
 }
+#: URL, address, date, further fields and length.
+HEADER = re.compile(rb"^\S[^\n]* [0-9.]+ [0-9]{8,14} [^\n]*[0-9]+\r?$", re.MULTILINE)
+UNKNOWN = {"url": None, "ip": None, "date": "", "mime": "application/octet-stream"}
 RECORD = ("record_id string, url string, ip string, date string, mime string, truncated boolean, "
           "http boolean, digest string, payload_bytes bigint")
 END = "\r\n\r\n"
@@ -54,7 +59,7 @@ def arc_records(path: str, content: bytes) -> Iterator[tuple[dict, bytes]]:
         end = content.find(b"\n", at)
         end = len(content) if end < 0 else end
         line = content[at:end].decode("utf-8", "replace").strip()
-        at = end + 1
+        begin, at = at, end + 1
         if not line:
             continue
         # The URL comes first and may hold blanks, so fields are counted from the right.
@@ -62,9 +67,12 @@ def arc_records(path: str, content: bytes) -> Iterator[tuple[dict, bytes]]:
         if line.startswith("filedesc:"):
             fields = ARC_FIELDS[2 if len(line.split()) == 10 else 1]
         values = line.rsplit(maxsplit=len(fields) - 1)
-        if len(values) != len(fields) or not values[-1].isdigit():
-            raise ValueError(f"{path}: no ARC header line before byte {at}: {line[:200]!r}")
-        head, length = dict(zip(fields, values)), int(values[-1])
+        if len(values) == len(fields) and values[-1].isdecimal():
+            head, length = dict(zip(fields, values)), int(values[-1])
+        else:
+            sound = HEADER.search(content, at)
+            head, at = dict(UNKNOWN), begin
+            length = (sound.start() if sound else len(content)) - begin
         body = content[at:at + length]
         at += length
         if line.startswith("filedesc:"):
