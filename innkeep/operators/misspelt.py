@@ -6,6 +6,10 @@ others of that day.  A name is cut into three parts, and two edits leave at leas
 moved by as many letters as were inserted or deleted before it.  So a name is filed under its parts,
 and a name of the same or a greater length looks for the parts where they could stand within it;
 only names that meet there are compared.  Equal names count as one until the pairs are found.
+
+Both sides of every join grow with the number of guests.  As columns of ids and short names compress
+well, Spark takes even millions of them for small enough to broadcast; the driver would have to hold
+them all.  So these joins ask for a merge of sorted parts.
 """
 
 from __future__ import annotations
@@ -66,12 +70,12 @@ def misspelt_guest_pairs(t: HotelTables) -> DataFrame:
     people = t.keyed("persons", "person_id", "name", "surname", "date_of_birth").where("date_of_birth is not null").select(
         F.col("person_id").alias("customer_id"), F.col("date_of_birth").alias("born"),
         plain_name("name").alias("first"), plain_name("surname").alias("last")).where("first is not null and last is not null")
-    guests = people.join(t.ids("guests", "customer_id"), "customer_id", "left_semi") \
+    guests = people.join(t.ids("guests", "customer_id").hint("merge"), "customer_id", "left_semi") \
         .select("customer_id", "born", F.concat_ws(" ", "first", "last").alias("name")).distinct()
     names = guests.select("born", "name").distinct()
-    met = _filed(names).withColumnRenamed("name", "a").join(_sought(names).withColumnRenamed("name", "b"), ["born", "key"])
+    met = _filed(names).withColumnRenamed("name", "a").join(_sought(names).withColumnRenamed("name", "b").hint("merge"), ["born", "key"])
     close = met.select("born", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")) \
         .withColumn("edits", F.levenshtein("a", "b", EDITS)).where("edits >= 0").distinct()
-    one, other = (guests.select(F.col("customer_id").alias(f"id_{n}"), "born", F.col("name").alias(n)) for n in "ab")
+    one, other = (guests.select(F.col("customer_id").alias(f"id_{n}"), "born", F.col("name").alias(n)).hint("merge") for n in "ab")
     return close.join(one, ["born", "a"]).join(other, ["born", "b"]).where("edits > 0 or id_a < id_b").select(
         F.least("id_a", "id_b").alias("customer_id_1"), F.greatest("id_a", "id_b").alias("customer_id_2"), "edits")

@@ -49,3 +49,9 @@ def test_narrow_reports_read_only_needed_columns(spark, sf0001):
     assert "ReadSchema: struct<payment_id:bigint,amount:decimal(12,2),currency:string," \
            "customer_id:bigint>" in plan
     assert "date_of_birth" not in plan
+
+
+@pytest.mark.parametrize("name", ["misspelt_guest_pairs"])
+def test_tables_of_guests_are_not_broadcast(spark, sf0001, name):
+    """They grow with the hotel, and the driver would have to hold them."""
+    assert "BroadcastExchange" not in plan_of(getattr(jobs, name)(spark, sf0001))
