@@ -3,6 +3,7 @@
 from collections import Counter
 
 from innkeep import jobs
+from innkeep.operators import discovery
 from innkeep.operators.discovery import candidate_keys, discover_references
 from innkeep.sources.schema import PAYMENT_DELIVERIES, SPECS, TIMED_REQUESTS
 from innkeep.sources.tables import read_table
@@ -39,3 +40,18 @@ def test_references_match_plain_counting(spark, sf0001):
         hits = [h for h in hits if h[2] >= .95 * values.total()]
         expected |= {(table, c, *parent, values.total(), n) for size, parent, n in hits if size == min(hits)[0]}
     assert {tuple(r) for r in jobs.discover_references(spark, sf0001).collect()} == expected
+
+
+def test_only_rows_of_repeated_values_are_spelt_out(spark, monkeypatch):
+    spelt, plain = [], discovery._spelt
+    monkeypatch.setattr(discovery, "_spelt", lambda rows: spelt.append(rows.count()) or plain(rows))
+    made_up = [(i, i % 7, None if i % 50 == 0 else f"x{i}") for i in range(500)] * 2 + [(i, 8, f"x{i}") for i in range(5)] + [(None, 3, "y"), (None, 4, "y")]
+    found = discovery.candidate_keys({"t": spark.createDataFrame(made_up, "filled long, value long, copies string")}).collect()
+    names, rows = ("filled", "value", "copies"), set(made_up)
+    expected = {}
+    for columns in ((0,), (1,), (2,), (0, 1), (0, 2), (1, 2)):
+        values = {tuple(r[c] for c in columns) for r in rows if all(r[c] is not None for c in columns)}
+        if len(values) >= .95 * len(rows):
+            expected[tuple(names[c] for c in columns)] = (len(values), len(rows))
+    assert {tuple(r.columns): (r.distinct_values, r.table_rows) for r in found} == expected and len(expected) > 3
+    assert sum(spelt) < 100
