@@ -2,7 +2,9 @@
 
 Payments name a guest, not a stay.  Both reports follow a guest's rows in order of time and keep a
 running sum; one house account may hold a large share of all rows, so sums run day by day
-(``innkeep.functions.running``) and lookups of that guest's facts don't gather its rows.
+(``innkeep.functions.running``) and lookups of that guest's facts don't gather its rows.  The other
+guests' facts, one row for each, are looked up by hash, so that a task need not hold its stays and
+payments to sort them first.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ def settle_stays(t: HotelTables) -> DataFrame:
     stays = t.rows("reservations", "reservation_id", "customer_id", "total", "arrival").select(
         "reservation_id", "customer_id", _day("arrival"),
         F.greatest(zero_if_null(F.col("total"), "decimal(18,0)"), F.lit(0)).cast("decimal(18,0)").alias("total"))
-    owing = skew_safe_join(stays, credit, "customer_id", hot=t.hot("reservations", "customer_id"))
+    owing = skew_safe_join(stays, credit.hint("shuffle_hash"), "customer_id", hot=t.hot("reservations", "customer_id"))
     summed = running_sums(owing, "customer_id", "_day", ["reservation_id"], "total", "_so_far")
     left = F.col("_credit") - (F.col("_so_far") - F.col("total"))
     settled = F.greatest(F.least("total", left), F.lit(0)).cast(D38)
@@ -50,11 +52,11 @@ def guest_account_history(t: HotelTables) -> DataFrame:
         "customer_id", F.greatest("n_orders", F.lit(1)).cast("decimal(10,0)").alias("times"),
         zero_if_null(F.col("order_total")).alias("services"))
     stays = t.rows("reservations", "reservation_id", "customer_id", "total", "arrival")
-    charges = skew_safe_join(stays, held, "customer_id", hot=t.hot("reservations", "customer_id")).select(
+    charges = skew_safe_join(stays, held.hint("shuffle_hash"), "customer_id", hot=t.hot("reservations", "customer_id")).select(
         "customer_id", F.lit("stay").alias("event"), F.col("reservation_id").alias("event_id"),
         F.col("arrival").cast("timestamp_ntz").alias("happened_at"),
         (zero_if_null(F.col("total") * F.col("times")) + F.col("services")).cast(D38).alias("change"))
-    payments = skew_safe_join(t.rows("payments", "payment_id", "customer_id", "amount", "pay_time"), guests,
+    payments = skew_safe_join(t.rows("payments", "payment_id", "customer_id", "amount", "pay_time"), guests.hint("shuffle_hash"),
                               "customer_id", "left_semi", hot=t.hot("payments", "customer_id")).select(
         "customer_id", F.lit("payment").alias("event"), F.col("payment_id").alias("event_id"),
         F.col("pay_time").alias("happened_at"), (-zero_if_null(F.col("amount"))).cast(D38).alias("change"))

@@ -55,3 +55,10 @@ def test_narrow_reports_read_only_needed_columns(spark, sf0001):
 def test_tables_of_guests_are_not_broadcast(spark, sf0001, name):
     """They grow with the hotel, and the driver would have to hold them."""
     assert "BroadcastExchange" not in plan_of(getattr(jobs, name)(spark, sf0001))
+
+
+@pytest.mark.parametrize("name, kinds", [("settle_stays", {"Inner"}), ("guest_account_history", {"Inner", "LeftSemi"})])
+def test_facts_of_guests_are_looked_up_by_hash(spark, sf0001, name, kinds):
+    """Else a task sorts its stays and payments in memory only to find their guests."""
+    plan = plan_of(getattr(jobs, name)(spark, sf0001))
+    assert kinds <= {line.split("], ")[2].split(",")[0] for line in plan.splitlines() if "ShuffledHashJoin" in line}
